@@ -25,6 +25,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sales
     conf = dict(JOB_CONF)
     conf.update({
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.driver.memory": "8g",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
