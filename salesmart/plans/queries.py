@@ -536,3 +536,74 @@ def approx_pareto_share(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_product_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct buyers per product."""
     return A.approx_product_buyers(_star(spark, source_dir).facts)
+
+
+# --------------------------------------------------------------------------- incremental and streaming
+
+INCREMENT_CUTOFF = "2025-01-01 00:00:00"
+
+
+def upsert_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the customer feed in three arrival-ordered batches, the middle one twice."""
+    from salesmart.plans.incremental import upsert_customers as upsert
+
+    feed = read_feed(spark, source_dir, "customer_feed")
+    store = StarStore(spark, run_folder(spark, "upsert"))
+    first, second = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"), F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+    batches = [
+        feed.where(F.col("updated_at") < first),
+        feed.where((F.col("updated_at") >= first) & (F.col("updated_at") < second)),
+        feed.where(F.col("updated_at") >= second),
+    ]
+    for batch in batches + [batches[1]]:
+        upsert(store, batch)
+    return store.read("dim_customers")
+
+
+def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the feeds up to the cutoff, then bring the store up to date with the later rows."""
+    import datetime as dt
+
+    from salesmart.plans.incremental import incremental_load as load
+
+    store = StarStore(spark, run_folder(spark, "incremental"))
+    load(spark, source_dir, store, until=dt.datetime.fromisoformat(INCREMENT_CUTOFF))
+    return load(spark, source_dir, store)
+
+
+def _transaction_stream(spark: SparkSession, source_dir: str, output: str):
+    from salesmart.streaming.jobs import TransactionStream
+
+    store = StarStore(spark, run_folder(spark, f"stream-{output}"))
+    stream = TransactionStream(spark, source_dir, store, outputs=(output,))
+    stream.run(run_folder(spark, f"stream-{output}-progress"))
+    return store
+
+
+def stream_load_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the transaction feed into the fact table; return the facts after the stream."""
+    return _transaction_stream(spark, source_dir, "facts").read("fact_sales")
+
+
+def stream_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep monthly revenue current while sales stream in; return the final months."""
+    return _transaction_stream(spark, source_dir, "monthly_revenue").read("monthly_revenue")
+
+
+def stream_rfm_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep buyers' RFM scores current while sales stream in; return the final scores."""
+    return _transaction_stream(spark, source_dir, "rfm").read("rfm_state")
+
+
+def stream_quarantine_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count rejected sales by reason while the feed streams in; return the final counts."""
+    return _transaction_stream(spark, source_dir, "quarantine_counts").read("quarantine_counts")
+
+
+def stream_customer_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the customer feed as a stream to the stored dimension; return the final dimension."""
+    from salesmart.streaming.jobs import CustomerStream
+
+    store = StarStore(spark, run_folder(spark, "customer-stream"))
+    CustomerStream(spark, source_dir, store).run(run_folder(spark, "customer-stream-progress"))
+    return store.read("dim_customers")
