@@ -1,39 +1,25 @@
 """Text tidying for customer master data.
 
-Spark has no built-in Unicode normaliser, so NFC composition is the one per-value Python
-helper in the package; it runs as an Arrow-batched pandas UDF and only does
-``unicodedata.normalize``.  Everything else is built-in string expressions.
+Unicode NFC composition runs in the JVM through ICU4J, the Unicode library Spark 4 ships for
+its collations, called with the built-in ``java_method``; the rest is built-in string
+expressions, so tidying never leaves the JVM.
 """
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesmart.functions.dates import WHITE_SPACE, strip_edges
 
 DEFAULT_EMAIL_DOMAIN = "example.com"
 
-
-def _nfc_udf():
-    """Build the NFC pandas UDF as a closure over the standard library only, so workers can run
-    it without importing this package."""
-
-    def compose(text: pd.Series) -> pd.Series:
-        def one(value):
-            if value is None or value.isascii():
-                return value
-            return unicodedata.normalize("NFC", value)
-
-        return text.map(one, na_action="ignore")
-
-    return F.pandas_udf(compose, T.StringType())
+# ICU4J's static NFC entry point: Normalizer.compose(text, compat=false).
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
-nfc = _nfc_udf()
-nfc.__doc__ = "Unicode NFC form, so decomposed and composed accents compare equal."
+def nfc(text: Column) -> Column:
+    """Unicode NFC form, so decomposed and composed accents compare equal; NULL stays NULL."""
+    composed = F.java_method(F.lit(_ICU_NORMALIZER), F.lit("compose"), text, F.lit(False))
+    return F.when(text.isNotNull(), composed)
 
 
 def tidy_name(name: Column) -> Column:

@@ -61,15 +61,16 @@ def approx_top_share(spend: DataFrame, fraction: float = 0.2) -> DataFrame:
         F.percentile_approx("spend", 1.0 - fraction, QUANTILE_ACCURACY).alias("cut"),
         F.sum("spend").alias("total"),
     )
-    packed = stats.select(F.struct("n", "cut", "total")).scalar()
-    keep = F.floor(packed.getField("n") * F.lit(fraction))
-    cut = packed.getField("cut")
-    above = spend.agg(
+    marked = spend.withColumn("_stats", stats.select(F.struct("n", "cut", "total")).scalar())
+    cut = F.col("_stats.cut")
+    above = marked.agg(
         F.count_if(F.col("spend") > cut).alias("above_n"),
         F.sum(F.when(F.col("spend") > cut, F.col("spend"))).alias("above_sum"),
+        F.first("_stats").alias("_stats"),
     )
-    top = F.coalesce(F.col("above_sum"), F.lit(0)) + F.greatest(keep - F.col("above_n"), F.lit(0)) * cut
+    keep = F.floor(F.col("_stats.n") * F.lit(fraction))
+    top = F.coalesce(F.col("above_sum"), F.lit(0)) + F.greatest(keep - F.col("above_n"), F.lit(0)) * F.col("_stats.cut")
+    total = F.col("_stats.total")
     return above.select(
-        F.when(packed.getField("total") != 0, F.lit(100.0) * top.cast("double") / packed.getField("total").cast("double"))
-        .alias("top_share_percentage")
+        F.when(total != 0, F.lit(100.0) * top.cast("double") / total.cast("double")).alias("top_share_percentage")
     )

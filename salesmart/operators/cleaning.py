@@ -44,10 +44,12 @@ def nan_to_null(value: Column) -> Column:
 def latest_version(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
     """One row per ``key``: the values of ``columns`` from the row with the greatest ``order``.
 
-    Rows equal in key and order must be copies, so there is no tie to break.
+    Rows equal in key and order must be copies, so there is no tie to break.  The maximum of a
+    struct led by ``order`` is a partial (map-side) aggregate, so a key with millions of versions
+    never arrives whole in one task.
     """
-    picked = F.max_by(F.struct(*[F.col(c) for c in columns + [order]]), F.col(order)).alias("v")
-    return df.groupBy(key).agg(picked).select(key, "v.*")
+    picked = F.max(F.struct(F.col(order).alias("_order"), *[F.col(c) for c in columns + [order]])).alias("v")
+    return df.groupBy(key).agg(picked).select(key, *[F.col(f"v.{c}").alias(c) for c in columns + [order]])
 
 
 # --------------------------------------------------------------------------- transactions
@@ -60,7 +62,7 @@ def dedupe_transactions(feed: DataFrame, with_versions: bool = True) -> DataFram
     arrival times of the sale.
     """
     columns = ["customer_id", "product_id", "units_sold", "total_price", "sale_date"]
-    picked = F.max_by(F.struct(*columns, "ingested_at"), F.col("ingested_at")).alias("v")
+    picked = F.max(F.struct(F.col("ingested_at").alias("_order"), *columns, "ingested_at")).alias("v")
     aggs = [picked]
     if with_versions:
         aggs.append(F.count_distinct("ingested_at").alias("versions"))
@@ -265,11 +267,14 @@ def clamp_to_join_date(sale_date: Column, joined_date: Column) -> Column:
 def accepted_sales(checked: DataFrame, fill_units: Column) -> DataFrame:
     """Accepted sales with units filled and truncated, the clamped date and the exact total.
 
+    ``fill_units`` may be a scalar subquery; it is projected once as a column, since every
+    reference to a scalar subquery is planned as its own execution.
+
     Keeps the columns needed to explain each fact: ``original_date``, ``joined_date``,
     ``unit_price``, ``stale_total``, ``units_imputed`` and ``price_imputed``.
     """
-    units = F.coalesce(F.col("units_sold"), fill_units).cast("int")
-    ok = checked.where(F.col("reason").isNull())
+    units = F.coalesce(F.col("units_sold"), F.col("_fill_units")).cast("int")
+    ok = checked.where(F.col("reason").isNull()).withColumn("_fill_units", fill_units)
     return ok.select(
         "sale_id",
         "customer_id",
@@ -323,15 +328,15 @@ def build_star_schema(
 ) -> StarSchema:
     """Plan the whole load: de-duplicate, conform, check, impute, clamp and price.
 
-    The median fill is a scalar subquery over the current sales (before rejection), so the
-    plan has no cross join and the value is computed once per execution.
+    The median fill is a scalar subquery over the checked sales (every current sale, before
+    rejection), so the plan has no cross join and the value is computed once per execution.
     """
     current = dedupe_transactions(transactions, with_versions=False)
     conformed = conform_customers(customer_feed, domain)
     customers = valid_customers(conformed)
     products = conform_products(product_feed)
     checked = check_sales(current, customers, products)
-    median = impute_median_units(current)
+    median = impute_median_units(checked)
     fill = median.select("fill_units").scalar()
     sales = accepted_sales(checked, fill)
     return StarSchema(

@@ -51,12 +51,13 @@ def standardize(rfm: DataFrame, moments: dict[str, float] | None = None) -> Data
     """Z-score of each feature: (value - mean) / population deviation; 0 for a constant feature.
 
     ``moments`` (``<feature>_mean`` and ``<feature>_std``) may come from a saved model;
-    otherwise they are computed over ``rfm`` as scalar subqueries, with no cross join.
+    otherwise they are computed over ``rfm`` as one scalar subquery (projected once as a
+    column), with no cross join.
     """
     if moments is None:
         stats = feature_moments(rfm)
-        packed = stats.select(F.struct(*stats.columns)).scalar()
-        moment = {c: packed.getField(c) for c in stats.columns}
+        rfm = rfm.withColumn("_moments", stats.select(F.struct(*stats.columns)).scalar())
+        moment = {c: F.col("_moments").getField(c) for c in stats.columns}
     else:
         moment = {c: F.lit(float(v)) for c, v in moments.items()}
     cols = ["customer_id"]

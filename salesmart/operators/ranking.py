@@ -5,7 +5,8 @@ quantile proposes a narrow band of values around the cut-off, exact counts verif
 the rows inside the band are ranked: range-partitioned and sorted by (value desc, id asc),
 written to the checkpoint folder so their layout is fixed, numbered within each partition, and
 offset by the counts of the partitions before.  Rows above the band are in, rows below are out.
-If the band cannot be verified it widens to every row, which stays exact.
+If the band cannot be verified it widens to every row, which stays exact.  The input should be
+materialised (checkpointed or persisted), since the selection runs several passes over it.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salesmart.functions.dates import month_text
+from salesmart.session import checkpoint_root
 from salesmart.functions.money import (
     count_label,
     dollars,
@@ -22,7 +23,11 @@ from salesmart.functions.money import (
 
 
 def _total_revenue(facts: DataFrame):
-    """All revenue of the facts as a scalar subquery."""
+    """All revenue of the facts as a scalar subquery.
+
+    Project it once with ``withColumn`` and refer to that column: every reference to a scalar
+    subquery expression is planned as its own execution of the subquery.
+    """
     return facts.agg(F.sum("total_price")).scalar()
 
 
@@ -34,10 +39,11 @@ def category_revenue_share(facts: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(F.sum("revenue").alias("total_revenue"))
     )
-    return per_category.select(
+    with_total = per_category.withColumn("_all", _total_revenue(facts))
+    return with_total.select(
         "category",
         "total_revenue",
-        ratio_half_up(F.col("total_revenue"), _total_revenue(facts), 2, factor=100).alias("revenue_share_percentage"),
+        ratio_half_up(F.col("total_revenue"), F.col("_all"), 2, factor=100).alias("revenue_share_percentage"),
     ).orderBy(F.desc("total_revenue"), "category")
 
 
@@ -141,11 +147,11 @@ def kpi_summary(facts: DataFrame, customers: DataFrame) -> DataFrame:
         F.max("sale_date").alias("last_sale"),
     )
     customer_count = customers.agg(F.count(F.lit(1))).scalar()
-    kpis = totals.select(
+    kpis = totals.withColumn("total_customers", customer_count).select(
         "total_revenue",
         "total_orders",
         "total_units",
-        customer_count.alias("total_customers"),
+        "total_customers",
         "first_sale",
         "last_sale",
         ratio_half_up(F.col("total_revenue"), F.col("total_orders")).alias("avg_order_value"),
@@ -175,16 +181,22 @@ def peak_and_latest_month(trend: DataFrame) -> DataFrame:
     ``trend`` has one row per month, so the two picks are ``max_by`` aggregates taken as scalar
     subqueries rather than windows over every month.
     """
-    peak = trend.agg(F.max_by("month", F.struct(F.col("revenue"), -F.unix_date("month")))).scalar()
-    latest = trend.agg(F.max("month")).scalar()
-    picked = trend.where((F.col("month") == peak) | (F.col("month") == latest))
-    return picked.select(
+    roles = trend.agg(
+        F.max_by("month", F.struct(F.col("revenue"), -F.unix_date("month"))).alias("peak"),
+        F.max("month").alias("latest"),
+    )
+    marked = trend.withColumn("_roles", roles.select(F.struct("peak", "latest")).scalar()).select(
+        "month", "label", "revenue",
+        (F.col("month") == F.col("_roles.peak")).alias("is_peak"),
+        (F.col("month") == F.col("_roles.latest")).alias("is_latest"),
+    )
+    return marked.where(F.col("is_peak") | F.col("is_latest")).select(
         "month",
         "label",
         "revenue",
         millions_label(F.col("revenue"), 2).alias("value_label"),
-        (F.col("month") == peak).alias("is_peak"),
-        (F.col("month") == latest).alias("is_latest"),
+        "is_peak",
+        "is_latest",
     ).orderBy("month")
 
 
@@ -369,13 +381,14 @@ def pareto_share(customers: DataFrame, facts: DataFrame, fraction: float = 0.2)
     """
     from salesmart.operators.ranking import flag_top
 
-    spend = customer_spend(customers, facts)
+    checkpoint_root(facts.sparkSession)
+    spend = customer_spend(customers, facts).checkpoint()
     keep = int(fraction * spend.count())
     tiered = flag_top(spend, "spend", "customer_id", keep)
     per_tier = tiered.groupBy(
         F.when(F.col("is_top"), F.lit("top")).otherwise(F.lit("rest")).alias("tier"), "segment"
     ).agg(F.count(F.lit(1)).alias("customers"), F.sum("spend").alias("revenue"))
-    return per_tier.select(
+    return per_tier.withColumn("_all", _total_revenue(facts)).select(
         "tier", "segment", "customers", "revenue",
-        ratio_half_up(F.col("revenue"), _total_revenue(facts), 2, factor=100).alias("revenue_share_percentage"),
+        ratio_half_up(F.col("revenue"), F.col("_all"), 2, factor=100).alias("revenue_share_percentage"),
     ).orderBy(F.when(F.col("tier") == "top", 0).otherwise(1), F.desc("revenue"), "segment")

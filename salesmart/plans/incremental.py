@@ -12,13 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schema as S
 from salesmart.operators.cleaning import build_star_schema, conform_customers, latest_version
-from salesmart.plans.load import star_tables, validate_star, write_star
+from salesmart.plans.load import materialised, star_tables, validate_star, write_star
 from salesmart.sources.feeds import read_feed
 from salesmart.sources.store import StarStore
 
@@ -74,13 +73,10 @@ def load_increment(
     sales = merge_state(store, SALE_STATE, transactions.select(*_SALE_COLUMNS), "sale_id", "ingested_at")
     people = merge_state(store, CUSTOMER_STATE, customers.select(*_CUSTOMER_COLUMNS), "customer_id", "updated_at")
     star = build_star_schema(sales, people, product_feed)
-    tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in star_tables(star).items()}
-    try:
+    with materialised(star):
+        tables = star_tables(star)
         validate_star(tables)
         write_star(store, tables)
-    finally:
-        for df in tables.values():
-            df.unpersist()
     return store.read("fact_sales")
 
 

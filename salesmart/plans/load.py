@@ -8,6 +8,7 @@ same tables as one clean run, and a rerun on the same input stores the same rows
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -73,17 +74,29 @@ def load_star_schema(
 ) -> LoadResult:
     """Read the raw feeds of ``source_dir`` and write the star schema under ``location``.
 
-    The computed tables are persisted (memory, spilling to disk) while they are validated and
-    written, so the feeds are scanned once; a lost executor recomputes its part from lineage.
+    The shared intermediates are persisted (memory, spilling to disk) while the tables are
+    validated and written, so the feeds are read and de-duplicated once; a lost executor
+    recomputes its part from lineage.
     """
     feeds = read_feeds(spark, source_dir)
     star = build_star_schema(feeds.transactions, feeds.customers, feeds.products)
-    tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in star_tables(star).items()}
-    try:
+    with materialised(star):
+        tables = star_tables(star)
         validate_star(tables)
         store = StarStore(spark, location)
         written = write_star(store, tables, stop_after)
+    return LoadResult(store, star, written)
+
+
+@contextmanager
+def materialised(star: StarSchema):
+    """Persist the pieces every output table shares (conformed customers, products and the
+    checked sales) and compute them once, in dependency order, for the duration of a write."""
+    shared = [star.conformed_customers, star.products, star.checked]
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK).count()
+    try:
+        yield star
     finally:
-        for df in tables.values():
+        for df in shared:
             df.unpersist()
-    return LoadResult(store, star, written)

@@ -49,11 +49,22 @@ def _saved_centres(spark: SparkSession, source_dir: str) -> dict[int, C.Centre]:
 
 
 class _SavedModel:
-    """Buyers scored with the saved centres: the model behind every persona report."""
-
-    def __init__(self, spark: SparkSession, source_dir: str):
-        self.star = _star(spark, source_dir)
-        self.facts = _stored_facts(self.star)
+    """Buyers scored with the saved centres: the model behind every persona report.
+
+    Built from the feeds, or from the tables of a loaded ``store`` when one is given.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, store: StarStore | None = None):
+        if store is None:
+            star = _star(spark, source_dir)
+            self.facts = _stored_facts(star)
+            self.dim_customers = star.customers
+            self.products = star.products
+            self.dim_products = star.dim_products
+        else:
+            self.facts = store.read("fact_sales")
+            self.dim_customers = store.read("dim_customers")
+            self.products = self.dim_products = store.read("dim_products")
         self.buyers = G.prepare_buyers(self.facts)
         self.bundle = G.model_from_centres(self.buyers, _saved_centres(spark, source_dir))
 
@@ -71,7 +82,7 @@ class _SavedModel:
         updates = self.scored().select(
             "customer_id", F.col("segment").alias("new_segment"), "pca_1", "pca_2"
         )
-        return self.star.customers.join(updates, "customer_id", "left").select(
+        return self.dim_customers.join(updates, "customer_id", "left").select(
             "customer_id", "customer_name", "email",
             F.coalesce(F.col("new_segment"), F.col("segment")).alias("segment"),
             "joined_date", "pca_1", "pca_2",
@@ -262,8 +273,8 @@ def segment_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_back_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load, then update dim_customers in place (twice) with the saved model's personas and map."""
-    model = _SavedModel(spark, source_dir)
     store = _loaded(spark, source_dir, "write-back")
+    model = _SavedModel(spark, source_dir, store)
     scored = model.scored().checkpoint()
     G.write_back(store, scored)
     return G.write_back(store, scored)
@@ -282,7 +293,7 @@ def score_with_saved_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers per (earlier persona, new persona) pair, and how many of them bought."""
     model = _SavedModel(spark, source_dir)
-    previous = model.star.customers.select("customer_id", F.col("segment").alias("previous_segment"))
+    previous = model.dim_customers.select("customer_id", F.col("segment").alias("previous_segment"))
     new = model.customers().select("customer_id", F.col("segment").alias("new_segment"))
     buyers = model.facts.select("customer_id").distinct().withColumn("bought", F.lit(1))
     return (
@@ -407,7 +418,7 @@ def pareto_share(spark: SparkSession, source_dir: str) -> DataFrame:
 def segment_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, units and buyers per persona and category."""
     model = _SavedModel(spark, source_dir)
-    return R.segment_category_mix(model.facts, model.labelled(), model.star.products)
+    return R.segment_category_mix(model.facts, model.labelled(), model.products)
 
 
 def monthly_segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -488,7 +499,7 @@ def export_csv_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     model = _SavedModel(spark, source_dir)
     tables = {
         "dim_customers": model.customers(),
-        "dim_products": model.star.dim_products,
+        "dim_products": model.dim_products,
         "fact_sales": model.facts,
     }
     return E.export_csv_extracts(spark, tables, run_folder(spark, "extracts"))
@@ -496,8 +507,8 @@ def export_csv_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load, write back the saved model's personas, then write the dashboard and extracts."""
-    model = _SavedModel(spark, source_dir)
     store = _loaded(spark, source_dir, "dashboard")
+    model = _SavedModel(spark, source_dir, store)
     G.write_back(store, model.scored())
     return E.export_dashboard(spark, store, run_folder(spark, "dashboard"))
 
