@@ -46,7 +46,7 @@ def dollars(amount: Column, decimals: int = 2) -> Column:
 
 def millions_label(amount: Column, decimals: int) -> Column:
     """'$12.3M' label: the amount in millions, rounded half up to ``decimals`` places."""
-    millions = F.round(amount.cast("decimal(38,4)") / _dec(1000000), decimals)
+    millions = ratio_half_up_decimal(amount, _dec(1000000), decimals)
     return F.concat(F.lit("$"), F.format_number(millions, decimals), F.lit("M"))
 
 

@@ -19,7 +19,7 @@ JOB_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "salesmart") -> SparkSession:
+def local_session(cores: int | str = 8, shuffle_partitions: int = 8, app: str = "salesmart") -> SparkSession:
     """A local session for tests and single-machine runs (no web UI)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     conf = dict(JOB_CONF)
