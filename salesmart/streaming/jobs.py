@@ -4,7 +4,7 @@ Transactions: every micro-batch is appended to the change log, then the requeste
 refreshed from the current versions in the log with the same operators as the batch load, so a
 late record or a correction revises facts, monthly totals, buyer scores and quarantine counts
 (the median units fill included).  Monthly totals are also emitted as updates: each refresh
-appends the months whose values changed to ``monthly_revenue_updates``.
+appends the months whose values changed to ``monthly_revenue_updates/batch_id=<n>``.
 
 Customers: every micro-batch is merged by key into the stored versions and the dimension is
 re-conformed, exactly as the batch upsert does, so repeats and restarts change nothing.
@@ -22,7 +22,7 @@ from salesmart.operators.reports import monthly_trend
 from salesmart.plans.incremental import upsert_customers
 from salesmart.sources.feeds import read_feed
 from salesmart.sources.store import StarStore
-from salesmart.streaming.feeds import BATCH_DIGITS, ChangeLog, feed_stream, run_stream
+from salesmart.streaming.feeds import ChangeLog, feed_stream, run_stream
 
 OUTPUTS = ("facts", "monthly_revenue", "rfm", "quarantine_counts")
 
@@ -82,8 +82,8 @@ class TransactionStream:
             ).select(*current.columns)
         else:
             changed = current
-        changed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{self.store.location}/monthly_revenue_updates/{batch_id:0{BATCH_DIGITS}d}"
+        changed.write.mode("overwrite").parquet(
+            f"{self.store.location}/monthly_revenue_updates/batch_id={batch_id}"
         )
         self.store.overwrite("monthly_revenue", current)
 
