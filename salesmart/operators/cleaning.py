@@ -9,7 +9,7 @@ skewed customer partitions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -311,6 +311,14 @@ class StarSchema:
     quarantine: DataFrame
     median: DataFrame
 
+    def filled_from_checked(self) -> "StarSchema":
+        """The same load with the median fill taken from ``checked`` (one row per current sale,
+        so the same values).  Used when ``checked`` is persisted, so the fill needs no second
+        pass over the feed."""
+        median = impute_median_units(self.checked)
+        sales = accepted_sales(self.checked, median.select("fill_units").scalar())
+        return replace(self, sales=sales, median=median)
+
     @property
     def facts(self) -> DataFrame:
         return self.sales.select(*FACT_COLUMNS)
@@ -328,15 +336,15 @@ def build_star_schema(
 ) -> StarSchema:
     """Plan the whole load: de-duplicate, conform, check, impute, clamp and price.
 
-    The median fill is a scalar subquery over the checked sales (every current sale, before
-    rejection), so the plan has no cross join and the value is computed once per execution.
+    The median fill is a scalar subquery over the current sales (before rejection), so the plan
+    has no cross join and the value is computed once per execution.
     """
     current = dedupe_transactions(transactions, with_versions=False)
     conformed = conform_customers(customer_feed, domain)
     customers = valid_customers(conformed)
     products = conform_products(product_feed)
     checked = check_sales(current, customers, products)
-    median = impute_median_units(checked)
+    median = impute_median_units(current)
     fill = median.select("fill_units").scalar()
     sales = accepted_sales(checked, fill)
     return StarSchema(

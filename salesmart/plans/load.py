@@ -80,8 +80,8 @@ def load_star_schema(
     """
     feeds = read_feeds(spark, source_dir)
     star = build_star_schema(feeds.transactions, feeds.customers, feeds.products)
-    with materialised(star):
-        tables = star_tables(star)
+    with materialised(star) as ready:
+        tables = star_tables(ready)
         validate_star(tables)
         store = StarStore(spark, location)
         written = write_star(store, tables, stop_after)
@@ -91,12 +91,13 @@ def load_star_schema(
 @contextmanager
 def materialised(star: StarSchema):
     """Persist the pieces every output table shares (conformed customers, products and the
-    checked sales) and compute them once, in dependency order, for the duration of a write."""
+    checked sales), compute them once in dependency order, and yield the load with its median
+    fill read from the persisted checked sales, for the duration of a write."""
     shared = [star.conformed_customers, star.products, star.checked]
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK).count()
     try:
-        yield star
+        yield star.filled_from_checked()
     finally:
         for df in shared:
             df.unpersist()
