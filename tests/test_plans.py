@@ -60,3 +60,8 @@ def test_report_scans_only_needed_columns(spark, small):
 def test_latest_versions_combine_on_the_map_side(spark, small):
     plan = _plan(Q.dedupe_transactions(spark, small))
     assert "partial_max" in plan
+
+
+def test_window_check_sees_partitioned_windows(spark, small):
+    windows = _windows(_plan(Q.top_products_per_category(spark, small)))
+    assert windows and all("], [], [" not in w for w in windows)
