@@ -175,16 +175,62 @@ def distinct_products(feed: DataFrame) -> DataFrame:
     ).dropDuplicates(["product_id"])
 
 
+def group_fill_values(df: DataFrame, column: str, by: str, scale: int = 4) -> DataFrame:
+    """Per ``by`` group: known values of ``column``, their unweighted mean rounded half up to
+    ``scale`` places (NULL when none is known), and the number of missing values."""
+    known = F.col(column).cast(f"decimal(38,{scale})")
+    return df.groupBy(by).agg(
+        F.count(known).alias("known"),
+        ratio_half_up_decimal(F.sum(known), F.count(known), scale=scale).alias("fill"),
+        F.count_if(F.col(column).isNull()).alias("filled"),
+    )
+
+
+def impute_group_mean(df: DataFrame, column: str, by: str, scale: int = 4) -> DataFrame:
+    """Fill a missing ``column`` with the mean of the known values of its ``by`` group.
+
+    NaN counts as missing.  A group whose values are all missing keeps NULLs, which the
+    completeness gate of a load then rejects.  The group means are one small aggregation joined
+    back on the group key.
+    """
+    clean = df.withColumn(column, nan_to_null(F.col(column)) if _is_floating(df, column) else F.col(column))
+    fills = group_fill_values(clean, column, by, scale).select(by, F.col("fill").alias("_fill"))
+    filled = F.coalesce(F.col(column).cast(f"decimal(38,{scale})"), F.col("_fill"))
+    return clean.join(fills, by, "left").withColumn(column, filled).drop("_fill").select(*df.columns)
+
+
+def impute_median(df: DataFrame, column: str, truncate: bool = True) -> DataFrame:
+    """Fill a missing ``column`` with the exact median of its known values (the mean of the two
+    middle values for an even count), then truncate every value toward zero to an integer.
+
+    The median is a scalar subquery projected once as a column.
+    """
+    clean = df.withColumn(column, nan_to_null(F.col(column)) if _is_floating(df, column) else F.col(column))
+    median = clean.agg(F.median(column)).scalar()
+    filled = F.coalesce(F.col(column), F.col("_median"))
+    out = clean.withColumn("_median", median).withColumn(column, filled.cast("int") if truncate else filled)
+    return out.drop("_median")
+
+
+def normalize_dates(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Parse free-text day columns into dates (NULL when unreadable)."""
+    return df.withColumns({c: parse_date_text(F.col(c)) for c in columns})
+
+
+def _is_floating(df: DataFrame, column: str) -> bool:
+    return df.schema[column].dataType.typeName() in ("double", "float")
+
+
 def impute_category_price(products: DataFrame) -> DataFrame:
     """Fill-in price per category: the unweighted mean of known prices, half up to 4 places.
 
     ``products`` are the distinct products.  ``fill_price`` is NULL when no price is known.
     """
-    known = F.col("price").cast(S.PRICE)
-    return products.groupBy("category").agg(
-        F.count(known).alias("known_products"),
-        ratio_half_up_decimal(F.sum(known), F.count(known), scale=4).cast(S.PRICE).alias("fill_price"),
-        F.count_if(F.col("price").isNull()).alias("filled_products"),
+    return group_fill_values(products, "price", "category", scale=4).select(
+        "category",
+        F.col("known").alias("known_products"),
+        F.col("fill").cast(S.PRICE).alias("fill_price"),
+        F.col("filled").alias("filled_products"),
     )
 
 

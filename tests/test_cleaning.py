@@ -128,3 +128,21 @@ def test_accepted_and_rejected_partition_current_sales(spark, odd):
     assert set(accepted).isdisjoint(rejected) and set(accepted) | set(rejected) == current
     clamped = star.sales.where(F.col("sale_date") < F.col("joined_date")).count()
     assert clamped == 0
+
+
+def test_general_imputers(spark):
+    df = spark.createDataFrame(
+        [(1, "a", 1.0, 2.0), (2, "a", 2.0, None), (3, "a", None, 3.0), (4, "b", float("nan"), 7.9), (5, "b", 4.0, float("nan"))],
+        "id long, g string, v double, u double",
+    )
+    by_group = {r["id"]: r["v"] for r in K.impute_group_mean(df, "v", "g").collect()}
+    assert by_group[3] == D("1.5000") and by_group[4] == D("4.0000") and by_group[1] == D("1.0000")
+    median = {r["id"]: r["u"] for r in K.impute_median(df, "u").collect()}
+    assert median == {1: 2, 2: 3, 3: 3, 4: 7, 5: 3}
+
+
+def test_normalize_dates(spark):
+    df = spark.createDataFrame([("2024/01/02 10:00:00", " 2024-01-03 "), ("bad", None)], "a string, b string")
+    rows = K.normalize_dates(df, ["a", "b"]).collect()
+    assert (rows[0]["a"], rows[0]["b"]) == (dt.date(2024, 1, 2), dt.date(2024, 1, 3))
+    assert (rows[1]["a"], rows[1]["b"]) == (None, None)
