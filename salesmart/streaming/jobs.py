@@ -1,7 +1,8 @@
 """Stream jobs over the transaction and customer feeds.
 
-Transactions: every micro-batch is appended to the change log, then the requested outputs are
-refreshed from the current versions in the log with the same operators as the batch load, so a
+Transactions: every micro-batch is appended to the change log, and every ``refresh_every``
+batches (and when the stream catches up) the requested outputs are refreshed from the current
+versions in the log with the same operators as the batch load, so a
 late record or a correction revises facts, monthly totals, buyer scores and quarantine counts
 (the median units fill included).  Monthly totals are also emitted as updates: each refresh
 appends the months whose values changed to ``monthly_revenue_updates/batch_id=<n>``.
@@ -20,6 +21,7 @@ from salesmart.operators.cleaning import build_star_schema
 from salesmart.operators.features import rfm_features
 from salesmart.operators.reports import monthly_trend
 from salesmart.plans.incremental import upsert_customers
+from salesmart.plans.load import materialised
 from salesmart.sources.feeds import read_feed
 from salesmart.sources.store import StarStore
 from salesmart.streaming.feeds import ChangeLog, feed_stream, run_stream
@@ -33,7 +35,8 @@ class TransactionStream:
     ``customer_feed`` and ``product_feed`` are static tables read from ``source_dir``.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, store: StarStore, outputs=OUTPUTS):
+    def __init__(self, spark: SparkSession, source_dir: str, store: StarStore, outputs=OUTPUTS,
+                 refresh_every: int = 1):
         unknown = set(outputs) - set(OUTPUTS)
         if unknown:
             raise ValueError(f"unknown stream outputs {sorted(unknown)}")
@@ -41,12 +44,17 @@ class TransactionStream:
         self.source_dir = source_dir
         self.store = store
         self.outputs = tuple(outputs)
+        self.refresh_every = max(1, int(refresh_every))
         self.log = ChangeLog(store, "transactions", S.TRANSACTION_FEED)
+        self._pending: int | None = None
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch handler: log the batch, then refresh the outputs."""
+        """foreachBatch handler: log the batch, and refresh the outputs every ``refresh_every``
+        batches (the log write is all a batch costs in between)."""
         self.log.append(batch, batch_id)
-        self.refresh(batch_id)
+        self._pending = batch_id
+        if (batch_id + 1) % self.refresh_every == 0:
+            self.refresh(batch_id)
 
     def star(self):
         return build_star_schema(
@@ -56,18 +64,20 @@ class TransactionStream:
         )
 
     def refresh(self, batch_id: int) -> None:
-        star = self.star()
-        facts = star.facts.checkpoint()
-        if "facts" in self.outputs:
-            self.store.overwrite("fact_sales", facts)
-            self.store.overwrite("quarantine_sales", star.quarantine)
-        if "monthly_revenue" in self.outputs:
-            self._emit_months(monthly_trend(facts), batch_id)
-        if "rfm" in self.outputs:
-            self.store.overwrite("rfm_state", rfm_features(facts))
-        if "quarantine_counts" in self.outputs:
-            counts = star.quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("sales"))
-            self.store.overwrite("quarantine_counts", counts)
+        """Recompute the outputs from the current versions in the log, sharing one pass."""
+        with materialised(self.star()) as star:
+            facts = star.facts.checkpoint()
+            if "facts" in self.outputs:
+                self.store.overwrite("fact_sales", facts)
+                self.store.overwrite("quarantine_sales", star.quarantine)
+            if "monthly_revenue" in self.outputs:
+                self._emit_months(monthly_trend(facts), batch_id)
+            if "rfm" in self.outputs:
+                self.store.overwrite("rfm_state", rfm_features(facts))
+            if "quarantine_counts" in self.outputs:
+                counts = star.quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("sales"))
+                self.store.overwrite("quarantine_counts", counts)
+        self._pending = None
 
     def _emit_months(self, months: DataFrame, batch_id: int) -> None:
         current = months.checkpoint()
@@ -88,9 +98,13 @@ class TransactionStream:
         self.store.overwrite("monthly_revenue", current)
 
     def run(self, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
-        """Stream the transaction feed files of ``source_dir``."""
+        """Stream the transaction feed files of ``source_dir``.  With ``available_now`` the
+        outputs are refreshed once more when the stream has caught up, if batches are pending."""
         source = feed_stream(self.spark, self.source_dir, "transaction_feed", files_per_batch)
-        return run_stream(source, self.handle, checkpoint, available_now)
+        query = run_stream(source, self.handle, checkpoint, available_now)
+        if available_now and self._pending is not None:
+            self.refresh(self._pending)
+        return query
 
 
 class CustomerStream:

@@ -120,3 +120,21 @@ def test_customer_stream_matches_batch(spark, small, expected, tmp_path):
     store = StarStore(spark, str(tmp_path / "store"))
     CustomerStream(spark, source, store).run(str(tmp_path / "progress"))
     assert _rows(store.read("dim_customers")) == expected["customers"]
+
+
+def test_transaction_stream_refreshing_every_few_batches(spark, small, expected, tmp_path):
+    source = str(tmp_path / "incoming")
+    os.makedirs(source)
+    for static in ("customer_feed", "product_feed"):
+        read_feed(spark, small, static).coalesce(1).write.parquet(str(tmp_path / static))
+        _publish(spark, str(tmp_path / static), source, static, 0)
+        os.rename(os.path.join(source, f"{static}-000.parquet"), os.path.join(source, f"{static}.parquet"))
+    parts = _split_feed(spark, small, str(tmp_path / "parts"), "transaction_feed", "ingested_at",
+                        ["2024-01-01", "2024-09-01", "2025-06-01"])
+    for i, part in enumerate(parts):
+        _publish(spark, part, source, "transaction_feed", i)
+    store = StarStore(spark, str(tmp_path / "store"))
+    TransactionStream(spark, source, store, outputs=("facts", "quarantine_counts"), refresh_every=3).run(
+        str(tmp_path / "progress"))
+    assert _rows(store.read("fact_sales")) == expected["facts"]
+    assert _rows(store.read("quarantine_counts")) == expected["quarantine"]
