@@ -73,7 +73,7 @@ def load_increment(
     sales = merge_state(store, SALE_STATE, transactions.select(*_SALE_COLUMNS), "sale_id", "ingested_at")
     people = merge_state(store, CUSTOMER_STATE, customers.select(*_CUSTOMER_COLUMNS), "customer_id", "updated_at")
     star = build_star_schema(sales, people, product_feed)
-    with materialised(star) as ready:
+    with materialised(star, store.location) as ready:
         tables = star_tables(ready)
         validate_star(tables)
         write_star(store, tables)

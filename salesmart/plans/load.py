@@ -8,14 +8,14 @@ same tables as one clean run, and a rerun on the same input stores the same rows
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.cleaning import StarSchema, build_star_schema
+from salesmart.operators.cleaning import StarSchema, build_star_schema, check_sales, valid_customers
 from salesmart.operators.quality import row_count_audit
 from salesmart.sources.feeds import read_feeds
 from salesmart.sources.store import StarStore, StoreError, check_complete, check_unique
@@ -74,13 +74,13 @@ def load_star_schema(
 ) -> LoadResult:
     """Read the raw feeds of ``source_dir`` and write the star schema under ``location``.
 
-    The shared intermediates are persisted (memory, spilling to disk) while the tables are
-    validated and written, so the feeds are read and de-duplicated once; a lost executor
-    recomputes its part from lineage.
+    The shared intermediates are staged as Parquet under ``location`` while the tables are
+    validated and written, so the feeds are read and de-duplicated once and a lost executor
+    re-reads staged files instead of recomputing the load.
     """
     feeds = read_feeds(spark, source_dir)
     star = build_star_schema(feeds.transactions, feeds.customers, feeds.products)
-    with materialised(star) as ready:
+    with materialised(star, location) as ready:
         tables = star_tables(ready)
         validate_star(tables)
         store = StarStore(spark, location)
@@ -89,15 +89,37 @@ def load_star_schema(
 
 
 @contextmanager
-def materialised(star: StarSchema):
-    """Persist the pieces every output table shares (conformed customers, products and the
-    checked sales), compute them once in dependency order, and yield the load with its median
-    fill read from the persisted checked sales, for the duration of a write."""
-    shared = [star.conformed_customers, star.products, star.checked]
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK).count()
+def materialised(star: StarSchema, location: str):
+    """Write the pieces every output table shares (conformed customers, products and the
+    checked sales) once as staged Parquet under ``location`` and yield the load rebuilt on the
+    staged files, with its median fill read from the staged checked sales.
+
+    Reading back cuts the lineage, so a lost executor re-reads files instead of re-running the
+    load, and nothing large has to stay in executor memory.  The staging folder is made by this
+    call and removed when the block ends.
+    """
+    spark = star.checked.sparkSession
+    folder = f"{location.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     try:
-        yield star.filled_from_checked()
+        star.conformed_customers.write.parquet(f"{folder}/conformed_customers")
+        star.products.write.parquet(f"{folder}/products")
+        conformed = spark.read.parquet(f"{folder}/conformed_customers")
+        products = spark.read.parquet(f"{folder}/products")
+        customers = valid_customers(conformed)
+        check_sales(star.current, customers, products).write.parquet(f"{folder}/checked")
+        checked = spark.read.parquet(f"{folder}/checked")
+        staged = replace(
+            star, conformed_customers=conformed, customers=customers, products=products, checked=checked
+        )
+        yield staged.filled_from_checked()
     finally:
-        for df in shared:
-            df.unpersist()
+        _remove_own_folder(spark, folder)
+
+
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a staging folder this module created in the same run."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        fs.delete(path, True)

@@ -65,7 +65,7 @@ class TransactionStream:
 
     def refresh(self, batch_id: int) -> None:
         """Recompute the outputs from the current versions in the log, sharing one pass."""
-        with materialised(self.star()) as star:
+        with materialised(self.star(), self.store.location) as star:
             facts = star.facts.checkpoint()
             if "facts" in self.outputs:
                 self.store.overwrite("fact_sales", facts)
