@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 10000
+
+# Rows of the band ranked per partition; the band is split into at most the shuffle partitions.
+ROWS_PER_BAND_PARTITION = 1_000_000
 _POSITION_BITS = 33
 
 
 def _band(scored: DataFrame, value: str, keep: int, total: int) -> tuple:
-    """(low, high, rows above high): a value band that must contain the ``keep``-th largest."""
+    """(low, high, rows above high, rows in the band): a value band that must contain the
+    ``keep``-th largest row."""
     q = 1.0 - keep / total
     slack = 4.0 / ACCURACY + 1.0 / total
     lo_q, hi_q = max(0.0, q - slack), min(1.0, q + slack)
@@ -31,12 +35,19 @@ def _band(scored: DataFrame, value: str, keep: int, total: int) -> tuple:
         F.count_if(F.col(value) >= F.lit(lo)).alias("at_least"),
     ).first()
     if counts["above"] < keep <= counts["at_least"]:
-        return lo, hi, counts["above"]
+        return lo, hi, counts["above"], counts["at_least"] - counts["above"]
     bounds = scored.agg(F.min(value), F.max(value)).first()
-    return bounds[0], bounds[1], 0
+    return bounds[0], bounds[1], 0, total
 
 
-def flag_top(scored: DataFrame, value: str, key: str, keep: int, flag: str = "is_top") -> DataFrame:
+def flag_top(
+    scored: DataFrame,
+    value: str,
+    key: str,
+    keep: int,
+    flag: str = "is_top",
+    rows_per_partition: int = ROWS_PER_BAND_PARTITION,
+) -> DataFrame:
     """``scored`` with boolean ``flag``: true for the first ``keep`` rows in order of ``value``
     descending, then ``key`` ascending.  Needs a unique ``key`` and a non-null ``value``."""
     if keep <= 0:
@@ -44,11 +55,12 @@ def flag_top(scored: DataFrame, value: str, key: str, keep: int, flag: str = "is
     total = scored.count()
     if keep >= total:
         return scored.withColumn(flag, F.lit(True))
-    lo, hi, above = _band(scored, value, keep, total)
+    lo, hi, above, band_rows = _band(scored, value, keep, total)
     in_band = (F.col(value) >= F.lit(lo)) & (F.col(value) <= F.lit(hi))
     outside = scored.where(~in_band).withColumn(flag, F.col(value) > F.lit(hi))
 
-    parts = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(limit, band_rows // max(1, rows_per_partition) + 1))
     ordered = (
         scored.where(in_band)
         .repartitionByRange(parts, F.desc(value), F.asc(key))

@@ -18,8 +18,8 @@ def test_flag_top_matches_a_full_sort_with_heavy_ties(spark):
     rows += [(i, decimal.Decimal(rnd.randint(0, 40)) / 4) for i in range(1, 3000, 3)]
     rows += [(i, decimal.Decimal(rnd.randint(0, 4000)) / 100) for i in range(2, 3000, 3)]
     df = spark.createDataFrame(rows, "id long, v decimal(28,4)").repartition(7).persist()
-    for keep in (0, 1, 599, 600, 2000, 2100, 3000):
-        flagged = flag_top(df, "v", "id", keep)
+    for keep, per_part in [(0, 100), (1, 100), (599, 100), (600, 50), (2000, 100), (2100, 10**6), (3000, 100)]:
+        flagged = flag_top(df, "v", "id", keep, rows_per_partition=per_part)
         got = {r[0] for r in flagged.where(F.col("is_top")).select("id").collect()}
         assert got == _brute(rows, keep), keep
         assert flagged.count() == len(rows)
