@@ -62,12 +62,6 @@ def centres_from_frame(centres: DataFrame) -> dict[int, Centre]:
     return out
 
 
-def centres_frame(spark, centres: dict[int, Centre]) -> DataFrame:
-    """Centres as a small DataFrame (cluster_id, recency, frequency, monetary)."""
-    rows = [(int(cid), *map(float, c)) for cid, c in sorted(centres.items())]
-    return spark.createDataFrame(rows, "cluster_id int, recency double, frequency double, monetary double")
-
-
 def assign_clusters(scaled: DataFrame, centres: dict[int, Centre]) -> DataFrame:
     """Nearest centre of every buyer: ``customer_id``, ``cluster_id``, ``distance``."""
     near = nearest_centre(_z_cols(), centres)
