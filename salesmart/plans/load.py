@@ -8,7 +8,6 @@ same tables as one clean run, and a rerun on the same input stores the same rows
 
 from __future__ import annotations
 
-import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import StarSchema, build_star_schema, check_sales, valid_customers
 from salesmart.operators.quality import row_count_audit
+from salesmart.session import run_folder
 from salesmart.sources.feeds import read_feeds
 from salesmart.sources.store import StarStore, StoreError, check_complete, check_unique
 
@@ -74,13 +74,13 @@ def load_star_schema(
 ) -> LoadResult:
     """Read the raw feeds of ``source_dir`` and write the star schema under ``location``.
 
-    The shared intermediates are staged as Parquet under ``location`` while the tables are
+    The shared intermediates are staged as Parquet in the checkpoint folder while the tables are
     validated and written, so the feeds are read and de-duplicated once and a lost executor
     re-reads staged files instead of recomputing the load.
     """
     feeds = read_feeds(spark, source_dir)
     star = build_star_schema(feeds.transactions, feeds.customers, feeds.products)
-    with materialised(star, location) as ready:
+    with materialised(star) as ready:
         tables = star_tables(ready)
         validate_star(tables)
         store = StarStore(spark, location)
@@ -89,17 +89,17 @@ def load_star_schema(
 
 
 @contextmanager
-def materialised(star: StarSchema, location: str):
+def materialised(star: StarSchema):
     """Write the pieces every output table shares (conformed customers, products and the
-    checked sales) once as staged Parquet under ``location`` and yield the load rebuilt on the
-    staged files, with its median fill read from the staged checked sales.
+    checked sales) once as staged Parquet in the cluster's checkpoint folder and yield the load
+    rebuilt on the staged files, with its median fill read from the staged checked sales.
 
     Reading back cuts the lineage, so a lost executor re-reads files instead of re-running the
     load, and nothing large has to stay in executor memory.  The staging folder is made by this
     call and removed when the block ends.
     """
     spark = star.checked.sparkSession
-    folder = f"{location.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    folder = run_folder(spark, "load-staging")
     try:
         star.conformed_customers.write.parquet(f"{folder}/conformed_customers")
         star.products.write.parquet(f"{folder}/products")
