@@ -121,8 +121,11 @@ def parse_sale_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the load and return the quarantined sales it stored."""
-    return _loaded(spark, source_dir, "quarantine").read("quarantine_sales")
+    """Write the rejected current sales, with the first rule each breaks, to a quarantine table
+    and return what was stored."""
+    store = StarStore(spark, run_folder(spark, "quarantine"))
+    store.overwrite("quarantine_sales", _star(spark, source_dir).quarantine)
+    return store.read("quarantine_sales")
 
 
 def impute_category_price(spark: SparkSession, source_dir: str) -> DataFrame:
