@@ -150,3 +150,16 @@ def test_segmentation_needs_enough_buyers(spark, loaded, scratch):
     with pytest.raises(SegmentationError, match="cannot form 4 clusters"):
         segment_customers(spark, store, restarts=2)
     assert _rows(store.read("dim_customers")) == before
+
+
+def test_segmentation_needs_a_store_with_facts(spark, loaded, scratch):
+    from salesmart.plans.segment import segment_customers
+
+    with pytest.raises(StoreError, match="run the load first"):
+        segment_customers(spark, StarStore(spark, os.path.join(scratch, "missing")))
+    store = StarStore(spark, scratch)
+    for table in ("dim_customers", "dim_products"):
+        store.overwrite(table, loaded.read(table))
+    store.overwrite("fact_sales", loaded.read("fact_sales").limit(0))
+    with pytest.raises(StoreError, match="fact_sales is empty"):
+        segment_customers(spark, store)
