@@ -8,6 +8,8 @@ Persona-dependent reports score buyers with the saved model in ``rfm_centres``.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +53,8 @@ def _saved_centres(spark: SparkSession, source_dir: str) -> dict[int, C.Centre]:
 class _SavedModel:
     """Buyers scored with the saved centres: the model behind every persona report.
 
-    Built from the feeds, or from the tables of a loaded ``store`` when one is given.
+    Built from the feeds, or from the tables of a loaded ``store`` when one is given.  Personas
+    and map axes are computed on first use, so a report pays only for what it shows.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, store: StarStore | None = None):
@@ -66,26 +69,40 @@ class _SavedModel:
             self.dim_customers = store.read("dim_customers")
             self.products = self.dim_products = store.read("dim_products")
         self.buyers = G.prepare_buyers(self.facts)
-        self.bundle = G.model_from_centres(self.buyers, _saved_centres(spark, source_dir))
+        self.centres = _saved_centres(spark, source_dir)
+
+    @cached_property
+    def personas(self) -> dict[int, str]:
+        try:
+            return C.persona_map_from_profile(C.cluster_profile(self.assigned(), self.buyers.rfm))
+        except C.PersonaError as err:
+            raise G.SegmentationError(str(err)) from err
+
+    @cached_property
+    def bundle(self):
+        return G.bundle_of(self.buyers.moments, self.centres, fit_axes(self.buyers.scaled), self.personas)
 
     def assigned(self) -> DataFrame:
-        return C.assign_clusters(self.buyers.scaled, self.bundle.centres)
+        return C.assign_clusters(self.buyers.scaled, self.centres)
 
     def labelled(self) -> DataFrame:
-        return C.label_customers(self.assigned(), self.bundle.personas)
+        return C.label_customers(self.assigned(), self.personas)
 
     def scored(self) -> DataFrame:
         return G.score(self.buyers.scaled, self.bundle)
 
-    def customers(self) -> DataFrame:
-        """The customer dimension after write-back: buyers get persona and coordinates."""
-        updates = self.scored().select(
-            "customer_id", F.col("segment").alias("new_segment"), "pca_1", "pca_2"
-        )
+    def customers(self, with_map: bool = False) -> DataFrame:
+        """The customer dimension after write-back: buyers get their persona and, with
+        ``with_map``, their map coordinates (NULL for everyone else)."""
+        if with_map:
+            updates = self.scored().select("customer_id", F.col("segment").alias("new_segment"), "pca_1", "pca_2")
+        else:
+            updates = self.labelled().select("customer_id", F.col("segment").alias("new_segment"))
+        columns = ["pca_1", "pca_2"] if with_map else []
         return self.dim_customers.join(updates, "customer_id", "left").select(
             "customer_id", "customer_name", "email",
             F.coalesce(F.col("new_segment"), F.col("segment")).alias("segment"),
-            "joined_date", "pca_1", "pca_2",
+            "joined_date", *columns,
         )
 
 
@@ -185,7 +202,7 @@ def assign_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def variance_explained(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of the buyers' scaled variation the saved clusters explain."""
     model = _SavedModel(spark, source_dir)
-    return C.variance_explained(model.buyers.scaled, model.bundle.centres)
+    return C.variance_explained(model.buyers.scaled, model.centres)
 
 
 def cluster_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -197,7 +214,7 @@ def cluster_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def persona_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persona of each saved cluster."""
     model = _SavedModel(spark, source_dir)
-    return C.persona_frame(spark, model.bundle.personas)
+    return C.persona_frame(spark, model.personas)
 
 
 def label_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -409,7 +426,7 @@ def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_scatter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer with persona and map coordinates."""
-    return R.segment_scatter(_SavedModel(spark, source_dir).customers())
+    return R.segment_scatter(_SavedModel(spark, source_dir).customers(with_map=True))
 
 
 def pareto_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -501,7 +518,7 @@ def export_csv_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the three star-schema tables (after write-back) as CSV; report rows and columns."""
     model = _SavedModel(spark, source_dir)
     tables = {
-        "dim_customers": model.customers(),
+        "dim_customers": model.customers(with_map=True),
         "dim_products": model.dim_products,
         "fact_sales": model.facts,
     }
