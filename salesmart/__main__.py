@@ -17,6 +17,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from salesmart.plans import queries as Q
+from salesmart.session import JOB_CONF
 
 
 def _query_names() -> list[str]:
@@ -51,7 +52,9 @@ def _session() -> SparkSession:
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
-    builder = SparkSession.builder.appName("salesmart")
+    builder = SparkSession.builder.appName("salesmart").config("spark.ui.enabled", "false")
+    for key, value in JOB_CONF.items():
+        builder = builder.config(key, value)
     try:
         return builder.getOrCreate()
     except Exception:

@@ -32,6 +32,7 @@ def test_dedupe_ignores_row_order_and_copies(spark):
 
 
 def test_conform_customers_flags_problems(spark):
+    # Made-up customers and addresses.
     cust = customers(spark, [
         (1, "  ann   lee ", None, None, "2024-01-01", ts("2024-01-01")),
         (1, "Ann Lee", " ANN@MAIL.TEST ", "VIP Champions", "2024-01-01", ts("2024-03-01")),
