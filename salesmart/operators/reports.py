@@ -13,6 +13,9 @@ from pyspark.sql.window import Window
 
 from salesmart.functions.dates import month_text
 from salesmart.session import checkpoint_root
+
+# Type of summed money: a sum of decimal(18,4) prices, re-summed across levels.
+MONEY_TOTAL = "decimal(28,4)"
 from salesmart.functions.money import (
     count_label,
     dollars,
@@ -37,7 +40,7 @@ def category_revenue_share(facts: DataFrame, products: DataFrame) -> DataFrame:
     per_category = (
         per_product.join(products.select("product_id", "category"), "product_id")
         .groupBy("category")
-        .agg(F.sum("revenue").alias("total_revenue"))
+        .agg(F.sum("revenue").cast(MONEY_TOTAL).alias("total_revenue"))
     )
     with_total = per_category.withColumn("_all", _total_revenue(facts))
     return with_total.select(
@@ -206,7 +209,7 @@ def category_revenue(facts: DataFrame, products: DataFrame) -> DataFrame:
     return (
         per_product.join(products.select("product_id", "category"), "product_id")
         .groupBy("category")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"))
         .select("category", "revenue", millions_label(F.col("revenue"), 1).alias("label"))
         .orderBy(F.desc("revenue"), "category")
     )
@@ -353,9 +356,9 @@ def repriced_revenue_impact(sales: DataFrame, products: DataFrame) -> DataFrame:
         per_product.join(products.select("product_id", "category"), "product_id")
         .groupBy("category")
         .agg(
-            F.sum("revenue").alias("revenue"),
-            F.sum("price_part").alias("imputed_price_revenue"),
-            F.sum("units_part").alias("imputed_units_revenue"),
+            F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
+            F.sum("price_part").cast(MONEY_TOTAL).alias("imputed_price_revenue"),
+            F.sum("units_part").cast(MONEY_TOTAL).alias("imputed_units_revenue"),
             F.sum("either_part").alias("either"),
         )
     )
@@ -387,7 +390,7 @@ def pareto_share(customers: DataFrame, facts: DataFrame, fraction: float = 0.2)
     tiered = flag_top(spend, "spend", "customer_id", keep)
     per_tier = tiered.groupBy(
         F.when(F.col("is_top"), F.lit("top")).otherwise(F.lit("rest")).alias("tier"), "segment"
-    ).agg(F.count(F.lit(1)).alias("customers"), F.sum("spend").alias("revenue"))
+    ).agg(F.count(F.lit(1)).alias("customers"), F.sum("spend").cast(MONEY_TOTAL).alias("revenue"))
     return per_tier.withColumn("_all", _total_revenue(facts)).select(
         "tier", "segment", "customers", "revenue",
         ratio_half_up(F.col("revenue"), F.col("_all"), 2, factor=100).alias("revenue_share_percentage"),
