@@ -42,11 +42,7 @@ PLAIN = [
     "date_format_audit", "row_count_audit", "segment_coverage", "segment_migration", "pareto_share",
 ]
 ALL = PLAIN + sorted(STATEMENT)
-ODD = [
-    "dedupe_transactions", "conform_customers", "conform_products", "quarantine_transactions", "load_star_schema",
-    "rfm_features", "label_customers", "category_revenue_share", "segment_spending", "top_customers",
-    "pareto_share", "key_audit", "null_audit", "date_format_audit", "kpi_summary", "stream_load_transactions",
-]
+ODD = PLAIN + ["load_star_schema", "stream_load_transactions", "export_csv_extracts"]
 
 
 def _norm(value):
