@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.text import window_hashes, words
 
-BUCKETS = 1 << 16
+BUCKETS = 10_000
 SYMBOLS = "#*$%&|<>"
 SMOOTHING = 1.0
-MIN_LOG_RATIO = -0.13
+MIN_LOG_RATIO = -0.09
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
@@ -107,12 +107,14 @@ def judge_quality(
     weights = F.split(F.lit(",".join(f"{w:.9g}" for w in model)), ",").cast("array<double>")
     weight = lambda pair: sum((F.get(weights, b.cast("int")) for b in _buckets(pair, buckets)), F.lit(0.0))
     total = F.aggregate("pairs", F.lit(0.0), lambda acc, pair: acc + weight(pair))
-    return (
+    judged = (
         judged.withColumn("log_ratio", F.when(F.size("pairs") > 0, total / (2 * F.size("pairs"))).otherwise(F.lit(0.0)))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
         .drop("pairs")
     )
+    # A one-element explode keeps later filters above it; pushed below, they would repeat all the work.
+    return judged.select(F.explode(F.array(F.struct("*"))).alias("row")).select("row.*")
 
 
 def keep_good_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:

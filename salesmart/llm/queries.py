@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import quality
+from salesmart.llm import decontamination, licences, line_dedup, mixing, near_duplicates, quality, sharding, toxicity
+from salesmart.llm import personal_data as private
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +18,54 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     trusted = _table(spark, folder, "labels").where("quality = 1")
     judged = quality.judge_quality(_table(spark, folder, "documents"), trusted)
     return judged.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with the place and likeness of its best window."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents mixed so that every source has the same share, in random order."""
+    return mixing.mix_sources(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its shard."""
+    return sharding.assign_shards(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that has seen no label of the held-out fifth."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    seen = _table(spark, folder, "labels").where(~toxicity.held_out(F.col("doc_id")))
+    prior = seen.agg(F.avg("toxic")).first()[0] or 0.0
+    model = toxicity.train(docs.where(~toxicity.held_out(F.col("doc_id"))), seen.where("toxic = 1"), min(max(prior, 0.001), 0.999))
+    scored = toxicity.with_scores(docs, model)
+    return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = private.find_personal_data(_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[count(kind) for kind in private.BASE_KINDS],
+        F.sha2(private.spans_as_text(F.col("base")), 256).alias("base_sha256"), private.spans_as_text(F.concat("base", "more")).alias("spans"),
+    )
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and lines that are a known licence text or notice."""
+    known = spark.createDataFrame(licences.KNOWN_LICENCES, "licence string, text string")
+    return licences.find_licences(_table(spark, folder, "documents"), known)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus."""
+    return line_dedup.remove_matching_lines(_table(spark, folder, "documents"))
