@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.text import window_hashes, words
 
-BUCKETS = 10_000
+BUCKETS = 1 << 16
 SYMBOLS = "#*$%&|<>"
-SMOOTHING = 1.0
-MIN_LOG_RATIO = -0.09
+SMOOTHING = 20.0
+MIN_LOG_RATIO = -0.12
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
@@ -82,10 +82,13 @@ def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKET
     )
     # One row per bucket, so what meets in one place is bounded by the number of buckets.
     by_bucket = docs.sparkSession.range(buckets).select(F.col("id").alias("bucket")).join(counts, "bucket", "left").na.fill(0)
-    share = lambda n, total: (n + smoothing) / (total + smoothing * buckets)
+    # Both shares are smoothed by the same part of their corpus, so a rare word that the trusted
+    # texts happen to lack says little, and a common one says much.
+    part = F.col("good") / F.greatest(F.col("all"), F.lit(1))
+    ratio = lambda x: (x["n_trusted"] + smoothing * part) / (part * (x["n_all"] + smoothing))
     return (
         by_bucket.agg(F.sort_array(F.collect_list(F.struct("bucket", "n_all", "n_trusted"))).alias("b"), F.sum("n_all").alias("all"), F.sum("n_trusted").alias("good"))
-        .select(F.transform("b", lambda x: F.log(share(x["n_trusted"], F.col("good")) / share(x["n_all"], F.col("all")))).alias("weights"))
+        .select(F.transform("b", lambda x: F.when(F.col("good") > 0, F.log(ratio(x))).otherwise(F.lit(0.0))).alias("weights"))
     )
 
 
