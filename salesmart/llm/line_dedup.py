@@ -10,7 +10,7 @@ costs one comparison each instead of all its pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.text import words
@@ -18,14 +18,18 @@ from salesmart.llm.text import words
 MIN_SIMILARITY = 0.8
 # Rarity is counted per hash bucket; it only orders words, so sharing a bucket never loses a match.
 RARITY_BUCKETS = 1 << 14
+BROADCAST_LINES = 500_000
 
 
-def _line_words(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, tokens) for every line with a word; tokens are hashes of its distinct words."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, line, text) of every line with a word."""
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return lines.where(F.length(F.btrim("text", F.lit(" \t\x0b\x0c\r"))) > 0).select(
-        "doc_id", "line", F.array_distinct(F.transform(words(F.col("text")), lambda w: F.xxhash64(w))).alias("tokens")
-    )
+    return lines.where(F.length(F.btrim("text", F.lit(" \t\x0b\x0c\r"))) > 0)
+
+
+def _tokens(text: Column) -> Column:
+    """Hashes of a line's distinct words."""
+    return F.array_distinct(F.transform(words(text), lambda w: F.xxhash64(w)))
 
 
 def _rarity(tokens: DataFrame) -> Column:
@@ -47,40 +51,48 @@ def matching_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     Lines match if their sets of words have at least ``min_similarity`` in common.  Lines without
     words, NULL texts and rows without doc_id take no part; repeated rows count as one document.
     """
-    tokens = _line_words(docs)
-    rarity = _rarity(tokens)
-    ordered = tokens.select("doc_id", "line", _by_rarity(F.col("tokens"), rarity).alias("tokens"))
+    texts = _lines(docs)
+    rarity = _rarity(texts.select(_tokens(F.col("text")).alias("tokens")))
     size = F.size("tokens")
-    lines = ordered.select(
-        F.struct("doc_id", "line").alias("at"), F.xxhash64("tokens").alias("set"), size.alias("n"),
+    lines = texts.select("doc_id", "line", _by_rarity(_tokens(F.col("text")), rarity).alias("tokens")).select(
+        "doc_id", "line", F.xxhash64("tokens").alias("set"), size.alias("n"),
         F.slice("tokens", F.lit(1), size - F.ceil(size * F.lit(min_similarity) - 1e-9).cast("int") + 1).alias("rare"),
     ).checkpoint()
-    sets = lines.groupBy("set").agg(F.min("at").alias("at"), F.first("n").alias("n"), F.first("rare").alias("rare")).checkpoint()
-    by_word = sets.select("set", "at", "n", F.posexplode("rare").alias("i", "word"))
-    earliest = by_word.groupBy("word").agg(F.min(F.struct("at", "set", "n", "i")).alias("e")).select("word", "e.*")
-    matched = _verified(_candidates(by_word, earliest, min_similarity), ordered, min_similarity).checkpoint()
-    rest = by_word.join(matched, "set", "left_anti")
-    matched = matched.union(_verified(_candidates(rest, by_word, min_similarity), ordered, min_similarity)).distinct()
-    firsts = sets.select("set", F.col("at").alias("first")).join(matched.withColumn("matched", F.lit(True)), "set", "left")
-    return lines.join(firsts, "set").where((F.col("at") != F.col("first")) | F.col("matched")).select("at.doc_id", "at.line").distinct()
-
-
-def _candidates(later: DataFrame, earlier: DataFrame, t: float) -> DataFrame:
-    """Pairs that share a rare word and pass the order, length and position filters."""
-    other = earlier.select("word", F.col("set").alias("set_b"), F.col("at").alias("at_b"), F.col("n").alias("n_b"), F.col("i").alias("i_b"))
-    needed = F.ceil((F.col("n") + F.col("n_b")) * F.lit(t / (1 + t)) - 1e-9)
-    fits = (F.least("n", "n_b") >= F.greatest("n", "n_b") * F.lit(t) - 1e-9) & (F.least(F.col("n") - F.col("i"), F.col("n_b") - F.col("i_b")) >= needed)
-    return later.join(other, "word").where((F.col("at_b") < F.col("at")) & fits).select("set", "at", "at_b").distinct()
-
-
-def _verified(pairs: DataFrame, ordered: DataFrame, t: float) -> DataFrame:
+    sets = lines.groupBy("set").agg(F.min(F.struct("doc_id", "line", "n", "rare")).alias("first")).select("set", "first.*").checkpoint()
+    by_word = sets.select("set", "doc_id", "line", "n", F.posexplode("rare").alias("i", "word"))
+    same = Window.partitionBy("word")
+    at = F.struct("doc_id", "line", "set", "n", "i")
+    shared = by_word.withColumn("earliest", F.min(at).over(same)).withColumn("latest", F.max(at).over(same))
+    shared = shared.where("earliest <> latest").drop("latest").checkpoint()
+    near = shared.select("set", at.alias("a"), F.col("earliest").alias("b")).where(_fits(min_similarity))
+    matched = _verified(near.select("set", "a", "b"), texts, min_similarity)
+    rest = shared.join(matched, "set", "left_anti").select("word", "set", at.alias("a"))
+    others = rest.join(shared.select("word", at.alias("b")), "word").where(_fits(min_similarity))
+    matched = matched.union(_verified(others.select("set", "a", "b"), texts, min_similarity)).distinct()
+    firsts = sets.select("set", F.struct("doc_id", "line").alias("first")).join(matched.withColumn("matched", F.lit(True)), "set", "left")
+    later = F.struct("doc_id", "line") != F.col("first")
+    return lines.select("doc_id", "line", "set").join(firsts, "set").where(later | F.col("matched")).select("doc_id", "line").distinct()
+
+
+def _fits(t: float) -> Column:
+    """Whether line b is earlier than a, of fitting length, and could still share enough words."""
+    a, b = F.col("a"), F.col("b")
+    earlier = F.struct(b["doc_id"], b["line"]) < F.struct(a["doc_id"], a["line"])
+    length = F.least(a["n"], b["n"]) >= F.greatest(a["n"], b["n"]) * F.lit(t) - 1e-9
+    return earlier & length & (F.least(a["n"] - a["i"], b["n"] - b["i"]) >= F.ceil((a["n"] + b["n"]) * F.lit(t / (1 + t)) - 1e-9))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, t: float) -> DataFrame:
     """Sets of the pairs whose full word sets are similar enough."""
-    pairs = pairs.checkpoint()
-    wanted = pairs.select("at").union(pairs.select("at_b")).distinct().select("at.doc_id", "at.line")
-    full = ordered.join(wanted, ["doc_id", "line"]).select(F.struct("doc_id", "line").alias("at"), "tokens").dropDuplicates(["at"]).checkpoint()
-    both = pairs.join(full, "at").join(full.select(F.col("at").alias("at_b"), F.col("tokens").alias("tokens_b")), "at_b")
+    place = lambda side: F.struct(F.col(side)["doc_id"].alias("doc_id"), F.col(side)["line"].alias("line"))
+    pairs = pairs.select("set", place("a").alias("a"), place("b").alias("b")).distinct().checkpoint()
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().select("a.doc_id", "a.line").checkpoint()
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    full = texts.join(wanted, ["doc_id", "line"]).select(F.struct("doc_id", "line").alias("a"), _tokens(F.col("text")).alias("tokens")).dropDuplicates(["a"]).checkpoint()
+    both = pairs.join(full, "a").join(full.select(F.col("a").alias("b"), F.col("tokens").alias("tokens_b")), "b")
     common = F.size(F.array_intersect("tokens", "tokens_b"))
-    return both.where(common >= (F.size("tokens") + F.size("tokens_b") - common) * F.lit(t) - 1e-9).select("set").distinct()
+    return both.where(common >= (F.size("tokens") + F.size("tokens_b") - common) * F.lit(t) - 1e-9).select("set").distinct().checkpoint()
 
 
 def remove_matching_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
