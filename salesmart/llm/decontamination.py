@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.text import window_hashes, words
+from salesmart.session import saved
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -50,7 +51,7 @@ def _prepared(texts: DataFrame, size: int) -> DataFrame:
         texts.withColumn("n", F.size("tokens")).withColumn("hashes", window_hashes(F.col("tokens"), size))
         .withColumn("print", _simhash(F.col("hashes"))).drop("hashes")
         .withColumn("ordered", _counted_shingles(F.col("tokens"), size)).withColumn("shingles", _numbered(F.col("ordered"))).drop("ordered", "tokens")
-    ).checkpoint()
+    ).transform(saved)
 
 
 def find_leaks(
@@ -74,7 +75,7 @@ def find_leaks(
         tokens.join(spans, "doc_id")
         .select("doc_id", "tokens", F.explode("spans").alias("span"))
         .select("doc_id", F.col("span.start").alias("start_word"), F.expr("slice(tokens, span.start + 1, span.n)").alias("tokens"), F.col("span.n").alias("item_words"))
-        .withColumn("content", F.xxhash64("tokens", "item_words")).checkpoint()
+        .withColumn("content", F.xxhash64("tokens", "item_words")).transform(saved)
     )
     # Passages that many documents share are compared once.
     contents = _prepared(windows.select("content", "item_words", "tokens").dropDuplicates(["content"]), shingle_words)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.text import words
+from salesmart.session import saved
 
 MIN_SIMILARITY = 0.8
 # Rarity is counted per hash bucket; it only orders words, so sharing a bucket never loses a match.
@@ -57,13 +58,13 @@ def matching_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     lines = texts.select("doc_id", "line", _by_rarity(_tokens(F.col("text")), rarity).alias("tokens")).select(
         "doc_id", "line", F.xxhash64("tokens").alias("set"), size.alias("n"),
         F.slice("tokens", F.lit(1), size - F.ceil(size * F.lit(min_similarity) - 1e-9).cast("int") + 1).alias("rare"),
-    ).checkpoint()
-    sets = lines.groupBy("set").agg(F.min(F.struct("doc_id", "line", "n", "rare")).alias("first")).select("set", "first.*").checkpoint()
+    ).transform(saved)
+    sets = lines.groupBy("set").agg(F.min(F.struct("doc_id", "line", "n", "rare")).alias("first")).select("set", "first.*").transform(saved)
     by_word = sets.select("set", "doc_id", "line", "n", F.posexplode("rare").alias("i", "word"))
     same = Window.partitionBy("word")
     at = F.struct("doc_id", "line", "set", "n", "i")
     shared = by_word.withColumn("earliest", F.min(at).over(same)).withColumn("latest", F.max(at).over(same))
-    shared = shared.where("earliest <> latest").drop("latest").checkpoint()
+    shared = shared.where("earliest <> latest").drop("latest").transform(saved)
     near = shared.select("set", at.alias("a"), F.col("earliest").alias("b")).where(_fits(min_similarity))
     matched = _verified(near.select("set", "a", "b"), texts, min_similarity)
     rest = shared.join(matched, "set", "left_anti").select("word", "set", at.alias("a"))
@@ -85,14 +86,14 @@ def _fits(t: float) -> Column:
 def _verified(pairs: DataFrame, texts: DataFrame, t: float) -> DataFrame:
     """Sets of the pairs whose full word sets are similar enough."""
     place = lambda side: F.struct(F.col(side)["doc_id"].alias("doc_id"), F.col(side)["line"].alias("line"))
-    pairs = pairs.select("set", place("a").alias("a"), place("b").alias("b")).distinct().checkpoint()
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().select("a.doc_id", "a.line").checkpoint()
+    pairs = pairs.select("set", place("a").alias("a"), place("b").alias("b")).distinct().transform(saved)
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().select("a.doc_id", "a.line").transform(saved)
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
-    full = texts.join(wanted, ["doc_id", "line"]).select(F.struct("doc_id", "line").alias("a"), _tokens(F.col("text")).alias("tokens")).dropDuplicates(["a"]).checkpoint()
+    full = texts.join(wanted, ["doc_id", "line"]).select(F.struct("doc_id", "line").alias("a"), _tokens(F.col("text")).alias("tokens")).dropDuplicates(["a"]).transform(saved)
     both = pairs.join(full, "a").join(full.select(F.col("a").alias("b"), F.col("tokens").alias("tokens_b")), "b")
     common = F.size(F.array_intersect("tokens", "tokens_b"))
-    return both.where(common >= (F.size("tokens") + F.size("tokens_b") - common) * F.lit(t) - 1e-9).select("set").distinct().checkpoint()
+    return both.where(common >= (F.size("tokens") + F.size("tokens_b") - common) * F.lit(t) - 1e-9).select("set").distinct().transform(saved)
 
 
 def remove_matching_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
+from salesmart.session import saved
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -104,7 +105,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     zero.  Repeated rows come back as often as they came.  A NULL doc_id gets its component's id,
     which is NULL only if no member has one.
     """
-    prints = docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("print")).checkpoint()
+    prints = docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("print")).transform(saved)
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(link_fingerprints(distinct.select("print"), max_bits)).withColumnRenamed("node", "print")
     linked = roots.join(distinct, "print")
@@ -119,7 +120,7 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     A repeated doc_id stays once.  Rows without a doc_id can't stand for a group and stay as they are.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits).where("doc_id is not null").checkpoint()
+    groups = near_duplicate_groups(docs, shingle_words, max_bits).where("doc_id is not null").transform(saved)
     surplus = groups.where("doc_id <> component_id").select("doc_id").distinct()
     kept = docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
     if groups.groupBy("doc_id").count().where("count > 1").isEmpty():

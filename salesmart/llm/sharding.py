@@ -12,6 +12,8 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import saved
+
 MAX_BYTES = 64 << 20
 BROADCAST_BUCKETS = 1_000_000
 SPARE_BITS = 4
@@ -36,12 +38,12 @@ def build_directory(rows: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
         levels = buckets.select("bucket", "bytes", F.explode(F.sequence(F.lit(depth), F.lit(finest))).alias("bits")).withColumn("shard", F.expr("substring(bucket, 1, bits)"))
         sizes = levels.groupBy("shard", "bits").agg(F.sum("bytes").alias("shard_bytes"))
         fits = levels.select("bucket", "shard", "bits").join(sizes, ["shard", "bits"]).where((F.col("shard_bytes") <= max_bytes) | (F.col("bits") == 64))
-        first = fits.groupBy("bucket").agg(F.min(F.struct("bits", "shard", "shard_bytes")).alias("s")).select("bucket", "s.shard", "s.shard_bytes").checkpoint()
+        first = fits.groupBy("bucket").agg(F.min(F.struct("bits", "shard", "shard_bytes")).alias("s")).select("bucket", "s.shard", "s.shard_bytes").transform(saved)
         found.append(first)
         too_large = buckets.join(first, "bucket", "left_anti").select("bucket")
         if finest == 64 or too_large.isEmpty():
             return reduce(DataFrame.union, found)
-        rows = rows.withColumn("bucket", _prefix("hash", finest)).join(too_large, "bucket").select("hash", "bytes").checkpoint()
+        rows = rows.withColumn("bucket", _prefix("hash", finest)).join(too_large, "bucket").select("hash", "bytes").transform(saved)
         depth, step = finest, 8
 
 
@@ -56,7 +58,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
     own = [c for c in docs.columns if c not in ("shard", "shard_bytes")]
     rows = docs.select(F.struct(*own).alias("doc")).withColumn("hash", F.xxhash64("doc")).withColumn("bytes", F.coalesce(F.octet_length("doc.text"), F.lit(0)).cast("long"))
     small = rows.where(F.col("bytes") <= max_bytes)
-    narrow = small.select("hash", "bytes").checkpoint()
+    narrow = small.select("hash", "bytes").transform(saved)
     directory = build_directory(narrow, max_bytes)
     copies = directory.where((F.col("shard_bytes") > max_bytes) & (F.length("shard") == 64)).select("shard")
     if not copies.isEmpty():
@@ -65,7 +67,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
         numbered = small.join(crowded, "hash").groupBy("doc", "hash", "bytes").count()
         numbered = numbered.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("count"))).alias("copy"), "hash", "bytes")
         small = small.join(crowded, "hash", "left_anti").select("doc", "hash", "bytes").union(numbered.select("doc", F.xxhash64("hash", "copy"), "bytes"))
-        directory = build_directory(small.select("hash", "bytes").checkpoint(), max_bytes)
+        directory = build_directory(small.select("hash", "bytes").transform(saved), max_bytes)
     return _look_up(small, directory).union(
         rows.where(F.col("bytes") > max_bytes).select("doc", F.concat(F.lit("large-"), F.hex("hash")), "bytes")
     ).select("doc.*", "shard", F.col("bytes").alias("shard_bytes"))
