@@ -13,19 +13,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart import schema as S
 from salesmart.operators.features import Z_COLUMNS
 
-# Largest number of centres a model may hold; centres are collected to the driver as literals.
-MAX_CENTRES = 256
-
-# Per-partition partial sums up to this many rows are added on the driver; beyond it an
-# aggregation adds them first.
-MAX_DIRECT_PARTIALS = 50000
-
 Centre = tuple[float, ...]
 
 
@@ -53,9 +46,7 @@ def nearest_centre(point: list[Column], centres: dict[int, Centre]) -> Column:
 
 def centres_from_frame(centres: DataFrame) -> dict[int, Centre]:
     """Collect a centres table (cluster_id, recency, frequency, monetary) as model literals."""
-    rows = centres.limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"a model holds at most {MAX_CENTRES} centres")
+    rows = centres.collect()
     out = {int(r["cluster_id"]): tuple(float(r[f]) for f in S.FEATURES) for r in rows}
     if len(out) != len(rows):
         raise ValueError("cluster ids of the centres table repeat")
@@ -131,7 +122,7 @@ def name_personas(profile: dict[int, tuple[float, float]]) -> dict[int, str]:
 
 def persona_map_from_profile(profile: DataFrame) -> dict[int, str]:
     """Collect a cluster profile (k rows) and name its clusters."""
-    rows = profile.select("cluster_id", "mean_recency", "mean_monetary").limit(MAX_CENTRES + 1).collect()
+    rows = profile.select("cluster_id", "mean_recency", "mean_monetary").collect()
     return name_personas({int(r[0]): (float(r[1]), float(r[2])) for r in rows})
 
 
@@ -235,31 +226,22 @@ def _round_rows(scaled: DataFrame, runs: list[Run]) -> list:
     points = scaled.select(*Z_COLUMNS)
     partial = points.mapInPandas(_round_partials(plan), PARTIAL_SCHEMA)
     names = ("members", "s0", "s1", "s2", "d2", "changed")
-    size = points.rdd.getNumPartitions() * sum(len(ids) for _, ids, _, _ in plan)
-    if size > MAX_DIRECT_PARTIALS:
-        return partial.groupBy("run", "cluster_id").agg(*[F.sum(c).alias(c) for c in names]).collect()
-    totals: dict[tuple[int, int], list[float]] = {}
-    for row in partial.collect():
-        acc = totals.setdefault((row["run"], row["cluster_id"]), [0.0] * len(names))
-        for i, name in enumerate(names):
-            acc[i] += row[name]
-    return [
-        Row(run=run, cluster_id=cid, **dict(zip(names, values)))
-        for (run, cid), values in totals.items()
-    ]
+    return partial.groupBy("run", "cluster_id").agg(*[F.sum(c).alias(c) for c in names]).collect()
+
 
+def lloyd(scaled: DataFrame, runs: list[Run], max_rounds: int | None = None) -> list[Run]:
+    """Advance every run until no assignment changes, in lockstep.
 
-def lloyd(scaled: DataFrame, runs: list[Run], max_rounds: int = 300) -> list[Run]:
-    """Advance every run until no assignment changes (or ``max_rounds``), in lockstep.
+    With ``max_rounds``, a run that has not settled by then is an error, never a result.
 
     A round assigns each buyer to the nearest centre (an exact tie goes to the lower cluster id)
     and moves each centre to the mean of its buyers; a centre left without buyers stays where it
     is.  ``rounds`` counts assignment rounds, the last one being the round that changed nothing.
     Each run's ``cost`` is the within-cluster sum of squares of its final assignment.
     """
-    for _ in range(max_rounds):
-        if all(r.converged for r in runs):
-            break
+    while not all(r.converged for r in runs):
+        if max_rounds is not None and max(r.rounds for r in runs) >= max_rounds:
+            raise RuntimeError(f"clusters still change after {max_rounds} rounds")
         grouped: dict[int, list] = {}
         for row in _round_rows(scaled, runs):
             grouped.setdefault(row["run"], []).append(row)
@@ -366,7 +348,7 @@ def fit_kmeans(
     ks: list[int],
     restarts: int = 10,
     seed: int = 42,
-    max_rounds: int = 300,
+    max_rounds: int | None = None,
 ) -> dict[int, Fit]:
     """Best of ``restarts`` k-means++ runs for every k in ``ks``: the lowest within-cluster sum
     of squares among runs that leave no cluster empty.  ``scaled`` should be persisted."""
@@ -400,7 +382,7 @@ def renumber_by_spend(fit: Fit) -> Fit:
     )
 
 
-def refine_centres(scaled: DataFrame, centres: dict[int, Centre], max_rounds: int = 300) -> Run:
+def refine_centres(scaled: DataFrame, centres: dict[int, Centre], max_rounds: int | None = None) -> Run:
     """Lloyd's algorithm from given centres until no assignment changes."""
     return lloyd(scaled, [Run(centres=dict(centres))], max_rounds)[0]
 

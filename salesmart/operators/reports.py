@@ -178,6 +178,43 @@ def monthly_trend(facts: DataFrame) -> DataFrame:
     )
 
 
+def monthly_revenue_growth(facts: DataFrame) -> DataFrame:
+    """Revenue and active buyers per month, and their change from the calendar month just before.
+
+    Changes are NULL after a month without sales, percentages also when the earlier value is 0.
+    """
+    months = facts.groupBy(F.trunc("sale_date", "month").alias("month")).agg(
+        F.sum("total_price").alias("revenue"), F.countDistinct("customer_id").alias("active_customers")
+    )
+    # Each month also speaks for the one after it, so the two meet without a join or an ordered pass.
+    roles = F.explode(F.array(F.struct(F.lit(0).alias("before"), F.col("month")), F.struct(F.lit(1).alias("before"), F.add_months("month", 1).alias("month"))))
+    both = months.select("revenue", "active_customers", roles.alias("role"))
+    pick = lambda name, before: F.max(F.when(F.col("role.before") == before, F.col(name)))
+    names = ("revenue", "active_customers")
+    paired = both.groupBy("role.month").agg(*[pick(n, 0).alias(n) for n in names], *[pick(n, 1).alias(f"old_{n}") for n in names])
+    change = {n: F.col(n) - F.col(f"old_{n}") for n in names}
+    growth = {n: 100 * change[n].cast("double") / F.nullif(F.col(f"old_{n}").cast("double"), F.lit(0.0)) for n in names}
+    return paired.where(F.col("revenue").isNotNull()).select(
+        "month", "revenue", "active_customers",
+        change["revenue"].cast("decimal(28,4)").alias("revenue_change"), change["active_customers"].alias("active_customers_change"),
+        growth["revenue"].alias("revenue_growth_percentage"), growth["active_customers"].alias("active_customers_growth_percentage"),
+    ).orderBy("month")
+
+
+def repeat_purchase_rate(facts: DataFrame, customers: DataFrame, within: tuple[int, ...] = (30, 90, 180)) -> DataFrame:
+    """Share of each join month's customers who buy again within so many days of their first purchase.
+
+    Only a purchase on a later day counts, as sales of one day may be lines of one purchase.
+    """
+    days = facts.groupBy("customer_id").agg(F.sort_array(F.collect_set("sale_date")).alias("days"))  # at most one entry per day
+    first_two = days.select("customer_id", F.get("days", F.lit(0)).alias("first"), F.get("days", F.lit(1)).alias("second"))
+    people = customers.select("customer_id", F.date_format("joined_date", "yyyy-MM").alias("join_month")).join(first_two, "customer_id", "left")
+    each = people.withColumn("within_days", F.explode(F.array(*map(F.lit, within))))
+    again = F.datediff("second", "first") <= F.col("within_days")
+    counted = each.groupBy("join_month", "within_days").agg(F.count("*").alias("cohort_size"), F.count("first").alias("buyers"), F.count_if(again).alias("repeat_buyers"))
+    return counted.withColumn("repeat_rate_percentage", 100 * F.col("repeat_buyers") / F.col("cohort_size")).orderBy("join_month", "within_days")
+
+
 def peak_and_latest_month(trend: DataFrame) -> DataFrame:
     """The highest-revenue month (earliest on a tie) and the latest month, labelled in millions.
 

@@ -2,7 +2,7 @@
 
 The store keeps the current version of every sale (``sale_versions``) and every customer
 (``customer_versions``) as raw rows.  A merge unions new rows into that state and keeps the
-latest version per key with a ``max_by`` aggregation, so a newer version replaces the stored
+latest version per key with a ``max(struct)`` aggregation, so a newer version replaces the stored
 one, an older or equal one changes nothing, an unseen key is inserted, and applying the same
 rows twice or in any split gives the same state.  The star schema is then rebuilt from the
 state, which re-imputes units and re-clamps dates wherever the new rows change them.
@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schema as S
 from salesmart.operators.cleaning import build_star_schema, conform_customers, latest_version
-from salesmart.plans.load import materialised, star_tables, validate_star, write_star
+from salesmart.plans.load import keep_given_personas, materialised, star_tables, validate_star, write_star
 from salesmart.sources.feeds import read_feed
 from salesmart.sources.store import StarStore
 
@@ -57,7 +57,7 @@ def upsert_customers(store: StarStore, batch: DataFrame) -> DataFrame:
     state = merge_state(store, CUSTOMER_STATE, batch.select(*_CUSTOMER_COLUMNS), "customer_id", "updated_at")
     conformed = conform_customers(state)
     valid = conformed.where(F.col("problem").isNull()).drop("problem")
-    store.overwrite("dim_customers", valid)
+    store.overwrite("dim_customers", keep_given_personas(store, valid))
     store.overwrite("quarantine_customers", conformed.where(F.col("problem").isNotNull()))
     return store.read("dim_customers")
 
@@ -87,15 +87,23 @@ def _watermarks(store: StarStore) -> tuple[dt.datetime | None, dt.datetime | Non
     return row["transactions"], row["customers"]
 
 
+def _clock_time(moment: dt.datetime) -> Column:
+    """A time without zone; a datetime literal would be shifted by the machine's own zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def incremental_load(
     spark: SparkSession,
     source_dir: str,
     store: StarStore,
     until: dt.datetime | None = None,
 ) -> DataFrame:
-    """Load only the feed rows that arrived after the previous run (and, when given, at or before
+    """Load only the feed rows that arrived since the previous run (and, when given, at or before
     ``until``), then record how far the load got.
 
+    Rows with exactly the last arrival time are read again, as more of them may have come since;
+    merging a row twice changes nothing.
+
     The arrival-time filters reach the Parquet scan, and the feeds are written in arrival order,
     so row groups that hold only old rows are skipped.
     """
@@ -103,12 +111,12 @@ def incremental_load(
     transactions = read_feed(spark, source_dir, "transaction_feed")
     customers = read_feed(spark, source_dir, "customer_feed")
     if tx_mark is not None:
-        transactions = transactions.where(F.col("ingested_at") > F.lit(tx_mark))
+        transactions = transactions.where(F.col("ingested_at") >= _clock_time(tx_mark))
     if cust_mark is not None:
-        customers = customers.where(F.col("updated_at") > F.lit(cust_mark))
+        customers = customers.where(F.col("updated_at") >= _clock_time(cust_mark))
     if until is not None:
-        transactions = transactions.where(F.col("ingested_at") <= F.lit(until))
-        customers = customers.where(F.col("updated_at") <= F.lit(until))
+        transactions = transactions.where(F.col("ingested_at") <= _clock_time(until))
+        customers = customers.where(F.col("updated_at") <= _clock_time(until))
     facts = load_increment(store, transactions, customers, read_feed(spark, source_dir, "product_feed"))
     reached = [
         store.read(SALE_STATE).agg(F.max("ingested_at")).first()[0],

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart import schema as S
 from salesmart.operators.cleaning import StarSchema, build_star_schema, check_sales, valid_customers
 from salesmart.operators.quality import row_count_audit
 from salesmart.session import run_folder
@@ -57,10 +58,26 @@ def validate_star(tables: dict[str, DataFrame]) -> None:
         raise StoreError(f"load too small: {[(r['table_name'], r['rows']) for r in counts]}")
 
 
+def keep_given_personas(store: StarStore, customers: DataFrame) -> DataFrame:
+    """``customers`` with the persona and map coordinates that the store's segmentation gave them.
+
+    Whoever has coordinates in the stored table was segmented and keeps them, even under a newer
+    master record; everyone else keeps the new segment and has none.  A store that was never
+    segmented changes nothing.
+    """
+    if not store.exists("dim_customers") or not set(S.PCA_COLUMNS) <= set(store.read("dim_customers").columns):
+        return customers
+    given = store.read("dim_customers").where(F.col(S.PCA_COLUMNS[0]).isNotNull())
+    given = given.select("customer_id", F.col("segment").alias("given_segment"), *S.PCA_COLUMNS)
+    kept = customers.join(given, "customer_id", "left").withColumn("segment", F.coalesce("given_segment", "segment"))
+    return kept.select(*customers.columns, *S.PCA_COLUMNS)
+
+
 def write_star(store: StarStore, tables: dict[str, DataFrame], stop_after: str | None = None) -> dict[str, str]:
     written = {}
     for table in LOAD_TABLES:
-        written[table] = store.overwrite(table, tables[table])
+        rows = keep_given_personas(store, tables[table]) if table == "dim_customers" else tables[table]
+        written[table] = store.overwrite(table, rows)
         if stop_after == table:
             raise LoadInterrupted(f"load stopped after writing {table}")
     return written
@@ -79,11 +96,15 @@ def load_star_schema(
     re-reads staged files instead of recomputing the load.
     """
     feeds = read_feeds(spark, source_dir)
-    star = build_star_schema(feeds.transactions, feeds.customers, feeds.products)
+    return load_feeds(StarStore(spark, location), feeds.transactions, feeds.customers, feeds.products, stop_after)
+
+
+def load_feeds(store: StarStore, transactions: DataFrame, customers: DataFrame, products: DataFrame, stop_after: str | None = None) -> LoadResult:
+    """Build the star schema from the given feed rows, validate it and write it to ``store``."""
+    star = build_star_schema(transactions, customers, products)
     with materialised(star) as ready:
         tables = star_tables(ready)
         validate_star(tables)
-        store = StarStore(spark, location)
         written = write_star(store, tables, stop_after)
     return LoadResult(store, star, written)
 

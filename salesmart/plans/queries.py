@@ -24,7 +24,7 @@ from salesmart.operators.features import rfm_features as _rfm, standardize as _s
 from salesmart.operators.projection import axes_frame, fit_axes, project
 from salesmart.plans import export as E
 from salesmart.plans import segment as G
-from salesmart.plans.load import LoadInterrupted, load_star_schema as _load
+from salesmart.plans.load import LoadInterrupted, load_feeds, load_star_schema as _load
 from salesmart.session import checkpoint_root, run_folder
 from salesmart.sources.feeds import read_feed, read_feeds
 from salesmart.sources.models import load_model, save_model
@@ -413,6 +413,17 @@ def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.monthly_trend(_star(spark, source_dir).facts)
 
 
+def monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month change in revenue and active buyers."""
+    return R.monthly_revenue_growth(_star(spark, source_dir).facts)
+
+
+def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each join cohort that buys again within 30, 90 and 180 days."""
+    star = _star(spark, source_dir)
+    return R.repeat_purchase_rate(star.facts, star.customers)
+
+
 def peak_and_latest_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Peak and latest month, labelled in millions."""
     return R.peak_and_latest_month(R.monthly_trend(_stored_facts(_star(spark, source_dir))))
@@ -602,6 +613,17 @@ def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return load(spark, source_dir, store)
 
 
+def reload_segmented_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load and segment what arrived up to the cutoff, then load everything into the same store."""
+    feeds = read_feeds(spark, source_dir)
+    cutoff = F.lit(INCREMENT_CUTOFF).cast("timestamp_ntz")
+    store = StarStore(spark, run_folder(spark, "reload"))
+    load_feeds(store, feeds.transactions.where(F.col("ingested_at") <= cutoff), feeds.customers.where(F.col("updated_at") <= cutoff), feeds.products)
+    G.write_back(store, _SavedModel(spark, source_dir, store).scored().checkpoint())
+    load_feeds(store, feeds.transactions, feeds.customers, feeds.products)
+    return store.read("dim_customers").select("customer_id", "customer_name", "email", "segment", "joined_date", *S.PCA_COLUMNS)
+
+
 def _transaction_stream(spark: SparkSession, source_dir: str, output: str):
     from salesmart.streaming.jobs import TransactionStream
 

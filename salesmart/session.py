@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC clock, ANSI arithmetic, adaptive execution with skew splitting.
 JOB_CONF = {
@@ -38,8 +38,8 @@ def local_session(cores: int | str = 8, shuffle_partitions: int = 8, app: str =
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session without one gets a fresh private folder, and the setting is then
-    recorded so that ``DataFrame.checkpoint`` uses the same place.
+    Only a local session without one gets a fresh private folder, which ``DataFrame.checkpoint``
+    then uses as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -47,11 +47,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="salesmart-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` cut off from its lineage by a copy in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the checkpoint root for one run's staged tables."""
     path = os.path.join(checkpoint_root(spark), "salesmart", f"{purpose}-{uuid.uuid4().hex[:12]}")
