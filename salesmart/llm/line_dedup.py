@@ -2,24 +2,42 @@
 
 An exact similarity join over the lines' word sets.  Words are ordered from rare to common, so two
 sets of Jaccard similarity t share one of the first few words of both; only lines that share such a
-word, have fitting lengths and could still share enough words after it are compared in full.  Equal
-lines are collapsed first.  Every line is then compared with the earliest line that shares each of
-its rare words, and only lines without a match there with all others, so a large group of variants
-costs one comparison each instead of all its pairs.
+word, have fitting lengths and could still share enough words after it are compared in full.  A
+128-bit sketch of each set, one parity bit per group of words, gives a lower bound of the words that
+two sets don't share and spares most comparisons; it never rules out a match.
+
+Lines with equal sets are collapsed first.  Every line is then compared with the earliest line that
+has the same rarest word, and only lines without a match there with all others, so a large group of
+variants costs one comparison each instead of all its pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.text import words
-from salesmart.session import saved
+from salesmart.session import run_folder
 
 MIN_SIMILARITY = 0.8
-# Rarity is counted per hash bucket; it only orders words, so sharing a bucket never loses a match.
-RARITY_BUCKETS = 1 << 14
-BROADCAST_LINES = 500_000
+# Words are counted per hash bucket; the counts only order words, so sharing a bucket never loses a match.
+RARITY_BUCKETS = 1 << 18
+# Bits of a word's hash kept to look lines up by; two words with equal bits cost a comparison, not a result.
+WORD_BITS = 40
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` read back from a new table in the shared folder; its known size lets small ones be broadcast."""
+    path = run_folder(df.sparkSession, "lines")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -28,22 +46,92 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.length(F.btrim("text", F.lit(" \t\x0b\x0c\r"))) > 0)
 
 
-def _tokens(text: Column) -> Column:
-    """Hashes of a line's distinct words."""
-    return F.array_distinct(F.transform(words(text), lambda w: F.xxhash64(w)))
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row number and 64-bit hash of every word."""
+    split = pc.ascii_split_whitespace(texts)
+    rows = np.repeat(np.arange(len(split)), pc.list_value_length(split).to_numpy(zero_copy_only=False))
+    found = split.flatten().dictionary_encode()
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in found.dictionary.to_pylist()), dtype=np.uint64)
+    hashes = hashes[found.indices.to_numpy()]
+    real = hashes != xxhash.xxh64_intdigest("")  # spaces at either end leave an empty word
+    return rows[real], hashes[real]
 
 
-def _rarity(tokens: DataFrame) -> Column:
-    """An array with the magnitude of each bucket's word count, from 0 for rare to 63."""
-    counts = tokens.select(F.explode("tokens").alias("t")).groupBy(F.pmod("t", F.lit(RARITY_BUCKETS)).alias("bucket")).count()
-    found = dict(counts.select("bucket", F.floor(F.log2("count")).cast("int")).collect())  # a row per bucket at most
-    return F.split(F.lit(",".join(str(found.get(i, 0)) for i in range(RARITY_BUCKETS))), ",").cast("array<int>")
+def _rarity(lines: DataFrame) -> np.ndarray:
+    """The magnitude of each bucket's word count, from 0 for rare to 63."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(RARITY_BUCKETS, dtype=np.int64)
+        for batch in batches:
+            _, hashes = _hashed_words(batch["text"])
+            counts += np.bincount((hashes % RARITY_BUCKETS).astype(np.int64), minlength=RARITY_BUCKETS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
-def _by_rarity(tokens: Column, rarity: Column) -> Column:
-    """Tokens as numbers that sort from rare to common: magnitude first, then 57 bits of hash."""
-    magnitude = lambda t: F.get(rarity, F.pmod(t, F.lit(RARITY_BUCKETS)).cast("int")).cast("long")
-    return F.sort_array(F.transform(tokens, lambda t: F.shiftleft(magnitude(t), 57).bitwiseOR(t.bitwiseAND(F.lit((1 << 57) - 1)))))
+    counts = lines.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.floor(F.log2(F.sum("n"))).alias("magnitude"))
+    magnitudes = np.zeros(RARITY_BUCKETS, dtype=np.uint8)
+    found: pd.DataFrame = counts.toPandas()  # a row per bucket at most
+    magnitudes[found["bucket"].astype(int)] = found["magnitude"].astype(int)
+    return magnitudes
+
+
+def _word_sets(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """(doc_id, line, set, n, low, high, rare) of every line.
+
+    ``set`` is a hash of its n distinct words, ``low`` and ``high`` are their sketch, and ``rare`` are
+    its first words from rare to common, of which similar lines share at least one.
+    """
+    rarity = lines.sparkSession.sparkContext.broadcast(_rarity(lines))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, hashes = _hashed_words(batch["text"])
+            if not len(rows):
+                continue
+            order = np.lexsort((hashes, rarity.value[hashes % RARITY_BUCKETS], rows))
+            rows, hashes = rows[order], hashes[order]
+            first_use = np.append(True, (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1]))
+            rows, hashes = rows[first_use], hashes[first_use]
+            described, starts, n = np.unique(rows, return_index=True, return_counts=True)
+            bit = hashes >> np.uint64(57)
+            flag = np.uint64(1) << (bit % 64)
+            sketch = [np.bitwise_xor.reduceat(np.where(part, flag, np.uint64(0)), starts).view(np.int64) for part in (bit < 64, bit >= 64)]
+            n_rare = n - np.ceil(n * min_similarity - 1e-9).astype(np.int64) + 1
+            rare = np.arange(len(rows)) - np.repeat(starts, n) < np.repeat(n_rare, n)
+            ends = np.append(0, np.cumsum(n_rare)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"].take(pa.array(described)), batch["line"].take(pa.array(described)),
+                pa.array(np.add.reduceat(hashes, starts).view(np.int64)), pa.array(n.astype(np.int32)), *map(pa.array, sketch),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array((hashes[rare] % (1 << WORD_BITS)).astype(np.int64))),
+            ], ["doc_id", "line", "set", "n", "low", "high", "rare"])
+
+    doc_id = lines.schema["doc_id"].dataType.simpleString()
+    return lines.mapInArrow(describe, f"doc_id {doc_id}, line int, set long, n int, low long, high long, rare array<long>")
+
+
+def _may_match(a: str, b: str, t: float) -> Column:
+    """Whether line b is earlier than a, of fitting length, and could still share enough words."""
+    of = lambda side, name: F.col(f"{side}.{name}")
+    n_a, n_b = of(a, "n"), of(b, "n")
+    earlier = F.struct(of(b, "doc_id"), of(b, "line")) < F.struct(of(a, "doc_id"), of(a, "line"))
+    needed = F.ceil((n_a + n_b) * F.lit(t / (1 + t)) - 1e-9)
+    length = F.least(n_a, n_b) >= F.greatest(n_a, n_b) * F.lit(t) - 1e-9
+    position = F.least(n_a - of(a, "i"), n_b - of(b, "i")) >= needed
+    unshared = F.bit_count(of(a, "low").bitwiseXOR(of(b, "low"))) + F.bit_count(of(a, "high").bitwiseXOR(of(b, "high")))
+    return earlier & length & position & (unshared <= n_a + n_b - 2 * needed)
+
+
+def _matched(pairs: DataFrame, lines: DataFrame, t: float) -> DataFrame:
+    """(doc_id, line) of each a of the pairs (a, b) whose full word sets are similar enough."""
+    pairs = _stored(pairs.distinct())
+    wanted = _stored(pairs.select("a.*").union(pairs.select("b.*")).distinct())
+    tokens = F.array_distinct(F.transform(words(F.col("text")), lambda w: F.xxhash64(w)))
+    full = lines.join(wanted, ["doc_id", "line"]).select(F.struct("doc_id", "line").alias("place"), tokens.alias("tokens"))
+    full = _stored(full.dropDuplicates(["place"]))
+    both = pairs.join(full.toDF("a", "tokens_a"), "a").join(full.toDF("b", "tokens_b"), "b")
+    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    similar = common >= (F.size("tokens_a") + F.size("tokens_b") - common) * F.lit(t) - 1e-9
+    return _stored(both.where(similar).select("a.*").distinct())
 
 
 def matching_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -52,48 +140,26 @@ def matching_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     Lines match if their sets of words have at least ``min_similarity`` in common.  Lines without
     words, NULL texts and rows without doc_id take no part; repeated rows count as one document.
     """
-    texts = _lines(docs)
-    rarity = _rarity(texts.select(_tokens(F.col("text")).alias("tokens")))
-    size = F.size("tokens")
-    lines = texts.select("doc_id", "line", _by_rarity(_tokens(F.col("text")), rarity).alias("tokens")).select(
-        "doc_id", "line", F.xxhash64("tokens").alias("set"), size.alias("n"),
-        F.slice("tokens", F.lit(1), size - F.ceil(size * F.lit(min_similarity) - 1e-9).cast("int") + 1).alias("rare"),
-    ).transform(saved)
-    sets = lines.groupBy("set").agg(F.min(F.struct("doc_id", "line", "n", "rare")).alias("first")).select("set", "first.*").transform(saved)
-    by_word = sets.select("set", "doc_id", "line", "n", F.posexplode("rare").alias("i", "word"))
-    same = Window.partitionBy("word")
-    at = F.struct("doc_id", "line", "set", "n", "i")
-    shared = by_word.withColumn("earliest", F.min(at).over(same)).withColumn("latest", F.max(at).over(same))
-    shared = shared.where("earliest <> latest").drop("latest").transform(saved)
-    near = shared.select("set", at.alias("a"), F.col("earliest").alias("b")).where(_fits(min_similarity))
-    matched = _verified(near.select("set", "a", "b"), texts, min_similarity)
-    rest = shared.join(matched, "set", "left_anti").select("word", "set", at.alias("a"))
-    others = rest.join(shared.select("word", at.alias("b")), "word").where(_fits(min_similarity))
-    matched = matched.union(_verified(others.select("set", "a", "b"), texts, min_similarity)).distinct()
-    firsts = sets.select("set", F.struct("doc_id", "line").alias("first")).join(matched.withColumn("matched", F.lit(True)), "set", "left")
-    later = F.struct("doc_id", "line") != F.col("first")
-    return lines.select("doc_id", "line", "set").join(firsts, "set").where(later | F.col("matched")).select("doc_id", "line").distinct()
-
-
-def _fits(t: float) -> Column:
-    """Whether line b is earlier than a, of fitting length, and could still share enough words."""
-    a, b = F.col("a"), F.col("b")
-    earlier = F.struct(b["doc_id"], b["line"]) < F.struct(a["doc_id"], a["line"])
-    length = F.least(a["n"], b["n"]) >= F.greatest(a["n"], b["n"]) * F.lit(t) - 1e-9
-    return earlier & length & (F.least(a["n"] - a["i"], b["n"] - b["i"]) >= F.ceil((a["n"] + b["n"]) * F.lit(t / (1 + t)) - 1e-9))
-
+    lines = _lines(docs)
+    described = _stored(_word_sets(lines, min_similarity))
+    sets = _stored(described.groupBy("set").agg(F.min(F.struct("doc_id", "line", "n", "low", "high", "rare")).alias("first")).select("set", "first.*"))
+    place = lambda side: F.struct(F.col(f"{side}.doc_id").alias("doc_id"), F.col(f"{side}.line").alias("line")).alias(side)
+
+    line = F.struct("doc_id", "line", "n", F.lit(0).alias("i"), "low", "high")
+    rarest = sets.select(line.alias("a"), F.min(line).over(Window.partitionBy(F.col("rare")[0])).alias("b"))
+    matched = _matched(rarest.where(_may_match("a", "b", min_similarity)).select(place("a"), place("b")), lines, min_similarity)
+
+    # Both sides of the join read one shuffle, as the condition on open lines is part of the comparison.
+    still_open = sets.join(matched.withColumn("matched", F.lit(True)), ["doc_id", "line"], "left").withColumn("open", F.col("matched").isNull())
+    by_word = still_open.select("doc_id", "line", "n", "low", "high", "open", F.posexplode("rare").alias("i", "word"))
+    pairs = by_word.alias("a").join(
+        by_word.alias("b"), (F.col("a.word") == F.col("b.word")) & F.when(F.col("a.open"), _may_match("a", "b", min_similarity)).otherwise(F.col("b.n") < 0)
+    )
+    matched = matched.union(_matched(pairs.select(place("a"), place("b")), lines, min_similarity)).withColumn("matched", F.lit(True))
 
-def _verified(pairs: DataFrame, texts: DataFrame, t: float) -> DataFrame:
-    """Sets of the pairs whose full word sets are similar enough."""
-    place = lambda side: F.struct(F.col(side)["doc_id"].alias("doc_id"), F.col(side)["line"].alias("line"))
-    pairs = pairs.select("set", place("a").alias("a"), place("b").alias("b")).distinct().transform(saved)
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().select("a.doc_id", "a.line").transform(saved)
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    full = texts.join(wanted, ["doc_id", "line"]).select(F.struct("doc_id", "line").alias("a"), _tokens(F.col("text")).alias("tokens")).dropDuplicates(["a"]).transform(saved)
-    both = pairs.join(full, "a").join(full.select(F.col("a").alias("b"), F.col("tokens").alias("tokens_b")), "b")
-    common = F.size(F.array_intersect("tokens", "tokens_b"))
-    return both.where(common >= (F.size("tokens") + F.size("tokens_b") - common) * F.lit(t) - 1e-9).select("set").distinct().transform(saved)
+    firsts = sets.select("set", "doc_id", "line").join(matched, ["doc_id", "line"], "left").select("set", F.struct("doc_id", "line").alias("first"), "matched")
+    later = F.struct("doc_id", "line") != F.col("first")
+    return described.select("doc_id", "line", "set").join(firsts, "set").where(later | F.col("matched")).select("doc_id", "line").distinct()
 
 
 def remove_matching_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -101,7 +167,7 @@ def remove_matching_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
 
     A text may end up empty; a NULL text stays NULL with no lines.
     """
-    removed = matching_lines(docs, min_similarity).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed"))
+    removed = _stored(matching_lines(docs, min_similarity).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed")))
     lines = docs.select("doc_id", "text").join(removed, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
     kept = F.filter("lines", lambda _, i: ~F.coalesce(F.array_contains("removed", i), F.lit(False)))
     return lines.select(
