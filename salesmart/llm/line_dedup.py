@@ -7,7 +7,7 @@ word, have fitting lengths and could still share enough words after it are compa
 two sets don't share and spares most comparisons; it never rules out a match.
 
 Lines with equal sets are collapsed first.  Every line is then compared with the earliest line that
-has the same rarest word, and only lines without a match there with all others, so a large group of
+shares a run of rare words, and only lines without a match there with all others, so a large group of
 variants costs one comparison each instead of all its pairs.
 """
 
@@ -31,6 +31,9 @@ MIN_SIMILARITY = 0.8
 RARITY_BUCKETS = 1 << 18
 # Bits of a word's hash kept to look lines up by; two words with equal bits cost a comparison, not a result.
 WORD_BITS = 40
+# Runs of words by which a line first looks for the earliest similar one, before all others are compared.
+FIRST_RUNS = 5
+RUN_WORDS = 2
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -145,16 +148,18 @@ def matching_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     sets = _stored(described.groupBy("set").agg(F.min(F.struct("doc_id", "line", "n", "low", "high", "rare")).alias("first")).select("set", "first.*"))
     place = lambda side: F.struct(F.col(f"{side}.doc_id").alias("doc_id"), F.col(f"{side}.line").alias("line")).alias(side)
 
+    # Variants of one line differ in their rarest words, so they meet at runs of the commonest ones in ``rare``.
     line = F.struct("doc_id", "line", "n", F.lit(0).alias("i"), "low", "high")
-    rarest = sets.select(line.alias("a"), F.min(line).over(Window.partitionBy(F.col("rare")[0])).alias("b"))
-    matched = _matched(rarest.where(_may_match("a", "b", min_similarity)).select(place("a"), place("b")), lines, min_similarity)
+    starts = F.sequence(F.greatest(F.size("rare") - RUN_WORDS - FIRST_RUNS + 2, F.lit(1)), F.greatest(F.size("rare") - RUN_WORDS + 1, F.lit(1)))
+    runs = sets.select(line.alias("a"), F.explode(F.transform(starts, lambda i: F.xxhash64(F.slice("rare", i, RUN_WORDS)))).alias("run"))
+    first = runs.select("a", F.min("a").over(Window.partitionBy("run")).alias("b"))
+    matched = _matched(first.where(_may_match("a", "b", min_similarity)).select(place("a"), place("b")), lines, min_similarity)
 
-    # Both sides of the join read one shuffle, as the condition on open lines is part of the comparison.
-    still_open = sets.join(matched.withColumn("matched", F.lit(True)), ["doc_id", "line"], "left").withColumn("open", F.col("matched").isNull())
+    still_open = sets.join(matched.withColumn("open", F.lit(0)), ["doc_id", "line"], "left").fillna(1, "open")
     by_word = still_open.select("doc_id", "line", "n", "low", "high", "open", F.posexplode("rare").alias("i", "word"))
-    pairs = by_word.alias("a").join(
-        by_word.alias("b"), (F.col("a.word") == F.col("b.word")) & F.when(F.col("a.open"), _may_match("a", "b", min_similarity)).otherwise(F.col("b.n") < 0)
-    )
+    # Only an open a counts.  The condition names both sides, so that both read the same shuffle.
+    a_is_open = F.col("a.open") * 2 + F.col("b.open") >= 2
+    pairs = by_word.alias("a").join(by_word.alias("b"), (F.col("a.word") == F.col("b.word")) & a_is_open & _may_match("a", "b", min_similarity))
     matched = matched.union(_matched(pairs.select(place("a"), place("b")), lines, min_similarity)).withColumn("matched", F.lit(True))
 
     firsts = sets.select("set", "doc_id", "line").join(matched, ["doc_id", "line"], "left").select("set", F.struct("doc_id", "line").alias("first"), "matched")
