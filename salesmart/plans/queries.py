@@ -25,10 +25,10 @@ from salesmart.operators.projection import axes_frame, fit_axes, project
 from salesmart.plans import export as E
 from salesmart.plans import segment as G
 from salesmart.plans.load import LoadInterrupted, load_feeds, load_star_schema as _load
-from salesmart.session import checkpoint_root, run_folder
+from salesmart.session import run_folder, saved
 from salesmart.sources.feeds import read_feed, read_feeds
 from salesmart.sources.models import load_model, save_model
-from salesmart.sources.store import StarStore, StoreError
+from salesmart.sources.store import RepeatedKeys, StarStore, StoreError
 
 AS_OF = "2025-06-30"
 
@@ -42,8 +42,7 @@ def _star(spark: SparkSession, source_dir: str) -> K.StarSchema:
 
 def _stored_facts(star: K.StarSchema) -> DataFrame:
     """The facts, checkpointed: for queries that run several actions over them."""
-    checkpoint_root(star.sales.sparkSession)
-    return star.facts.checkpoint()
+    return saved(star.facts)
 
 
 def _saved_centres(spark: SparkSession, source_dir: str) -> dict[int, C.Centre]:
@@ -54,13 +53,14 @@ class _SavedModel:
     """Buyers scored with the saved centres: the model behind every persona report.
 
     Built from the feeds, or from the tables of a loaded ``store`` when one is given.  Personas
-    and map axes are computed on first use, so a report pays only for what it shows.
+    and map axes are computed on first use, so a report pays only for what it shows.  Reports that
+    read the sales themselves, not only the buyers' scores, ask for ``with_facts`` to share one copy.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, store: StarStore | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, store: StarStore | None = None, with_facts: bool = False):
         if store is None:
             star = _star(spark, source_dir)
-            self.facts = _stored_facts(star)
+            self.facts = _stored_facts(star) if with_facts else star.facts
             self.dim_customers = star.customers
             self.products = star.products
             self.dim_products = star.dim_products
@@ -235,33 +235,33 @@ def persona_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kmeans_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Best of ten k-means++ restarts with k = 4 over the buyers' z-scores."""
-    buyers = G.prepare_buyers(_stored_facts(_star(spark, source_dir)))
+    buyers = G.prepare_buyers(_star(spark, source_dir).facts)
     fit = C.renumber_by_spend(C.fit_kmeans(buyers.scaled, [4], restarts=10, seed=42)[4])
     return C.fit_frame(spark, fit)
 
 
 def pca_project(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers on the first two principal axes."""
-    buyers = G.prepare_buyers(_stored_facts(_star(spark, source_dir)))
+    buyers = G.prepare_buyers(_star(spark, source_dir).facts)
     return project(buyers.scaled, fit_axes(buyers.scaled))
 
 
 def pca_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """The two principal axes and the variance share of each."""
-    buyers = G.prepare_buyers(_stored_facts(_star(spark, source_dir)))
+    buyers = G.prepare_buyers(_star(spark, source_dir).facts)
     return axes_frame(spark, fit_axes(buyers.scaled))
 
 
 def pca_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Variance share kept by the 2-D map."""
-    buyers = G.prepare_buyers(_stored_facts(_star(spark, source_dir)))
+    buyers = G.prepare_buyers(_star(spark, source_dir).facts)
     kept = sum(fit_axes(buyers.scaled).ratios)
     return spark.createDataFrame([(float(kept),)], "variance_kept double")
 
 
 def cluster_count_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost and variance explained of the best clustering for each k from 2 to 8."""
-    buyers = G.prepare_buyers(_stored_facts(_star(spark, source_dir)))
+    buyers = G.prepare_buyers(_star(spark, source_dir).facts)
     ks = list(range(2, 9))
     fits = C.fit_kmeans(buyers.scaled, ks, restarts=10, seed=42)
     total = C.variance_explained(buyers.scaled, fits[2].centres).first()["total_ss"]
@@ -274,7 +274,7 @@ def cluster_count_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refine_saved_centres(spark: SparkSession, source_dir: str) -> DataFrame:
     """Saved centres refined on the current buyers until assignments settle."""
-    buyers = G.prepare_buyers(_stored_facts(_star(spark, source_dir)))
+    buyers = G.prepare_buyers(_star(spark, source_dir).facts)
     run = C.refine_centres(buyers.scaled, _saved_centres(spark, source_dir))
     rows = [
         (int(cid), *map(float, run.centres[cid]), int(run.members.get(cid, 0)), int(run.rounds))
@@ -312,7 +312,7 @@ def score_with_saved_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers per (earlier persona, new persona) pair, and how many of them bought."""
-    model = _SavedModel(spark, source_dir)
+    model = _SavedModel(spark, source_dir, with_facts=True)
     previous = model.dim_customers.select("customer_id", F.col("segment").alias("previous_segment"))
     new = model.customers().select("customer_id", F.col("segment").alias("new_segment"))
     buyers = model.facts.select("customer_id").distinct().withColumn("bought", F.lit(1))
@@ -343,7 +343,7 @@ def append_with_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     store.append("fact_sales", facts)
     try:
         store.append("fact_sales", facts)
-    except StoreError:
+    except RepeatedKeys:
         pass
     else:
         raise StoreError("a repeated batch was accepted")
@@ -376,7 +376,7 @@ def category_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_spending(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spending by persona."""
-    model = _SavedModel(spark, source_dir)
+    model = _SavedModel(spark, source_dir, with_facts=True)
     return R.segment_spending(model.customers(), model.facts)
 
 
@@ -387,7 +387,7 @@ def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten highest-spending customers."""
-    model = _SavedModel(spark, source_dir)
+    model = _SavedModel(spark, source_dir, with_facts=True)
     return R.top_customers(model.customers(), model.facts)
 
 
@@ -426,7 +426,7 @@ def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def peak_and_latest_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Peak and latest month, labelled in millions."""
-    return R.peak_and_latest_month(R.monthly_trend(_stored_facts(_star(spark, source_dir))))
+    return R.peak_and_latest_month(saved(R.monthly_trend(_star(spark, source_dir).facts)))
 
 
 def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -442,19 +442,19 @@ def segment_scatter(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pareto_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue share of the top fifth of customers, by persona."""
-    model = _SavedModel(spark, source_dir)
+    model = _SavedModel(spark, source_dir, with_facts=True)
     return R.pareto_share(model.customers(), model.facts)
 
 
 def segment_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, units and buyers per persona and category."""
-    model = _SavedModel(spark, source_dir)
+    model = _SavedModel(spark, source_dir, with_facts=True)
     return R.segment_category_mix(model.facts, model.labelled(), model.products)
 
 
 def monthly_segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue and buyers per persona."""
-    model = _SavedModel(spark, source_dir)
+    model = _SavedModel(spark, source_dir, with_facts=True)
     return R.monthly_segment_revenue(model.facts, model.labelled())
 
 
@@ -509,7 +509,7 @@ def orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers, personas among them, and unlabelled buyers after write-back."""
-    model = _SavedModel(spark, source_dir)
+    model = _SavedModel(spark, source_dir, with_facts=True)
     return Q.segment_coverage(model.customers(), model.facts)
 
 
@@ -527,7 +527,7 @@ def date_format_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_csv_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the three star-schema tables (after write-back) as CSV; report rows and columns."""
-    model = _SavedModel(spark, source_dir)
+    model = _SavedModel(spark, source_dir, with_facts=True)
     tables = {
         "dim_customers": model.customers(with_map=True),
         "dim_products": model.dim_products,

@@ -21,10 +21,10 @@ from salesmart.operators.features import feature_moments, rfm_features, standard
 from salesmart.operators.projection import Axes, fit_axes, project
 from salesmart.operators.quality import segment_coverage
 from salesmart.session import checkpoint_root
-from salesmart.sources.models import ModelBundle, save_model
+from salesmart.sources.models import ModelBundle, model_frame
 from salesmart.sources.store import StarStore, StoreError
 
-MODEL_FOLDER = "segmentation_model"
+MODEL_TABLE = "segmentation_model"
 
 
 class SegmentationError(RuntimeError):
@@ -133,7 +133,7 @@ def segment_customers(
     restarts: int = 10,
     seed: int = 42,
 ) -> SegmentResult:
-    """Score, cluster, name, project, write back and save the model.
+    """Score, cluster, name, project, save the model and write back.
 
     Fails, writing nothing, with fewer than ``k`` buyers or when personas would collide.
     """
@@ -148,9 +148,10 @@ def segment_customers(
         "customer_id", "cluster_id", "segment", "recency", "frequency", "monetary", "pca_1", "pca_2"
     ).checkpoint()
     buyers.release()
+    # First the model: stopped in between, the store has the old personas and a model to apply.
+    store.overwrite(MODEL_TABLE, model_frame(spark, bundle))
     customers = write_back(store, scored)
     coverage = segment_coverage(customers, store.read("fact_sales", ["customer_id"])).first()
     if coverage["unlabelled"] or coverage["personas"] != len(bundle.personas):
         raise SegmentationError(f"write-back left buyers unlabelled: {coverage.asDict()}")
-    save_model(spark, bundle, f"{store.location}/{MODEL_FOLDER}")
     return SegmentResult(scored, bundle, fit, customers)

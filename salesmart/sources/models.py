@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.schema import FEATURES
 
@@ -36,8 +36,8 @@ class ModelBundle:
         return out
 
 
-def save_model(spark: SparkSession, bundle: ModelBundle, path: str) -> None:
-    """Write the bundle as a one-row Parquet table at ``path`` (replacing an older one)."""
+def model_frame(spark: SparkSession, bundle: ModelBundle) -> DataFrame:
+    """The bundle as a table of one row."""
     ids = sorted(bundle.centres)
     row = (
         list(bundle.features),
@@ -49,11 +49,16 @@ def save_model(spark: SparkSession, bundle: ModelBundle, path: str) -> None:
         [float(r) for r in bundle.explained],
         {int(k): v for k, v in bundle.personas.items()},
     )
-    spark.createDataFrame([row], BUNDLE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.createDataFrame([row], BUNDLE_SCHEMA).coalesce(1)
+
+
+def save_model(spark: SparkSession, bundle: ModelBundle, path: str) -> None:
+    """Write the bundle as a one-row Parquet table at ``path``, which must not exist yet."""
+    model_frame(spark, bundle).write.parquet(path)
 
 
 def load_model(spark: SparkSession, path: str) -> ModelBundle:
-    """Read a bundle written by :func:`save_model`."""
+    """Read a bundle written by :func:`save_model`, or from a store's snapshot folder."""
     rows = spark.read.parquet(path).limit(2).collect()
     if len(rows) != 1:
         raise ValueError(f"{path} does not hold exactly one model bundle")

@@ -4,8 +4,10 @@ A table is a folder of snapshot folders ``<location>/<table>/<n>``; the current
 highest-numbered one that holds Spark's ``_SUCCESS`` marker, which the job commit writes last.
 Overwrites and keyed updates write snapshot ``n + 1`` (a plan may read snapshot ``n`` while it
 writes), so a stopped job never exposes a half-written table and a rerun simply commits again.
-Appends go into the current snapshot through Spark's committed append.  Paths go through the
-Hadoop file-system API, so the store works on any file system the cluster mounts.
+An append is a folder of its own beside its snapshot, ``<n>-<k>``, and counts once it holds the
+marker too.  It has every column the table has by then, so the newest folder tells the schema, and
+adding a column takes no more than an empty append.  Paths go through the Hadoop file-system API,
+so the store works on any file system the cluster mounts.
 """
 
 from __future__ import annotations
@@ -24,6 +26,10 @@ class StoreError(RuntimeError):
     """The store is missing, or a write would break a table's constraints."""
 
 
+class RepeatedKeys(StoreError):
+    """A batch would repeat keys or unique values."""
+
+
 class StarStore:
     """Tables of one star schema under ``location``."""
 
@@ -40,28 +46,32 @@ class StarStore:
     def _table_dir(self, table: str) -> str:
         return f"{self.location}/{table}"
 
-    def _snapshots(self, table: str) -> list[int]:
+    def _folders(self, table: str) -> list[str]:
+        """Names of the table's folders in order, finished or not."""
         path = self._Path(self._table_dir(table))
         if not self._fs.exists(path):
             return []
-        numbers = []
-        for status in self._fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.isdigit():
-                numbers.append(int(name))
-        return sorted(numbers)
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(path) if s.isDirectory())
+
+    def _snapshots(self, table: str) -> list[int]:
+        return [int(name) for name in self._folders(table) if name.isdigit()]
 
-    def _committed(self, table: str, number: int) -> bool:
-        marker = f"{self._table_dir(table)}/{number:0{SNAPSHOT_DIGITS}d}/_SUCCESS"
-        return bool(self._fs.exists(self._Path(marker)))
+    def _committed(self, path: str) -> bool:
+        return bool(self._fs.exists(self._Path(f"{path}/_SUCCESS")))
 
     def current_path(self, table: str) -> str | None:
         """Folder of the table's current committed snapshot, or None."""
         for number in reversed(self._snapshots(table)):
-            if self._committed(table, number):
-                return f"{self._table_dir(table)}/{number:0{SNAPSHOT_DIGITS}d}"
+            path = f"{self._table_dir(table)}/{number:0{SNAPSHOT_DIGITS}d}"
+            if self._committed(path):
+                return path
         return None
 
+    def _appends(self, table: str, snapshot: str) -> list[str]:
+        """Folders appended to a snapshot, finished or not."""
+        start = snapshot.rsplit("/", 1)[-1] + "-"
+        return [f"{self._table_dir(table)}/{name}" for name in self._folders(table) if name.startswith(start)]
+
     def _next_path(self, table: str) -> str:
         numbers = self._snapshots(table)
         following = (numbers[-1] + 1) if numbers else 1
@@ -80,7 +90,8 @@ class StarStore:
         path = self.current_path(table)
         if path is None:
             raise StoreError(f"table {table} does not exist in the store at {self.location}")
-        df = self.spark.read.parquet(path)
+        parts = [path, *filter(self._committed, self._appends(table, path))]
+        df = self.spark.read.schema(self.spark.read.parquet(parts[-1]).schema).parquet(*parts)
         return df.select(*columns) if columns else df
 
     # ------------------------------------------------------------------ writes
@@ -99,17 +110,27 @@ class StarStore:
 
     def add_missing_columns(self, table: str, columns: dict[str, T.DataType]) -> DataFrame:
         """Add each nullable column that the table lacks (checked one by one).  A newly added
-        column is NULL in every row; existing values are kept."""
+        column is NULL in every row; stored rows are not rewritten."""
         current = self.read(table)
         missing = {c: t for c, t in columns.items() if c not in current.columns}
         if missing:
-            evolved = current.withColumns({c: F.lit(None).cast(t) for c, t in missing.items()})
-            self.overwrite(table, evolved)
+            added = [T.StructField(c, t) for c, t in missing.items()]
+            self._write_append(table, self.spark.createDataFrame([], T.StructType([*current.schema.fields, *added])))
         return self.read(table)
 
+    def _write_append(self, table: str, rows: DataFrame) -> None:
+        snapshot = self.current_path(table)
+        appends = self._appends(table, snapshot)
+        following = int(appends[-1].rsplit("-", 1)[-1]) + 1 if appends else 1
+        rows.write.mode("errorifexists").parquet(f"{snapshot}-{following:0{SNAPSHOT_DIGITS}d}")
+
     def append(self, table: str, batch: DataFrame) -> None:
         """Append ``batch`` only if it is complete and adds no duplicate key (or duplicate unique
-        value); otherwise reject it whole and leave the table unchanged."""
+        value); otherwise reject it whole and leave the table unchanged.
+
+        Columns added to the table later are NULL in the new rows.  The keys that led to a
+        rejection are stored as the table ``<table>_repeated_<key>``.
+        """
         keys = S.TABLE_KEYS[table]
         schema = S.STAR_TABLES[table]
         batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -122,11 +143,14 @@ class StarStore:
             clashes = inside.select(*columns).unionByName(
                 batch.select(*columns).join(stored.select(*columns), columns, "left_semi")
             ).distinct()
-            offending = clashes.limit(10).collect()
-            if offending:
-                shown = ", ".join(str(tuple(r)) for r in offending)
-                raise StoreError(f"batch rejected: {table} would repeat {columns}: {shown}")
-        batch.write.mode("append").parquet(self.current_path(table))
+            examples = clashes.limit(10).collect()
+            if examples:
+                rejected = f"{table}_repeated_{'_'.join(columns)}"
+                self.overwrite(rejected, clashes)
+                shown = ", ".join(str(tuple(r)) for r in examples)
+                raise RepeatedKeys(f"batch rejected: {table} would repeat {columns}, such as {shown}; all are in {rejected}")
+        added = [F.lit(None).cast(f.dataType).alias(f.name) for f in stored.schema.fields if f.name not in batch.columns]
+        self._write_append(table, batch.select("*", *added))
 
 
 def check_complete(tables: dict[str, DataFrame]) -> None:

@@ -58,6 +58,11 @@ class ChangeLog:
                 out.append(path.toString())
         return sorted(out)
 
+    def last_batch(self) -> int | None:
+        """Id of the newest complete batch."""
+        paths = self.committed()
+        return int(paths[-1].rsplit("/", 1)[-1]) if paths else None
+
     def read(self) -> DataFrame:
         """Every logged row (empty when nothing is logged yet)."""
         paths = self.committed()

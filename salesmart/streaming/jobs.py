@@ -27,6 +27,8 @@ from salesmart.sources.store import StarStore
 from salesmart.streaming.feeds import ChangeLog, feed_stream, run_stream
 
 OUTPUTS = ("facts", "monthly_revenue", "rfm", "quarantine_counts")
+# The newest batch that the outputs include.
+REFRESHED = "stream_refreshed"
 
 
 class TransactionStream:
@@ -46,13 +48,11 @@ class TransactionStream:
         self.outputs = tuple(outputs)
         self.refresh_every = max(1, int(refresh_every))
         self.log = ChangeLog(store, "transactions", S.TRANSACTION_FEED)
-        self._pending: int | None = None
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch handler: log the batch, and refresh the outputs every ``refresh_every``
         batches (the log write is all a batch costs in between)."""
         self.log.append(batch, batch_id)
-        self._pending = batch_id
         if (batch_id + 1) % self.refresh_every == 0:
             self.refresh(batch_id)
 
@@ -77,7 +77,11 @@ class TransactionStream:
             if "quarantine_counts" in self.outputs:
                 counts = star.quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("sales"))
                 self.store.overwrite("quarantine_counts", counts)
-        self._pending = None
+        self.store.overwrite(REFRESHED, self.spark.createDataFrame([(batch_id,)], "batch_id long"))
+
+    def refreshed(self) -> int | None:
+        """Id of the batch after which the outputs were last refreshed, in this run or an earlier one."""
+        return self.store.read(REFRESHED).first()["batch_id"] if self.store.exists(REFRESHED) else None
 
     def _emit_months(self, months: DataFrame, batch_id: int) -> None:
         current = months.checkpoint()
@@ -99,11 +103,12 @@ class TransactionStream:
 
     def run(self, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
         """Stream the transaction feed files of ``source_dir``.  With ``available_now`` the
-        outputs are refreshed once more when the stream has caught up, if batches are pending."""
+        outputs are refreshed once more when the stream has caught up, if they lack a logged
+        batch; it may be one that an earlier run logged before it was stopped."""
         source = feed_stream(self.spark, self.source_dir, "transaction_feed", files_per_batch)
         query = run_stream(source, self.handle, checkpoint, available_now)
-        if available_now and self._pending is not None:
-            self.refresh(self._pending)
+        if available_now and self.log.last_batch() != self.refreshed():
+            self.refresh(self.log.last_batch())
         return query
 
 

@@ -10,6 +10,7 @@ from salesmart.operators.reports import monthly_trend
 from salesmart.plans.incremental import incremental_load, upsert_customers
 from salesmart.sources.feeds import read_feed, read_feeds
 from salesmart.sources.store import StarStore
+from salesmart.streaming.feeds import feed_stream, run_stream
 from salesmart.streaming.jobs import CustomerStream, TransactionStream
 
 
@@ -134,7 +135,11 @@ def test_transaction_stream_refreshing_every_few_batches(spark, small, expected,
     for i, part in enumerate(parts):
         _publish(spark, part, source, "transaction_feed", i)
     store = StarStore(spark, str(tmp_path / "store"))
-    TransactionStream(spark, source, store, outputs=("facts", "quarantine_counts"), refresh_every=3).run(
-        str(tmp_path / "progress"))
+    outputs, progress = ("facts", "quarantine_counts"), str(tmp_path / "progress")
+    # Stopped after the last batch was logged, before it was in the outputs.
+    stopped = TransactionStream(spark, source, store, outputs=outputs, refresh_every=3)
+    run_stream(feed_stream(spark, source, "transaction_feed"), stopped.handle, progress)
+    assert store.read("fact_sales").count() < len(expected["facts"])
+    TransactionStream(spark, source, store, outputs=outputs, refresh_every=3).run(progress)
     assert _rows(store.read("fact_sales")) == expected["facts"]
     assert _rows(store.read("quarantine_counts")) == expected["quarantine"]

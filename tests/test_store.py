@@ -11,7 +11,7 @@ from salesmart.plans.export import export_csv_extracts
 from salesmart.plans.load import LOAD_TABLES, LoadInterrupted, load_star_schema
 from salesmart.plans.segment import SegmentationError, write_back
 from salesmart.sources.models import ModelBundle, load_model, save_model
-from salesmart.sources.store import StarStore, StoreError
+from salesmart.sources.store import RepeatedKeys, StarStore, StoreError
 
 
 def _rows(df):
@@ -61,6 +61,31 @@ def test_append_rejects_repeats_and_keeps_table(spark, loaded, scratch):
     assert store.read("fact_sales").count() == facts.count()
 
 
+def test_append_keeps_added_columns_and_ignores_unfinished_ones(spark, loaded, scratch):
+    store = StarStore(spark, scratch)
+    customers = loaded.read("dim_customers").orderBy("customer_id")
+    first, second = customers.limit(5).checkpoint(), customers.offset(5).limit(4).checkpoint()
+    store.overwrite("dim_customers", first.withColumn("pca_1", F.lit(1.5)))
+    store.add_missing_columns("dim_customers", {"pca_2": T.DoubleType()})
+    store.append("dim_customers", second)
+    stored = store.read("dim_customers")
+    assert stored.columns == [*first.columns, "pca_1", "pca_2"]
+    assert stored.where("pca_1 = 1.5 and pca_2 is null").count() == 5 and stored.where("pca_1 is null").count() == 4
+    # A write that was stopped leaves files without the marker that ends a job.
+    unfinished = f"{store.current_path('dim_customers')}-000009"
+    stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(unfinished)
+    assert store.read("dim_customers").count() == 9
+
+
+def test_rejected_append_keeps_every_repeated_key(spark, loaded, scratch):
+    store = StarStore(spark, scratch)
+    facts = loaded.read("fact_sales").orderBy("sale_id").limit(30).checkpoint()
+    store.append("fact_sales", facts)
+    with pytest.raises(RepeatedKeys, match="fact_sales_repeated_sale_id"):
+        store.append("fact_sales", facts)
+    assert _rows(store.read("fact_sales_repeated_sale_id")) == _rows(facts.select("sale_id"))
+
+
 def test_add_columns_checks_each_column(spark, loaded, scratch):
     store = StarStore(spark, scratch)
     store.overwrite("dim_customers", loaded.read("dim_customers").withColumn("pca_1", F.lit(1.5)))
@@ -134,7 +159,7 @@ def test_segmentation_writes_back_and_reruns(spark, small, scratch):
     assert first.buyers.count() == second.buyers.count() == buyers.count()
     nearest = first.buyers.groupBy("segment").agg(F.count_distinct("cluster_id").alias("n")).collect()
     assert all(r["n"] == 1 for r in nearest)
-    model = load_model(spark, f"{store.location}/segmentation_model")
+    model = load_model(spark, store.current_path("segmentation_model"))
     assert sorted(model.personas.values()) == sorted(["VIP Champions", "Loyal Customers", "New Customers", "At Risk / Hibernating"])
 
 
