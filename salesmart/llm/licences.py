@@ -1,6 +1,6 @@
 """Recognises licence texts by the digest of their canonical form.
 
-Case, punctuation, spacing, copyright lines and equivalent spellings don't change what a licence
+Case, punctuation, spacing, copyright lines, owners' names and equivalent spellings don't change what a licence
 says, so they are evened out first.  What remains is compared as a whole: a document, or one of its
 lines, is a known licence if the digests are equal.
 """
@@ -8,6 +8,7 @@ lines, is a known licence if the digests are equal.
 from __future__ import annotations
 
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,53 +24,45 @@ SAME_SPELLINGS = {
     "http": "https",
     "gnu general public license": "gnu gpl",
     "v2 0": "version 2 0",
+    "v2": "version 2",
     "v3": "version 3",
+    "1 redistributions": "redistributions",
+    "2 redistributions": "redistributions",
+    "3 neither": "neither",
 }
 
-# Short notices and full texts of common licences, by their SPDX identifiers.
-KNOWN_LICENCES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    (
-        "MIT",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    ),
-    (
-        "ISC",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE.""",
-    ),
+# Between these words, licences name their owner; the name doesn't matter.
+OWNER = r" (neither the names? of|is provided by|in no event shall) .{1,200}? (nor the names of|as is and any express|be liable for any direct) "
+
+# What a one-line notice says before the name of the licence.
+NOTICES = [
+    f"{subject}{verb} under {terms}"
+    for subject in ("", *(f"This {thing} is " for thing in ("work", "software", "project", "program", "library", "package", "code", "file", "document")))
+    for verb in ("licensed", "released", "distributed", "published", "available")
+    for terms in ("", "the ", "the terms of the ")
 ]
 
 
+def _read_known() -> list[tuple[str, str]]:
+    """(SPDX identifier, text) from ``licence_texts``: a folder per licence with its full texts, its standard notice and its names."""
+    found = []
+    for folder in sorted(files("salesmart.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        for file in sorted(folder.iterdir(), key=lambda f: f.name):
+            text = file.read_text("utf-8")
+            texts = [notice + name for name in text.splitlines() for notice in NOTICES] if file.name == "names.txt" else [text]
+            found += [(folder.name, t) for t in texts]
+    return found
+
+
+KNOWN_LICENCES = _read_known()
+
+
 def canonical(text: Column) -> Column:
     """A licence text without what doesn't matter to its meaning; empty for NULL."""
-    no_owner = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[ \t]*(?:copyright[ \t]+(?:\(c\)|©|[0-9])|\(c\)|©)[^\n]*$", "")
+    no_owner = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[ \t]*(?:copyright[ \t]+(?:\(c\)|©|[0-9\[<{])|\(c\)|©)[^\n]*$", "")
     plain = F.concat(F.lit(" "), F.regexp_replace(no_owner, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     spelled = reduce(lambda t, pair: F.replace(t, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")), SAME_SPELLINGS.items(), plain)
-    return F.btrim(spelled)
+    return F.btrim(F.regexp_replace(spelled, OWNER, " $1 $2 "))
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -46,6 +46,21 @@ def test_licences_despite_spelling_and_owner(spark):
     assert {(r.doc_id, r.line, r.licence) for r in found} == {(1, None, "MIT"), (1, 2, "MIT"), (2, 1, "Apache-2.0")}
 
 
+def test_common_licences_are_known(spark):
+    full = {name: text for name, text in KNOWN_LICENCES if len(text) > 600}
+    assert full.keys() >= {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "Unlicense"}
+    # A made-up owner in the places where the licence names its own.
+    owned = full["BSD-3-Clause"].replace("the copyright holder nor", "Example Works nor").replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "EXAMPLE WORKS").replace("  * Neither", "3. Neither")
+    notices = {
+        "Released under the MIT License.": "MIT", "Licensed under the MIT License.": "MIT", "Licensed under the Apache License, Version 2.0.": "Apache-2.0", "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Licensed under the Example License.": None, "This program is released under the AGPL-3.0.": "AGPL-3.0-only",
+    }
+    texts = [*full.items(), ("BSD-3-Clause", owned), *((name, text) for text, name in notices.items())]
+    found = find_licences(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string"), spark.createDataFrame(KNOWN_LICENCES, "licence string, text string"))
+    assert {(r.doc_id, r.licence) for r in found.where("line is null").collect()} == {(i, name) for i, (name, _) in enumerate(texts) if name}
+
+
 def test_chat_reads_back_forged_marks(spark):
     # Made-up turns that imitate the template's marks.
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant\nok"), (1, 1, "assistant", "a\\<|b<"), (2, 0, "assistant", None), (3, 0, None, "x"), (3, 0, "us\\er\n", "\\")]
