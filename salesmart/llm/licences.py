@@ -1,7 +1,7 @@
 """Recognises licence texts by the digest of their canonical form.
 
-Case, punctuation, spacing, copyright lines, owners' names and equivalent spellings don't change what a licence
-says, so they are evened out first.  What remains is compared as a whole: a document, or one of its
+Case, punctuation, spacing, titles, copyright lines, owners' names and equivalent spellings don't
+change what a licence says, so they are evened out first.  What remains is compared as a whole: a document, or one of its
 lines, is a known licence if the digests are equal.
 """
 
@@ -57,10 +57,19 @@ def _read_known() -> list[tuple[str, str]]:
 KNOWN_LICENCES = _read_known()
 
 
+# Lines that may stand above the text of a short licence or be missing: owners, reserved rights, the licence's title.
+MARKS = r"[^\p{L}\p{N}\r\n]"
+TITLE_WORDS = "the|mit|expat|isc|zlib|0bsd|bsd|new|or|revised|modified|simplified|zero|[0-4]|clause"
+HEADINGS = (
+    r"(?m)^(?:[ \t]*(?:copyright[ \t]+(?:\(c\)|©|[0-9\[<{])|\(c\)|©)[^\n]*"
+    rf"|{MARKS}*+(?:all rights reserved|(?:(?:{TITLE_WORDS}){MARKS}++)+licen[cs]e(?:{MARKS}++(?:mit|expat|isc|0bsd|bsd(?:-[0-4]-clause)?))?){MARKS}*+)$"
+)
+
+
 def canonical(text: Column) -> Column:
     """A licence text without what doesn't matter to its meaning; empty for NULL."""
-    no_owner = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[ \t]*(?:copyright[ \t]+(?:\(c\)|©|[0-9\[<{])|\(c\)|©)[^\n]*$", "")
-    plain = F.concat(F.lit(" "), F.regexp_replace(no_owner, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    headless = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), HEADINGS, "")
+    plain = F.concat(F.lit(" "), F.regexp_replace(headless, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     spelled = reduce(lambda t, pair: F.replace(t, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")), SAME_SPELLINGS.items(), plain)
     return F.btrim(F.regexp_replace(spelled, OWNER, " $1 $2 "))
 

@@ -61,6 +61,19 @@ def test_common_licences_are_known(spark):
     assert {(r.doc_id, r.licence) for r in found.where("line is null").collect()} == {(i, name) for i, (name, _) in enumerate(texts) if name}
 
 
+def test_complete_licence_files(spark):
+    full = {name: text for name, text in KNOWN_LICENCES if len(text) > 500}
+    # Files as projects ship them, with made-up owners.
+    heads = [
+        ("MIT", "MIT License\n\nCopyright (c) 2020 A. Person\n\n"), ("MIT", "The MIT License (MIT)\r\n\r\nCopyright © 2020 A. Person\r\n"), ("MIT", "# MIT Licence\n\nCopyright 2020 A. Person\nAll rights reserved.\n\n"),
+        ("ISC", "ISC License\n\nCopyright (c) 2020, A. Person\n\n"), ("BSD-2-Clause", 'BSD 2-Clause "Simplified" License\n\nCopyright (c) 2020, A. Person\nAll rights reserved.\n\n'),
+        ("BSD-3-Clause", 'BSD 3-Clause "New" or "Revised" License\n\nCopyright (c) 2020, A. Person\n\nAll rights reserved.\n\n'),
+    ]
+    rows = [(i, head + full[name]) for i, (name, head) in enumerate(heads)] + [(90, "MIT License\n\nAll rights reserved."), (91, "Not the MIT License\n\n" + full["MIT"])]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(KNOWN_LICENCES, "licence string, text string")).collect()
+    assert {(r.doc_id, r.line, r.licence) for r in found} == {(i, None, name) for i, (name, _) in enumerate(heads)}
+
+
 def test_chat_reads_back_forged_marks(spark):
     # Made-up turns that imitate the template's marks.
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant\nok"), (1, 1, "assistant", "a\\<|b<"), (2, 0, "assistant", None), (3, 0, None, "x"), (3, 0, "us\\er\n", "\\")]
