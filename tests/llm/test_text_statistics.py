@@ -91,6 +91,14 @@ def test_context_decides_ambiguous_numbers(spark):
     assert {r.doc_id: [s.kind for s in r.more] for r in found} == {1: ["local_phone"], 2: [], 3: ["account"], 4: []}
 
 
+def test_accounts_end_where_their_country_says(spark):
+    # Published example numbers in made-up sentences.
+    numbers = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
+    texts = [f"{numbers[0]} Please pay", f"IBAN {numbers[1]} BIC COBADEFFXXX", f"{numbers[0]} BIC ok", f"{numbers[1]} {numbers[2]} 2024", f"TO {numbers[3]} NOW", f"{numbers[0]}1"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.more if s.kind == "account"] for r in found} == {0: [numbers[0]], 1: [numbers[1]], 2: [numbers[0]], 3: numbers[1:3], 4: [numbers[3]], 5: []}
+
+
 def plain_fingerprint(text):
     words = SPACE.findall("".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or ""))
     shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
