@@ -1,20 +1,25 @@
 """Quality rules: simple text statistics, then likeness to a trusted target corpus.
 
-Single words and pairs of neighbours are hashed into a fixed number of buckets, whose shares are counted once over the trusted texts and once over
-the whole corpus.  A document's verdict is the mean log ratio of the two shares over its n-grams:
+Single words and pairs of neighbours are counted by their 64-bit hashes, once over the trusted texts and once over
+the whole corpus, in a table that grows with it.  A document's verdict is the mean log ratio of the two shares over its n-grams:
 above zero it reads like the target, far below zero it holds what the target never holds.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.text import window_hashes, words
+from salesmart.session import run_folder
 
-BUCKETS = 1 << 16
+# The commonest n-grams, at most this many, are looked up in place; all others are joined.
+COMMON_SLOTS = 1 << 16
+# Log ratios are summed as whole billionths, so the sums don't depend on the order of rows.
+UNIT = 1_000_000_000
 SYMBOLS = "#*$%&|<>"
 SMOOTHING = 20.0
 MIN_LOG_RATIO = -0.12
@@ -61,60 +66,85 @@ def _pairs(items: Column) -> Column:
     return F.arrays_zip(items.alias("word"), F.slice(items, 2, F.size(items)).alias("next"))
 
 
-def _buckets(pair: Column, buckets: int) -> tuple[Column, Column]:
-    """Buckets of a single word and of the pair it starts."""
-    return F.pmod(pair["word"], F.lit(buckets)), F.pmod(F.xxhash64(pair), F.lit(buckets))
+def _ngrams(pair: Column) -> tuple[Column, Column]:
+    """Hashes of a single word and of the pair it starts."""
+    return pair["word"], F.xxhash64(pair)
 
 
-def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, smoothing: float = SMOOTHING) -> DataFrame:
-    """One row with ``weights``: per bucket, log of its share in trusted texts over its share in all.
+def _exploded(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """A row with ``columns`` and ``ngram`` for every n-gram of ``docs``."""
+    names = docs.select(*columns).columns
+    return (
+        docs.select(*columns, F.explode(_pairs(words(F.col("text")))).alias("pair"))
+        .select(*names, F.struct(F.xxhash64("pair.word").alias("word"), F.when(F.col("pair.next").isNotNull(), F.xxhash64("pair.next")).alias("next")).alias("pair"))
+        .select(*names, F.explode(F.array(*_ngrams(F.col("pair")))).alias("ngram"))
+    )
+
+
+def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = SMOOTHING) -> tuple[DataFrame, int]:
+    """(ngram, n_all, weight) and the weight of all n-grams that the table leaves out.
 
-    ``trusted`` names the trusted documents by doc_id; ids it repeats or that no document has
-    change nothing.  Without trusted documents every bucket weighs the same for all documents.
+    The weight is the log of an n-gram's share in trusted texts over its share in all, in billionths.
+    Left out are n-grams that occur once, in a text that isn't trusted.  ``trusted`` names the trusted
+    documents by doc_id; ids it repeats or that no document has change nothing.  Without trusted
+    documents every n-gram weighs zero.
     """
     trusted_ids = trusted.select(F.col("doc_id")).where("doc_id is not null").distinct().withColumn("trusted", F.lit(1))
-    counts = (
-        docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left")
-        .select("trusted", F.explode(_pairs(words(F.col("text")))).alias("pair"))
-        .select("trusted", F.struct(F.xxhash64("pair.word").alias("word"), F.when(F.col("pair.next").isNotNull(), F.xxhash64("pair.next")).alias("next")).alias("pair"))
-        .select("trusted", F.explode(F.array(*_buckets(F.col("pair"), buckets))).alias("bucket"))
-        .groupBy("bucket").agg(F.count("*").alias("n_all"), F.count("trusted").alias("n_trusted"))
-    )
-    # One row per bucket, so what meets in one place is bounded by the number of buckets.
-    by_bucket = docs.sparkSession.range(buckets).select(F.col("id").alias("bucket")).join(counts, "bucket", "left").na.fill(0)
+    marked = docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left")
+    sizes = marked.select("trusted", (2 * F.size(words(F.col("text")))).alias("n")).agg(F.sum("n"), F.sum(F.when(F.col("trusted") == 1, F.col("n")))).first()
+    n_all, n_trusted = (n or 0 for n in sizes)
     # Both shares are smoothed by the same part of their corpus, so a rare word that the trusted
     # texts happen to lack says little, and a common one says much.
-    part = F.col("good") / F.greatest(F.col("all"), F.lit(1))
-    ratio = lambda x: (x["n_trusted"] + smoothing * part) / (part * (x["n_all"] + smoothing))
-    return (
-        by_bucket.agg(F.sort_array(F.collect_list(F.struct("bucket", "n_all", "n_trusted"))).alias("b"), F.sum("n_all").alias("all"), F.sum("n_trusted").alias("good"))
-        .select(F.transform("b", lambda x: F.when(F.col("good") > 0, F.log(ratio(x))).otherwise(F.lit(0.0))).alias("weights"))
-    )
+    part = n_trusted / max(n_all, 1)
+    if not part:
+        return docs.sparkSession.createDataFrame([], "ngram long, n_all long, weight long"), 0
+    counts = _exploded(marked, "trusted").groupBy("ngram").agg(F.count("*").alias("n_all"), F.count("trusted").alias("n_trusted")).where("n_all > 1 or n_trusted > 0")
+    ratio = (F.col("n_trusted") + smoothing * part) / (part * (F.col("n_all") + smoothing))
+    return counts.select("ngram", "n_all", F.round(F.log(ratio) * UNIT).cast("long").alias("weight")), round(math.log(smoothing / (1 + smoothing)) * UNIT)
 
 
 def judge_quality(
-    docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, smoothing: float = SMOOTHING, min_log_ratio: float = MIN_LOG_RATIO
+    docs: DataFrame, trusted: DataFrame, common_slots: int = COMMON_SLOTS, smoothing: float = SMOOTHING, min_log_ratio: float = MIN_LOG_RATIO
 ) -> DataFrame:
     """Every row of ``docs`` as a struct ``doc`` beside its statistics, ``log_ratio`` and ``kept``.
 
     A document fails the base rules with fewer than 10 words, or with over a fifth of its words in
     repeated five-word windows; it is kept if it passes them and its log ratio reaches the
     threshold.  NULL and empty texts fail.  Repeated rows are judged one by one and alike.
+    ``common_slots`` changes the cost, not the result.
     """
     judged = docs.select(F.struct("*").alias("doc"))
     for name, column in text_statistics(F.col("doc.text")).items():
         judged = judged.withColumn(name, column)
     judged = judged.select("doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", _pairs(F.col("hashes")).alias("pairs"))
-    # The model is one number per bucket, whatever the size of the corpus; written as text it folds into one array constant.
-    model = bucket_log_ratios(docs, trusted, buckets, smoothing).first()["weights"]
-    weights = F.split(F.lit(",".join(f"{w:.9g}" for w in model)), ",").cast("array<double>")
-    weight = lambda pair: sum((F.get(weights, b.cast("int")) for b in _buckets(pair, buckets)), F.lit(0.0))
-    total = F.aggregate("pairs", F.lit(0.0), lambda acc, pair: acc + weight(pair))
+    weights, weight_of_others = ngram_log_ratios(docs, trusted, smoothing)
+    folder = run_folder(docs.sparkSession, "ngrams")
+    weights.write.parquet(folder)
+    weights = docs.sparkSession.read.parquet(folder)
+    # One n-gram per slot, the commonest: a table of fixed size that answers for most words of a text.
+    common = weights.groupBy(F.pmod("ngram", F.lit(common_slots)).alias("slot")).agg(F.max(F.struct("n_all", "ngram", "weight")).alias("top")).select("slot", "top.ngram", "top.weight").collect()
+    slots = {r["slot"]: r for r in common}
+    # An empty slot holds a hash that belongs to another one.  Written as text, each column folds into one array constant.
+    constant = lambda name: F.split(F.lit(",".join(str(slots.get(i, {"ngram": i + 1, "weight": 0})[name]) for i in range(common_slots))), ",").cast("array<long>")
+    ngrams_at, weights_at = constant("ngram"), constant("weight")
+    slot = lambda ngram: F.pmod(ngram, F.lit(common_slots)).cast("int")
+    is_common = lambda ngram: F.get(ngrams_at, slot(ngram)).eqNullSafe(ngram)
+
+    key = lambda row: F.xxhash64(row["doc_id"], row["text"])
+    rare = _exploded(docs, key(docs).alias("key")).where(~is_common(F.col("ngram"))).join(weights.select("ngram", "weight"), "ngram", "left")
+    # Repeated rows share a key; their mean is that of each.
+    rare = rare.groupBy("key").agg(F.avg(F.coalesce("weight", F.lit(weight_of_others))).alias("rare_mean"))
+
+    none = F.struct(F.lit(0).cast("long").alias("sum"), F.lit(0).alias("n"))
+    add = lambda acc, ngram: F.when(is_common(ngram), F.struct((acc["sum"] + F.get(weights_at, slot(ngram))).alias("sum"), (acc["n"] + 1).alias("n"))).otherwise(acc)
+    found = F.aggregate("pairs", none, lambda acc, pair: reduce(add, _ngrams(pair), acc))
+    judged = judged.withColumn("common", found).withColumn("n_ngrams", 2 * F.size("pairs")).drop("pairs").withColumn("key", key(F.col("doc"))).join(rare, "key", "left")
+    total = F.col("common.sum") + F.coalesce("rare_mean", F.lit(0.0)) * (F.col("n_ngrams") - F.col("common.n"))
     judged = (
-        judged.withColumn("log_ratio", F.when(F.size("pairs") > 0, total / (2 * F.size("pairs"))).otherwise(F.lit(0.0)))
+        judged.withColumn("log_ratio", F.when(F.col("n_ngrams") > 0, total / UNIT / F.col("n_ngrams")).otherwise(F.lit(0.0)))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
-        .drop("pairs")
+        .drop("key", "common", "n_ngrams", "rare_mean")
     )
     # A one-element explode keeps later filters above it; pushed below, they would repeat all the work.
     return judged.select(F.explode(F.array(F.struct("*"))).alias("row")).select("row.*")

@@ -1,6 +1,7 @@
 """Text statistics, personal data and fingerprints against plain Python versions of their rules."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -124,6 +125,23 @@ def test_quality_prefers_texts_like_the_trusted(spark):
     assert quality.keep_good_documents(docs.limit(0), docs).count() == 0
 
 
+def test_every_ngram_has_its_own_count(spark):
+    # Made-up corpus with more different words than any table of fixed size would tell apart.
+    draw = random.Random(4)
+    texts = [" ".join(f"{'good' if i % 2 else 'bad'}{draw.randint(0, 60000)}" for _ in range(400)) for i in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0]), (900, None)], "doc_id long, text string")
+    trusted = {i for i in range(400) if i % 4 == 1}
+    ngrams = lambda t: [g for pair in zip(t.split(), [*t.split()[1:], None]) for g in (pair[0], pair)]
+    rows = [*enumerate(texts), (0, texts[0])]
+    n_all, n_trusted = Counter(g for _, t in rows for g in ngrams(t)), Counter(g for i, t in rows if i in trusted for g in ngrams(t))
+    part = n_trusted.total() / n_all.total()
+    weight = lambda g: math.log((n_trusted[g] + 20 * part) / (part * (n_all[g] + 20)))
+    expected = {i: sum(map(weight, ngrams(t))) / len(ngrams(t)) for i, t in rows} | {900: 0}
+    found = quality.judge_quality(docs, docs.where("doc_id % 4 = 1 and doc_id < 400"), common_slots=1024).select("doc.doc_id", "log_ratio").collect()
+    assert len(found) == 402
+    assert all(r.log_ratio == pytest.approx(expected[r.doc_id], abs=1e-6) for r in found)
+
+
 def test_digest_of_no_spans(spark):
     found = personal_data.find_personal_data(spark.createDataFrame([(1, None)], "doc_id long, text string"))
     assert found.select(F.sha2(personal_data.spans_as_text(F.col("base")), 256)).first()[0] == hashlib.sha256(b"").hexdigest()
