@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, licences, line_dedup, mixing, near_duplicates, quality, sharding, toxicity
+from salesmart.llm import decontamination, licences, line_dedup, mixing, near_duplicates, quality, sharding, toxicity, word_bpe
 from salesmart.llm import personal_data as private
 
 
@@ -69,3 +71,16 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus."""
     return line_dedup.remove_matching_lines(_table(spark, folder, "documents"))
+
+
+def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text decoded from them.
+
+    ``vocabulary`` is the path of a vocabulary file with word ends, by default the one in ``TOKENIZER_DIR``.
+    """
+    shared = word_bpe.load_vocabulary(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = _table(spark, folder, "documents").select("doc_id", word_bpe.encode(F.col("text"), shared).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(word_bpe.decode(F.col("ids"), shared), 256).alias("decoded_sha256"),
+    )
