@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, licences, line_dedup, mixing, near_duplicates, quality, sharding, toxicity, word_bpe
+from salesmart.llm import decontamination, licences, line_dedup, mixing, near_duplicates, quality, sharding, source_divergence, toxicity, word_bpe
 from salesmart.llm import personal_data as private
 
 
@@ -84,3 +84,8 @@ def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = Non
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2(word_bpe.decode(F.col("ids"), shared), 256).alias("decoded_sha256"),
     )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the wording of every source differs from the others of its language, and its most overused terms."""
+    return source_divergence.audit_sources(_table(spark, folder, "documents"))
