@@ -4,7 +4,7 @@ Greedy longest match proposes the tokens of each word.  Merging yields exactly t
 keeps every two neighbours apart, so one vectorised check of the neighbours accepts most words at
 once.  The others are merged pair by pair, in the order of the vocabulary's merges.
 
-Words repeat, so every distinct run of characters between spaces is encoded once and looked up after.
+Words repeat, so every batch encodes each distinct run of characters between spaces once.
 """
 
 from __future__ import annotations
@@ -17,12 +17,11 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from ahocorasick import Automaton
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Encoded runs that a task remembers at once; beyond that it starts afresh, which costs time only.
-REMEMBERED = 200_000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -37,7 +36,8 @@ class WordBpe:
         self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         self.end, vocabulary = model["end_of_word_suffix"], model["vocab"]
         self.special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-        self.around_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
+        # What makes a run need a look of its own: special tokens, spaces outside ASCII, and being empty.
+        self.odd = re.compile("(" + "|".join([*map(re.escape, sorted(self.special, key=len, reverse=True)), r"\s", "^$"]) + ")")
         self.strings = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
 
         merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in model["merges"]]
@@ -54,24 +54,18 @@ class WordBpe:
         last = -len(self.end) - 1
         symbols = lambda text: [*text[:last], text[last:]] if text.endswith(self.end) else list(text)
         self.tokens = {text: i for text, i in vocabulary.items() if self.merged([vocabulary[s] for s in symbols(text)]) == [i]}
-        self.longest = max(map(len, self.tokens))
-        # The longest token by its first two characters, so that few lengths need a try.
-        self.reach: dict[str, int] = {}
-        for token in self.tokens:
-            self.reach[token[:2]] = max(self.reach.get(token[:2], 1), len(token))
-
-    def proposed(self, word: str) -> list[int]:
-        """Tokens of a word by greedy longest match; only the last one may end it."""
-        found, at = [], 0
-        while at < len(word):
-            token = self.tokens.get(word[at:] + self.end) if len(word) - at <= self.longest else None
-            end = len(word) if token is not None else min(len(word) - 1, at + self.reach.get(word[at : at + 2], 1))
-            while token is None:
-                token = self.tokens.get(word[at:end])
-                end -= token is None
-            found.append(token)
-            at = end
-        return found
+        # A line feed stands for the end of a word, so that one search proposes tokens for many words.
+        self.matcher = Automaton()
+        for text, i in self.tokens.items():
+            self.matcher.add_word(text.removesuffix(self.end) + "\n" * text.endswith(self.end), i)
+        self.matcher.make_automaton()
+        self.ends_word = np.array([text.endswith(self.end) for text in self.strings])
+
+    def proposed(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all words by greedy longest match, and the word that each belongs to."""
+        ends = np.cumsum([len(w) + 1 for w in words])
+        found = np.array([(end, token) for end, token in self.matcher.iter_long("\n".join([*words, ""]))], dtype=np.int64).reshape(-1, 2)
+        return found[:, 1], np.searchsorted(ends, found[:, 0], side="right")
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging the joint text of two tokens gives these two again, for each pair.
@@ -96,46 +90,67 @@ class WordBpe:
 
     def merged(self, symbols: list[int]) -> list[int]:
         """Merges neighbours, always the pair whose merge comes first in the vocabulary, then the leftmost."""
-        symbols, n = [*symbols, None], len(symbols)
-        after, before = list(range(1, n + 2)), list(range(-1, n))
-        entry = lambda i: (*self.merge_of[pair], i, pair) if (pair := (symbols[i], symbols[after[i]])) in self.merge_of else None
-        waiting = [e for e in map(entry, range(n)) if e]
+        waiting = [(*self.merge_of[pair], i, pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in self.merge_of]
+        symbols, after, before = [*symbols, None], list(range(1, len(symbols) + 2)), list(range(-1, len(symbols)))
         heapify(waiting)
         while waiting:
             _, token, i, pair = heappop(waiting)
-            if symbols[i] is None or (symbols[i], symbols[after[i]]) != pair:
+            if symbols[i] != pair[0] or symbols[after[i]] != pair[1]:
                 continue  # one of the two has been merged since
             gone = after[i]
             symbols[i], symbols[gone], after[i] = token, None, after[gone]
             before[after[i]] = i
             for start in (before[i], i):
-                if start >= 0 and (e := entry(start)):
-                    heappush(waiting, e)
+                if start >= 0 and (pair := (symbols[start], symbols[after[start]])) in self.merge_of:
+                    heappush(waiting, (*self.merge_of[pair], start, pair))
         return [s for s in symbols if s is not None]
 
-    def words(self, run: str) -> Iterator[str | int]:
-        """The words of a run of characters as the file cuts them, and the ids of special tokens in it."""
-        for part in self.around_special.split(run) if self.special else [run]:
-            if part in self.special:
-                yield self.special[part]
-            elif part:
-                yield from (word for word, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(part)))
-
-    def encoded(self, runs: list[str]) -> list[list[int]]:
+    def words(self, runs: list[str]) -> tuple[list[str], np.ndarray]:
+        """The words of all runs as the file cuts them, special tokens included, and the run that each belongs to."""
+        odd = [i for i, run in enumerate(runs) if self.odd.search(run)]
+        plain = np.delete(np.arange(len(runs)), odd)
+        # No word crosses a space, so plain runs are cut all at once and told apart by their places.
+        text = self.normalizer.normalize_str("\n".join([runs[i] for i in plain]))
+        starts = np.cumsum([0, *(len(run) + 1 for run in text.split(" "))])
+        found = self.pre_tokenizer.pre_tokenize_str(text)
+        words = [word for word, _ in found]
+        owners = [plain[np.searchsorted(starts, np.array([at for _, (at, _) in found], dtype=np.int64), side="right") - 1]] if found else []
+        for i in odd:
+            for part in self.odd.split(runs[i]):
+                more = [part] if part in self.special else [w for w, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(part or ""))]
+                words += more
+                owners.append(np.full(len(more), i))
+        owner = np.concatenate([np.empty(0, dtype=np.int64), *owners])
+        order = np.argsort(owner, kind="stable")
+        return [words[i] for i in order], owner[order]
+
+    def encoded(self, runs: list[str]) -> pa.ListArray:
         """Token ids of each run."""
-        words = [list(self.words(run)) for run in runs]
-        distinct = list({w for found in words for w in found if isinstance(w, str)})
-        proposals = [self.proposed(w) for w in distinct]
-        sizes = np.fromiter(map(len, proposals), dtype=np.int64, count=len(distinct))
-        tokens = np.fromiter((t for p in proposals for t in p), dtype=np.int64, count=sizes.sum())
-        word = np.repeat(np.arange(len(distinct)), sizes)
-        inside = np.flatnonzero(word[1:] == word[:-1])
-        failing = np.unique(word[inside[~self.stay_apart(tokens[inside], tokens[inside + 1])]])
-        for i in failing:
-            text = distinct[i]
-            proposals[i] = self.merged([self.tokens[s] for s in [*text[:-1], text[-1] + self.end]])
-        ids = dict(zip(distinct, proposals, strict=True))
-        return [[t for w in found for t in (ids[w] if isinstance(w, str) else [w])] for found in words]
+        words, owner = self.words(runs)
+        distinct = {word: i for i, word in enumerate(dict.fromkeys(words))}
+        tokens, word = self.proposed(list(distinct))
+        border = word[1:] != word[:-1]
+        fails = np.append(border, True) & ~self.ends_word[tokens]
+        inside = np.flatnonzero(~border)
+        fails[inside[~self.stay_apart(tokens[inside], tokens[inside + 1])]] = True
+        failing = np.unique(word[fails])
+        listed = list(distinct)
+        merged = {i: self.merged([self.tokens[s] for s in [*listed[i][:-1], listed[i][-1] + self.end]]) for i in failing.tolist()}
+        merged |= {distinct[text]: [token] for text, token in self.special.items() if text in distinct}
+
+        left = ~np.isin(word, list(merged))
+        tokens = np.concatenate([tokens[left], np.array([t for ids in merged.values() for t in ids], dtype=np.int64)])
+        word = np.concatenate([word[left], np.repeat(np.array(list(merged), dtype=np.int64), [len(ids) for ids in merged.values()])])
+        tokens = tokens[np.argsort(word, kind="stable")]
+        of_word = _lists(tokens, np.bincount(word, minlength=len(distinct)))
+        found = of_word.take(pa.array([distinct[w] for w in words], pa.int32()))
+        sizes = np.bincount(owner, weights=pc.list_value_length(found).to_numpy(zero_copy_only=False), minlength=len(runs))
+        return _lists(found.flatten(), sizes)
+
+
+def _lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
+    """The values in consecutive lists of these sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(values, pa.int32()))
 
 
 def made_late(merges: list[tuple[int, int, int]]) -> Iterator[bool]:
@@ -158,16 +173,10 @@ def encode(text: Column, vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[str, list[int]] = {}
         for texts in batches:
             runs = pc.ascii_split_whitespace(texts.fill_null(""))
-            found = runs.flatten().dictionary_encode()
-            distinct = found.dictionary.to_pylist()
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = [run for run in distinct if run not in known]
-            known.update(zip(new, vocabulary.value.encoded(new), strict=True))
-            tokens = pa.array([known[run] for run in distinct], pa.list_(pa.int32())).take(found.indices)
+            distinct = runs.flatten().dictionary_encode()
+            tokens = vocabulary.value.encoded(distinct.dictionary.to_pylist()).take(distinct.indices)
             ends = np.append(0, np.cumsum(pc.list_value_length(tokens).to_numpy(zero_copy_only=False)))
             starts = np.append(0, np.cumsum(pc.list_value_length(runs).to_numpy(zero_copy_only=False)))
             yield pa.ListArray.from_arrays(pa.array(ends[starts].astype(np.int32)), tokens.flatten())
