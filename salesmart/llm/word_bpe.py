@@ -22,6 +22,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+# Distinct runs encoded in one go, which bounds a task's memory.
+RUNS_AT_ONCE = 1 << 15
 NEVER = np.iinfo(np.int64).max
 
 
@@ -176,7 +178,8 @@ def encode(text: Column, vocabulary) -> Column:
         for texts in batches:
             runs = pc.ascii_split_whitespace(texts.fill_null(""))
             distinct = runs.flatten().dictionary_encode()
-            tokens = vocabulary.value.encoded(distinct.dictionary.to_pylist()).take(distinct.indices)
+            parts = [distinct.dictionary[i : i + RUNS_AT_ONCE].to_pylist() for i in range(0, len(distinct.dictionary), RUNS_AT_ONCE)]
+            tokens = pa.concat_arrays([vocabulary.value.encoded(part) for part in parts or [[]]]).take(distinct.indices)
             ends = np.append(0, np.cumsum(pc.list_value_length(tokens).to_numpy(zero_copy_only=False)))
             starts = np.append(0, np.cumsum(pc.list_value_length(runs).to_numpy(zero_copy_only=False)))
             yield pa.ListArray.from_arrays(pa.array(ends[starts].astype(np.int32)), tokens.flatten())
