@@ -310,8 +310,9 @@ def clamp_to_join_date(sale_date: Column, joined_date: Column) -> Column:
     return F.when(sale_date < joined_date, joined_date).otherwise(sale_date)
 
 
-def accepted_sales(checked: DataFrame, fill_units: Column) -> DataFrame:
-    """Accepted sales with units filled and truncated, the clamped date and the exact total.
+def accepted_sales(checked: DataFrame, fill_units: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted sales with units filled and truncated, the clamped date and the exact total, and
+    the columns of ``checked`` named in ``keep``.
 
     ``fill_units`` may be a scalar subquery; it is projected once as a column, since every
     reference to a scalar subquery is planned as its own execution.
@@ -334,6 +335,7 @@ def accepted_sales(checked: DataFrame, fill_units: Column) -> DataFrame:
         F.col("total_price").alias("stale_total"),
         F.col("units_sold").isNull().alias("units_imputed"),
         "price_imputed",
+        *keep,
     )
 
 

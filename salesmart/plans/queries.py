@@ -8,6 +8,7 @@ Persona-dependent reports score buyers with the saved model in ``rfm_centres``.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 
 from salesmart import schema as S
 from salesmart.operators import approx as A
+from salesmart.operators import behaviour, restatement
 from salesmart.operators import clustering as C
 from salesmart.operators import cleaning as K
 from salesmart.operators import quality as Q
@@ -23,8 +25,10 @@ from salesmart.operators import reports as R
 from salesmart.operators.features import rfm_features as _rfm, standardize as _standardize
 from salesmart.operators.projection import axes_frame, fit_axes, project
 from salesmart.plans import export as E
+from salesmart.plans import returning_buyers
 from salesmart.plans import segment as G
 from salesmart.plans.load import LoadInterrupted, load_feeds, load_star_schema as _load
+from salesmart.plans.persona_history import persona_transitions, store_personas
 from salesmart.session import run_folder, saved
 from salesmart.sources.feeds import read_feed, read_feeds
 from salesmart.sources.models import load_model, save_model
@@ -604,8 +608,6 @@ def upsert_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the feeds up to the cutoff, then bring the store up to date with the later rows."""
-    import datetime as dt
-
     from salesmart.plans.incremental import incremental_load as load
 
     store = StarStore(spark, run_folder(spark, "incremental"))
@@ -660,3 +662,54 @@ def stream_customer_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
     store = StarStore(spark, run_folder(spark, "customer-stream"))
     CustomerStream(spark, source_dir, store).run(run_folder(spark, "customer-stream-progress"))
     return store.read("dim_customers")
+
+
+# --------------------------------------------------------------------------- buyers' behaviour and revisions
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each month's revenue moved after the month closed."""
+    return restatement.revenue_restatement(restatement.sale_versions(read_feed(spark, source_dir, "transaction_feed"), _star(spark, source_dir)))
+
+
+def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products bought by the same customers."""
+    return behaviour.product_affinity(_star(spark, source_dir).facts)
+
+
+def persona_transition_matrix(spark: SparkSession, source_dir: str, earlier: dt.date = dt.date(2025, 6, 30), later: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Store buyers' personas of two dates and count who moved from which persona to which."""
+    facts, centres = _stored_facts(_star(spark, source_dir)), _saved_centres(spark, source_dir)
+    path = run_folder(spark, "personas")
+    for day in sorted({earlier, later}):
+        store_personas(facts, day, centres, path)
+    return persona_transitions(spark, path, earlier, later)
+
+
+def predict_returning_buyers(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2025, 10, 2)) -> DataFrame:
+    """Each buyer's chance to buy again within 90 days, by a model that is trained, saved and read back."""
+    facts, path = _stored_facts(_star(spark, source_dir)), run_folder(spark, "return-model")
+    returning_buyers.train_return_model(facts, as_of, path)
+    return returning_buyers.predict_returning_buyers(facts, as_of, path)
+
+
+def time_to_second_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of new buyers back after so many days."""
+    return behaviour.time_to_second_purchase(_star(spark, source_dir).facts)
+
+
+def revenue_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days with unusually high or low revenue."""
+    return behaviour.revenue_anomalies(_star(spark, source_dir).facts)
+
+
+PERIODS = [
+    (dt.date(2025, 7, 4), dt.date(2025, 7, 4)), (dt.date(2024, 11, 15), dt.date(2025, 1, 14)), (dt.date(2025, 1, 1), dt.date(2025, 12, 31)),
+    (dt.date(2023, 1, 1), dt.date(2025, 12, 31)), (dt.date(2022, 1, 1), dt.date(2022, 1, 31)),
+]
+
+
+def buyers_in_any_period(spark: SparkSession, source_dir: str, periods: list[tuple[dt.date, dt.date]] = PERIODS) -> DataFrame:
+    """Store a sketch of buyers per day, then answer every period from the stored sketches."""
+    path = run_folder(spark, "daily-buyers")
+    behaviour.daily_buyer_sketches(_star(spark, source_dir).facts).write.parquet(path)
+    return behaviour.buyers_in_periods(spark.read.parquet(path), periods)

@@ -8,6 +8,7 @@ checks run before the first write, so a failing run writes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -43,10 +44,10 @@ class Buyers:
         self.scaled.unpersist()
 
 
-def prepare_buyers(facts: DataFrame, moments: dict[str, float] | None = None) -> Buyers:
-    """Checkpoint the buyers' RFM features and persist their z-scores."""
+def prepare_buyers(facts: DataFrame, moments: dict[str, float] | None = None, as_of: dt.date | str | None = None) -> Buyers:
+    """Checkpoint the buyers' RFM features (as they stood on a past day, if given) and persist their z-scores."""
     checkpoint_root(facts.sparkSession)
-    rfm = rfm_features(facts).checkpoint()
+    rfm = rfm_features(facts, as_of).checkpoint()
     if moments is None:
         row = feature_moments(rfm).first()
         moments = {k: (0.0 if v is None else float(v)) for k, v in row.asDict().items()}
