@@ -1,7 +1,7 @@
 """Finds passages of benchmark items inside documents.
 
 A window as long as an item is taken wherever a document shares a word shingle with it, lined up on
-that shingle; a window without a common shingle has similarity zero and needs no look.  Windows and
+that shingle; items without a common shingle have similarity zero and need no look.  Windows and
 items are fingerprinted by SimHash.  The 64 bits are cut into one block more than the bits that may
 differ, so any pair within the radius agrees on a block and meets there.  Pairs that meet are
 compared exactly: shared shingles over all shingles, each weighted by how often it occurs.
@@ -65,26 +65,27 @@ def find_leaks(
     """
     item_tokens = items.where("item_id is not null").select("item_id", words(F.lower("text")).alias("tokens")).where(F.size("tokens") >= shingle_words)
     places = (
-        item_tokens.select(F.size("tokens").alias("n"), F.posexplode(window_hashes(F.col("tokens"), shingle_words)).alias("item_at", "hash")).distinct()
+        item_tokens.select("item_id", F.size("tokens").alias("n"), F.posexplode(window_hashes(F.col("tokens"), shingle_words)).alias("item_at", "hash")).distinct()
     )
     tokens = docs.where("doc_id is not null").select("doc_id", words(F.lower("text")).alias("tokens"))
     shared = tokens.select("doc_id", F.posexplode(window_hashes(F.col("tokens"), shingle_words)).alias("doc_at", "hash")).join(places, "hash")
-    # A document's windows: at most one for each of its words and item lengths.
-    spans = shared.groupBy("doc_id").agg(F.collect_set(F.struct(F.greatest(F.col("doc_at") - F.col("item_at"), F.lit(0)).alias("start"), "n")).alias("spans"))
+    # A document's windows, each for one item that it shares a shingle with.
+    spans = shared.groupBy("doc_id").agg(F.collect_set(F.struct(F.greatest(F.col("doc_at") - F.col("item_at"), F.lit(0)).alias("start"), "n", "item_id")).alias("spans"))
     windows = (
         tokens.join(spans, "doc_id")
         .select("doc_id", "tokens", F.explode("spans").alias("span"))
-        .select("doc_id", F.col("span.start").alias("start_word"), F.expr("slice(tokens, span.start + 1, span.n)").alias("tokens"), F.col("span.n").alias("item_words"))
-        .withColumn("content", F.xxhash64("tokens", "item_words")).transform(saved)
+        .select("doc_id", F.col("span.start").alias("start_word"), F.expr("slice(tokens, span.start + 1, span.n)").alias("tokens"), "span.item_id")
+        .withColumn("content", F.xxhash64("tokens")).transform(saved)
     )
     # Passages that many documents share are compared once.
-    contents = _prepared(windows.select("content", "item_words", "tokens").dropDuplicates(["content"]), shingle_words)
+    contents = _prepared(windows.select("content", "tokens").dropDuplicates(["content"]), shingle_words)
+    compared = windows.select("content", "item_id").distinct().join(contents, "content")
     known = _prepared(item_tokens, shingle_words)
-    left = contents.select("content", "item_words", F.col("n").alias("n_words"), F.col("print"), "shingles", F.explode(_blocks(max_bits)).alias("block"))
-    right = known.select("item_id", F.col("n").alias("item_words"), F.col("print").alias("item_print"), F.col("shingles").alias("item_shingles"), F.explode(_blocks(max_bits)).alias("block"))
+    left = compared.select("content", "item_id", F.col("n").alias("n_words"), F.col("print"), "shingles", F.explode(_blocks(max_bits)).alias("block"))
+    right = known.select("item_id", F.col("print").alias("item_print"), F.col("shingles").alias("item_shingles"), F.explode(_blocks(max_bits)).alias("block"))
     common = F.size(F.array_intersect("shingles", "item_shingles"))
     verified = (
-        left.join(right, ["item_words", "block"])
+        left.join(right, ["item_id", "block"])
         .withColumn("differing_bits", F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))))
         .where(F.col("differing_bits") <= max_bits)
         .withColumn("common", common)
@@ -94,11 +95,16 @@ def find_leaks(
     )
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("place"), "n_words", "differing_bits")).alias("best")
     return (
-        windows.select("doc_id", "start_word", "content").join(verified, "content").groupBy("doc_id", "item_id").agg(best)
+        windows.select("doc_id", "start_word", "content", "item_id").join(verified, ["content", "item_id"]).groupBy("doc_id", "item_id").agg(best)
         .select("doc_id", "item_id", (-F.col("best.place")).alias("start_word"), "best.n_words", "best.differing_bits", "best.similarity")
     )
 
 
 def drop_leaked_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with the columns they came with."""
-    return docs.join(find_leaks(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that hold no benchmark item, with the columns they came with.
+
+    Texts that share a doc_id are judged one by one.
+    """
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    leaks = find_leaks(docs.where("doc_id is not null").select(row.alias("doc_id"), "text"), items).select("doc_id.*").distinct().alias("leak")
+    return docs.join(leaks, (docs["doc_id"] == F.col("leak.doc_id")) & (F.xxhash64(docs["text"]) == F.col("leak.text_hash")), "left_anti")

@@ -6,7 +6,7 @@ word, have fitting lengths and could still share enough words after it are compa
 128-bit sketch of each set, one parity bit per group of words, gives a lower bound of the words that
 two sets don't share and spares most comparisons; it never rules out a match.
 
-Lines with equal sets are collapsed first.  Every line is then compared with the earliest line that
+Words found in one line only are left out: no other line can share them.  Lines with equal sets are collapsed first.  Every line is then compared with the earliest line that
 shares a run of rare words, and only lines without a match there with all others, so a large group of
 variants costs one comparison each instead of all its pairs.
 """
@@ -16,10 +16,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +26,9 @@ from salesmart.llm.text import words
 from salesmart.session import run_folder
 
 MIN_SIMILARITY = 0.8
-# Words are counted per hash bucket; the counts only order words, so sharing a bucket never loses a match.
-RARITY_BUCKETS = 1 << 18
+# Words are counted per hash bucket.  The counts order words and show which occur only once, so sharing a bucket
+# never loses a match.  The executors get a byte per bucket, whatever the number of words.
+RARITY_BUCKETS = 1 << 24
 # Bits of a word's hash kept to look lines up by; two words with equal bits cost a comparison, not a result.
 WORD_BITS = 40
 # Runs of words by which a line first looks for the earliest similar one, before all others are compared.
@@ -43,9 +43,14 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _row() -> Column:
+    """What a line belongs to: texts that share a doc_id are kept apart, rows equal in both are one."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, text) of every line with a word."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    """(doc_id, line, text) of every line with a word; ``doc_id`` also holds a hash of the whole text."""
+    lines = docs.where("doc_id is not null").select(_row().alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
     return lines.where(F.length(F.btrim("text", F.lit(" \t\x0b\x0c\r"))) > 0)
 
 
@@ -54,27 +59,23 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     split = pc.ascii_split_whitespace(texts)
     rows = np.repeat(np.arange(len(split)), pc.list_value_length(split).to_numpy(zero_copy_only=False))
     found = split.flatten().dictionary_encode()
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in found.dictionary.to_pylist()), dtype=np.uint64)
-    hashes = hashes[found.indices.to_numpy()]
-    real = hashes != xxhash.xxh64_intdigest("")  # spaces at either end leave an empty word
+    hashes = hash_array(found.dictionary.to_numpy(zero_copy_only=False), categorize=False)[found.indices.to_numpy()]
+    real = hashes != hash_array(np.array([""], dtype=object), categorize=False)[0]  # spaces at either end leave an empty word
     return rows[real], hashes[real]
 
 
 def _rarity(lines: DataFrame) -> np.ndarray:
-    """The magnitude of each bucket's word count, from 0 for rare to 63."""
+    """The magnitude of each bucket's word count: 0 for a single occurrence, up to 64."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(RARITY_BUCKETS, dtype=np.int64)
         for batch in batches:
-            _, hashes = _hashed_words(batch["text"])
-            counts += np.bincount((hashes % RARITY_BUCKETS).astype(np.int64), minlength=RARITY_BUCKETS)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
+            buckets, n = np.unique((_hashed_words(batch["text"])[1] % RARITY_BUCKETS).astype(np.int32), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(n.astype(np.int32))], ["bucket", "n"])
 
-    counts = lines.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.floor(F.log2(F.sum("n"))).alias("magnitude"))
+    counts = lines.select("text").mapInArrow(count, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n")).where("n > 1")
+    found = counts.select("bucket", F.ceil(F.log2("n")).cast("byte").alias("magnitude")).toArrow()  # a row per bucket at most
     magnitudes = np.zeros(RARITY_BUCKETS, dtype=np.uint8)
-    found: pd.DataFrame = counts.toPandas()  # a row per bucket at most
-    magnitudes[found["bucket"].astype(int)] = found["magnitude"].astype(int)
+    magnitudes[found["bucket"].to_numpy()] = found["magnitude"].to_numpy()
     return magnitudes
 
 
@@ -82,7 +83,8 @@ def _word_sets(lines: DataFrame, min_similarity: float) -> DataFrame:
     """(doc_id, line, set, n, low, high, rare) of every line.
 
     ``set`` is a hash of its n distinct words, ``low`` and ``high`` are their sketch, and ``rare`` are
-    its first words from rare to common, of which similar lines share at least one.
+    its first words from rare to common, of which similar lines share at least one; NULL stands for a
+    word that no other line has.
     """
     rarity = lines.sparkSession.sparkContext.broadcast(_rarity(lines))
 
@@ -105,7 +107,7 @@ def _word_sets(lines: DataFrame, min_similarity: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].take(pa.array(described)), batch["line"].take(pa.array(described)),
                 pa.array(np.add.reduceat(hashes, starts).view(np.int64)), pa.array(n.astype(np.int32)), *map(pa.array, sketch),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array((hashes[rare] % (1 << WORD_BITS)).astype(np.int64))),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array((hashes[rare] % (1 << WORD_BITS)).astype(np.int64), mask=rarity.value[hashes[rare] % RARITY_BUCKETS] == 0)),
             ], ["doc_id", "line", "set", "n", "low", "high", "rare"])
 
     doc_id = lines.schema["doc_id"].dataType.simpleString()
@@ -150,13 +152,14 @@ def matching_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
 
     # Variants of one line differ in their rarest words, so they meet at runs of the commonest ones in ``rare``.
     line = F.struct("doc_id", "line", "n", F.lit(0).alias("i"), "low", "high")
-    starts = F.sequence(F.greatest(F.size("rare") - RUN_WORDS - FIRST_RUNS + 2, F.lit(1)), F.greatest(F.size("rare") - RUN_WORDS + 1, F.lit(1)))
-    runs = sets.select(line.alias("a"), F.explode(F.transform(starts, lambda i: F.xxhash64(F.slice("rare", i, RUN_WORDS)))).alias("run"))
+    starts = F.sequence(F.greatest(F.size("shared") - RUN_WORDS - FIRST_RUNS + 2, F.lit(1)), F.greatest(F.size("shared") - RUN_WORDS + 1, F.lit(1)))
+    shared = sets.withColumn("shared", F.array_compact("rare")).where(F.size("shared") > 0)
+    runs = shared.select(line.alias("a"), F.explode(F.transform(starts, lambda i: F.xxhash64(F.slice("shared", i, RUN_WORDS)))).alias("run"))
     first = runs.select("a", F.min("a").over(Window.partitionBy("run")).alias("b"))
     matched = _matched(first.where(_may_match("a", "b", min_similarity)).select(place("a"), place("b")), lines, min_similarity)
 
     still_open = sets.join(matched.withColumn("open", F.lit(0)), ["doc_id", "line"], "left").fillna(1, "open")
-    by_word = still_open.select("doc_id", "line", "n", "low", "high", "open", F.posexplode("rare").alias("i", "word"))
+    by_word = still_open.select("doc_id", "line", "n", "low", "high", "open", F.posexplode("rare").alias("i", "word")).where("word is not null")
     # Only an open a counts.  The condition names both sides, so that both read the same shuffle.
     a_is_open = F.col("a.open") * 2 + F.col("b.open") >= 2
     pairs = by_word.alias("a").join(by_word.alias("b"), (F.col("a.word") == F.col("b.word")) & a_is_open & _may_match("a", "b", min_similarity))
@@ -172,8 +175,8 @@ def remove_matching_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
 
     A text may end up empty; a NULL text stays NULL with no lines.
     """
-    removed = _stored(matching_lines(docs, min_similarity).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed")))
-    lines = docs.select("doc_id", "text").join(removed, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
+    removed = _stored(matching_lines(docs, min_similarity).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed"))).withColumnRenamed("doc_id", "row")
+    lines = docs.select("doc_id", "text", _row().alias("row")).join(removed, "row", "left").withColumn("lines", F.split("text", "\n"))
     kept = F.filter("lines", lambda _, i: ~F.coalesce(F.array_contains("removed", i), F.lit(False)))
     return lines.select(
         "doc_id", F.array_join(kept, "\n").alias("text"), F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed")

@@ -111,18 +111,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     linked = roots.join(distinct, "print")
     component = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_print = distinct.join(linked.select("print", "root").join(component, "root"), "print", "left")
-    by_print = by_print.select("print", F.coalesce("component_id", "first_id").alias("component_id"))
+    # Stored first: the join then starts from two plain shuffles, of which adaptive execution can split a common fingerprint.
+    by_print = by_print.select("print", F.coalesce("component_id", "first_id").alias("component_id")).transform(saved)
     return prints.join(by_print, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its component, in their own columns.
+    """One row of ``docs`` per component, in their own columns: that with the smallest doc_id.
 
-    A repeated doc_id stays once.  Rows without a doc_id can't stand for a group and stay as they are.
+    Rows are told apart by doc_id and text, so texts that share a doc_id are judged one by one, and a row that
+    repeats another in both stays once.  Rows without a doc_id can't stand for a group and stay as they are.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits).where("doc_id is not null").transform(saved)
-    surplus = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
-    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    same_text = F.xxhash64("text").alias("text_hash")
+    named = docs.where("doc_id is not null")
+    groups = near_duplicate_groups(named.select(F.struct("doc_id", same_text).alias("doc_id"), "text"), shingle_words, max_bits).transform(saved)
+    surplus = groups.where("doc_id <> component_id").select("doc_id.doc_id", "doc_id.text_hash").distinct().alias("surplus")
+    kept = named.join(surplus, (named["doc_id"] == F.col("surplus.doc_id")) & (F.xxhash64(named["text"]) == F.col("surplus.text_hash")), "left_anti")
+    if not groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "text"])
+    return kept.unionByName(docs.where("doc_id is null"))

@@ -40,3 +40,10 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "a b\na b"), (None, "a b")], "doc_id long, text string")
     found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in remove_matching_lines(docs).collect()}
     assert found == {1: (None, 0, 0), 2: ("", 1, 0), 3: ("a b", 2, 1), None: ("a b", 1, 0)}
+
+
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(1, "x y z w"), (5, "x y z w"), (5, "only here now ok")]
+    found = remove_matching_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in found) == [(1, "x y z w", 0), (5, "", 1), (5, "only here now ok", 0)]
+    assert remove_matching_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

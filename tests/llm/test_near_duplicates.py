@@ -66,3 +66,11 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0, r.component_id) for r in kept.collect()) == [(0, "e"), (3, "b"), (7, "d")]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
     assert keep_one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    # Made-up texts; two of them are alike under different ids.
+    a, b = (" ".join(f"{word}{i}" for i in range(100)) for word in "ab")
+    kept = lambda rows: sorted(map(tuple, keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert kept([(5, a), (5, b), (3, b)]) == [(3, b), (5, a)]
+    assert kept([(5, a), (5, b), (5, b)]) == [(5, a), (5, b)]

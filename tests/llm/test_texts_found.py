@@ -94,3 +94,11 @@ def test_classifier_finds_held_out_toxic_texts(spark):
     assert np.mean([(found[i] >= 0.5) == (i % 5 == 0) for i in range(300, 600)]) > 0.95
     assert 0 <= found[1000] == found[1001] < 0.5
     assert set(toxicity.with_scores(docs, toxicity.train(docs, docs.limit(0), 0.2)).toPandas().score.round(6)) == {0.2}
+
+
+def test_only_the_text_with_the_item_goes(spark):
+    # Made-up texts that share an id; one holds the benchmark item.
+    item, clean = (" ".join(f"{word}{i}" for i in range(30)) for word in "ab")
+    docs = spark.createDataFrame([(1, f"before {item} after"), (1, clean), (None, item), (2, None)], "doc_id long, text string")
+    kept = drop_leaked_documents(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {(1, clean), (None, item), (2, None)}
