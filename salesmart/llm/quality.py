@@ -1,23 +1,25 @@
 """Quality rules: simple text statistics, then likeness to a trusted target corpus.
 
-Single words and pairs of neighbours are counted by their 64-bit hashes, once over the trusted texts and once over
-the whole corpus, in a table that grows with it.  A document's verdict is the mean log ratio of the two shares over its n-grams:
+Single words and pairs of neighbours are counted by their 64-bit hashes, over the trusted texts and over the whole
+corpus.  Each is dealt to the others of its hash in one shuffle, which counts them and tells their documents at
+once; only the commonest are counted first and looked up in place.  A document's verdict is the mean log ratio of the two shares over its n-grams:
 above zero it reads like the target, far below zero it holds what the target never holds.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.text import window_hashes, words
 from salesmart.session import run_folder
 
-# The commonest n-grams, at most this many, are looked up in place; all others are joined.
+# The commonest n-grams, at most this many, are looked up in place; all others are shuffled.  Which ones they are is
+# read off one text in so many.  Neither number changes the result.
 COMMON_SLOTS = 1 << 16
+ONE_TEXT_IN = 16
 # Log ratios are summed as whole billionths, so the sums don't depend on the order of rows.
 UNIT = 1_000_000_000
 SYMBOLS = "#*$%&|<>"
@@ -81,26 +83,15 @@ def _exploded(docs: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
-def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = SMOOTHING) -> tuple[DataFrame, int]:
-    """(ngram, n_all, weight) and the weight of all n-grams that the table leaves out.
+def _weight(n_all: Column, n_trusted: Column, part: float, smoothing: float) -> Column:
+    """Log of an n-gram's share in trusted texts over its share in all, in billionths.
 
-    The weight is the log of an n-gram's share in trusted texts over its share in all, in billionths.
-    Left out are n-grams that occur once, in a text that isn't trusted.  ``trusted`` names the trusted
-    documents by doc_id; ids it repeats or that no document has change nothing.  Without trusted
-    documents every n-gram weighs zero.
+    Both shares are smoothed by the same ``part`` of their corpus, so a rare word that the trusted texts happen to
+    lack says little, and a common one says much.  Without trusted texts every n-gram weighs zero.
     """
-    trusted_ids = trusted.select(F.col("doc_id")).where("doc_id is not null").distinct().withColumn("trusted", F.lit(1))
-    marked = docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left")
-    sizes = marked.select("trusted", (2 * F.size(words(F.col("text")))).alias("n")).agg(F.sum("n"), F.sum(F.when(F.col("trusted") == 1, F.col("n")))).first()
-    n_all, n_trusted = (n or 0 for n in sizes)
-    # Both shares are smoothed by the same part of their corpus, so a rare word that the trusted
-    # texts happen to lack says little, and a common one says much.
-    part = n_trusted / max(n_all, 1)
     if not part:
-        return docs.sparkSession.createDataFrame([], "ngram long, n_all long, weight long"), 0
-    counts = _exploded(marked, "trusted").groupBy("ngram").agg(F.count("*").alias("n_all"), F.count("trusted").alias("n_trusted")).where("n_all > 1 or n_trusted > 0")
-    ratio = (F.col("n_trusted") + smoothing * part) / (part * (F.col("n_all") + smoothing))
-    return counts.select("ngram", "n_all", F.round(F.log(ratio) * UNIT).cast("long").alias("weight")), round(math.log(smoothing / (1 + smoothing)) * UNIT)
+        return F.lit(0).cast("long")
+    return F.round(F.log((n_trusted + smoothing * part) / (part * (n_all + smoothing))) * UNIT).cast("long")
 
 
 def judge_quality(
@@ -111,29 +102,39 @@ def judge_quality(
     A document fails the base rules with fewer than 10 words, or with over a fifth of its words in
     repeated five-word windows; it is kept if it passes them and its log ratio reaches the
     threshold.  NULL and empty texts fail.  Repeated rows are judged one by one and alike.
+    ``trusted`` names the trusted documents by doc_id; ids it repeats or that no document has change nothing.
     ``common_slots`` changes the cost, not the result.
     """
+    spark, key = docs.sparkSession, lambda row: F.xxhash64(row["doc_id"], row["text"])
     judged = docs.select(F.struct("*").alias("doc"))
     for name, column in text_statistics(F.col("doc.text")).items():
         judged = judged.withColumn(name, column)
     judged = judged.select("doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", _pairs(F.col("hashes")).alias("pairs"))
-    weights, weight_of_others = ngram_log_ratios(docs, trusted, smoothing)
-    folder = run_folder(docs.sparkSession, "ngrams")
-    weights.write.parquet(folder)
-    weights = docs.sparkSession.read.parquet(folder)
+    trusted_ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True))
+    marked = docs.select("doc_id", "text", key(docs).alias("key")).join(trusted_ids, "doc_id", "left")
+
     # One n-gram per slot, the commonest: a table of fixed size that answers for most words of a text.
-    common = weights.groupBy(F.pmod("ngram", F.lit(common_slots)).alias("slot")).agg(F.max(F.struct("n_all", "ngram", "weight")).alias("top")).select("slot", "top.ngram", "top.weight").collect()
-    slots = {r["slot"]: r for r in common}
     # An empty slot holds a hash that belongs to another one.  Written as text, each column folds into one array constant.
-    constant = lambda name: F.split(F.lit(",".join(str(slots.get(i, {"ngram": i + 1, "weight": 0})[name]) for i in range(common_slots))), ",").cast("array<long>")
-    ngrams_at, weights_at = constant("ngram"), constant("weight")
     slot = lambda ngram: F.pmod(ngram, F.lit(common_slots)).cast("int")
+    constant = lambda slots, default: F.split(F.lit(",".join(str(slots.get(i, default(i))) for i in range(common_slots))), ",").cast("array<long>")
+    seen = _exploded(marked.where(F.pmod("key", F.lit(ONE_TEXT_IN)) == 0)).groupBy("ngram").count()
+    top = seen.groupBy(slot(F.col("ngram")).alias("slot")).agg(F.max(F.struct("count", "ngram")).alias("top")).select("slot", "top.ngram").collect()
+    ngrams_at = constant({r["slot"]: r["ngram"] for r in top}, lambda i: i + 1)
     is_common = lambda ngram: F.get(ngrams_at, slot(ngram)).eqNullSafe(ngram)
-
-    key = lambda row: F.xxhash64(row["doc_id"], row["text"])
-    rare = _exploded(docs, key(docs).alias("key")).where(~is_common(F.col("ngram"))).join(weights.select("ngram", "weight"), "ngram", "left")
-    # Repeated rows share a key; their mean is that of each.
-    rare = rare.groupBy("key").agg(F.avg(F.coalesce("weight", F.lit(weight_of_others))).alias("rare_mean"))
+    # All others add up in the row of NULL, so the same pass gives the totals.
+    common = _exploded(marked, "trusted").groupBy(F.when(is_common(F.col("ngram")), F.col("ngram")).alias("ngram")).agg(F.count("*").alias("n_all"), F.count("trusted").alias("n_trusted"))
+    common = spark.createDataFrame(common.collect(), "ngram long, n_all long, n_trusted long")  # a row per slot at most
+    n_all, n_trusted = (n or 0 for n in common.agg(F.sum("n_all"), F.sum("n_trusted")).first())
+    weight = _weight(F.col("n_all"), F.col("n_trusted"), n_trusted / max(n_all, 1), smoothing).alias("weight")
+    weights_at = constant({r["slot"]: r["weight"] for r in common.where("ngram is not null").select(slot(F.col("ngram")).alias("slot"), weight).collect()}, lambda i: 0)
+
+    same = Window.partitionBy("ngram")
+    rare = _exploded(marked, "key", "trusted").where(~is_common(F.col("ngram")))
+    rare = rare.select("key", F.count("*").over(same).alias("n_all"), F.count("trusted").over(same).alias("n_trusted")).select("key", weight)
+    # Repeated rows share a key; their mean is that of each.  Stored first, so that a small table needn't shuffle the texts.
+    folder = run_folder(spark, "ngrams")
+    rare.groupBy("key").agg((F.sum("weight") / F.count("*")).alias("rare_mean")).write.parquet(folder)
+    rare = spark.read.parquet(folder)
 
     none = F.struct(F.lit(0).cast("long").alias("sum"), F.lit(0).alias("n"))
     add = lambda acc, ngram: F.when(is_common(ngram), F.struct((acc["sum"] + F.get(weights_at, slot(ngram))).alias("sum"), (acc["n"] + 1).alias("n"))).otherwise(acc)

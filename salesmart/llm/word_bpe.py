@@ -12,18 +12,21 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from ahocorasick import Automaton
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Distinct runs encoded in one go, which bounds a task's memory.
+# Distinct runs encoded and texts decoded in one go, which bounds a task's memory.
 RUNS_AT_ONCE = 1 << 15
+TEXTS_AT_ONCE = 1000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -161,25 +164,36 @@ def made_late(merges: list[tuple[int, int, int]]) -> Iterator[bool]:
     return (max(rank.get(a, -1), rank.get(b, -1)) >= i for i, (a, b, _) in enumerate(merges))
 
 
-def load_vocabulary(spark: SparkSession, path: str):
+@dataclass(frozen=True)
+class Vocabulary:
+    """What the executors share: the encoder, and the tokens' strings for decoding."""
+
+    encoder: Broadcast
+    strings: Broadcast
+
+
+def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     """The vocabulary at ``path``, read by the driver and shared with all executors; its size doesn't depend on the texts."""
     with open(path, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(WordBpe(file.read()))
+        encoder = WordBpe(file.read())
+    return Vocabulary(*map(spark.sparkContext.broadcast, (encoder, encoder.strings)))
 
 
-def encode(text: Column, vocabulary) -> Column:
+def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Token ids of whole texts; none for NULL, empty and blank ones.
 
     Special tokens in a text are taken as such, and none are added.
     """
 
+    encoder = vocabulary.encoder
+
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             runs = pc.ascii_split_whitespace(texts.fill_null(""))
             distinct = runs.flatten().dictionary_encode()
             parts = [distinct.dictionary[i : i + RUNS_AT_ONCE].to_pylist() for i in range(0, len(distinct.dictionary), RUNS_AT_ONCE)]
-            tokens = pa.concat_arrays([vocabulary.value.encoded(part) for part in parts or [[]]]).take(distinct.indices)
+            tokens = pa.concat_arrays([encoder.value.encoded(part) for part in parts or [[]]]).take(distinct.indices)
             ends = np.append(0, np.cumsum(pc.list_value_length(tokens).to_numpy(zero_copy_only=False)))
             starts = np.append(0, np.cumsum(pc.list_value_length(runs).to_numpy(zero_copy_only=False)))
             yield pa.ListArray.from_arrays(pa.array(ends[starts].astype(np.int32)), tokens.flatten())
@@ -187,15 +201,18 @@ def encode(text: Column, vocabulary) -> Column:
     return ids(text)
 
 
-def decode(ids: Column, vocabulary) -> Column:
+def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The tokens' strings with spaces between; unknown ids are left out, NULL gives an empty text."""
 
+    shared = vocabulary.strings
+
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        strings = pa.array(vocabulary.value.strings)
-        for tokens in batches:
-            tokens = tokens.fill_null([])
-            found = pa.ListArray.from_arrays(tokens.offsets, strings.take(tokens.values))
-            yield pc.binary_join(found, " ")
-
-    return text(F.filter(ids, lambda i: (i >= 0) & (i < len(vocabulary.value.strings))))
+        strings = pa.array(shared.value)
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                tokens = batch.slice(start, TEXTS_AT_ONCE).fill_null([])
+                sizes = pc.list_value_length(tokens).to_numpy(zero_copy_only=False)
+                yield pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), strings.take(tokens.flatten())), " ")
+
+    return text(F.filter(ids, lambda i: (i >= 0) & (i < len(shared.value))))
