@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from salesmart.session import run_folder
 
 # The commonest n-grams, at most this many, are looked up in place; all others are shuffled.  Which ones they are is
 # read off one text in so many.  Neither number changes the result.
-COMMON_SLOTS = 1 << 16
+COMMON_SLOTS = 1 << 15
 ONE_TEXT_IN = 16
 # Log ratios are summed as whole billionths, so the sums don't depend on the order of rows.
 UNIT = 1_000_000_000
@@ -83,15 +84,13 @@ def _exploded(docs: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
-def _weight(n_all: Column, n_trusted: Column, part: float, smoothing: float) -> Column:
-    """Log of an n-gram's share in trusted texts over its share in all, in billionths.
+def _log_ratio(log, n_all, n_trusted, part: float, smoothing: float):
+    """Log of an n-gram's share in trusted texts over its share in all, from columns or numpy arrays with their ``log``.
 
     Both shares are smoothed by the same ``part`` of their corpus, so a rare word that the trusted texts happen to
     lack says little, and a common one says much.  Without trusted texts every n-gram weighs zero.
     """
-    if not part:
-        return F.lit(0).cast("long")
-    return F.round(F.log((n_trusted + smoothing * part) / (part * (n_all + smoothing))) * UNIT).cast("long")
+    return log((n_trusted + smoothing * part) / (part * (n_all + smoothing))) if part else 0 * n_all
 
 
 def judge_quality(
@@ -118,19 +117,22 @@ def judge_quality(
     slot = lambda ngram: F.pmod(ngram, F.lit(common_slots)).cast("int")
     constant = lambda slots, default: F.split(F.lit(",".join(str(slots.get(i, default(i))) for i in range(common_slots))), ",").cast("array<long>")
     seen = _exploded(marked.where(F.pmod("key", F.lit(ONE_TEXT_IN)) == 0)).groupBy("ngram").count()
-    top = seen.groupBy(slot(F.col("ngram")).alias("slot")).agg(F.max(F.struct("count", "ngram")).alias("top")).select("slot", "top.ngram").collect()
-    ngrams_at = constant({r["slot"]: r["ngram"] for r in top}, lambda i: i + 1)
+    top = seen.groupBy(slot(F.col("ngram")).alias("slot")).agg(F.max(F.struct("count", "ngram")).alias("top")).select("slot", "top.ngram").toArrow()
+    ngrams_at = constant(dict(zip(top["slot"].to_pylist(), top["ngram"].to_pylist(), strict=True)), lambda i: i + 1)
     is_common = lambda ngram: F.get(ngrams_at, slot(ngram)).eqNullSafe(ngram)
     # All others add up in the row of NULL, so the same pass gives the totals.
     common = _exploded(marked, "trusted").groupBy(F.when(is_common(F.col("ngram")), F.col("ngram")).alias("ngram")).agg(F.count("*").alias("n_all"), F.count("trusted").alias("n_trusted"))
-    common = spark.createDataFrame(common.collect(), "ngram long, n_all long, n_trusted long")  # a row per slot at most
-    n_all, n_trusted = (n or 0 for n in common.agg(F.sum("n_all"), F.sum("n_trusted")).first())
-    weight = _weight(F.col("n_all"), F.col("n_trusted"), n_trusted / max(n_all, 1), smoothing).alias("weight")
-    weights_at = constant({r["slot"]: r["weight"] for r in common.where("ngram is not null").select(slot(F.col("ngram")).alias("slot"), weight).collect()}, lambda i: 0)
+    common = common.select(F.coalesce(slot(F.col("ngram")), F.lit(-1)).alias("slot"), "n_all", "n_trusted").toArrow()  # a row per slot at most
+    n_all, n_trusted = (common[name].to_numpy() for name in ("n_all", "n_trusted"))
+    part = n_trusted.sum() / max(n_all.sum(), 1)
+    found = np.rint(_log_ratio(np.log, n_all, n_trusted, part, smoothing) * UNIT).astype(np.int64)
+    weights_at = constant(dict(zip(common["slot"].to_pylist(), found.tolist(), strict=True)), lambda i: 0)
 
     same = Window.partitionBy("ngram")
     rare = _exploded(marked, "key", "trusted").where(~is_common(F.col("ngram")))
-    rare = rare.select("key", F.count("*").over(same).alias("n_all"), F.count("trusted").over(same).alias("n_trusted")).select("key", weight)
+    rare = rare.select("key", F.count("*").over(same).alias("n_all"), F.count("trusted").over(same).alias("n_trusted"))
+    weight = F.round(_log_ratio(F.log, F.col("n_all"), F.col("n_trusted"), float(part), smoothing) * UNIT).cast("long")
+    rare = rare.select("key", weight.alias("weight"))
     # Repeated rows share a key; their mean is that of each.  Stored first, so that a small table needn't shuffle the texts.
     folder = run_folder(spark, "ngrams")
     rare.groupBy("key").agg((F.sum("weight") / F.count("*")).alias("rare_mean")).write.parquet(folder)

@@ -47,7 +47,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     seen = _table(spark, folder, "labels").where(~toxicity.held_out(F.col("doc_id")))
     prior = seen.agg(F.avg("toxic")).first()[0] or 0.0
-    model = toxicity.train(docs.where(~toxicity.held_out(F.col("doc_id"))), seen.where("toxic = 1"), min(max(prior, 0.001), 0.999))
+    model = toxicity.train(docs, seen.where("toxic = 1"), seen, min(max(prior, 0.001), 0.999))
     scored = toxicity.with_scores(docs, model)
     return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import saved
+
 GRAM_BYTES = 5
 HASH_BITS = 22
 # A model is fitted on at most so many texts of each kind and uses at most so many features.
@@ -76,35 +78,47 @@ def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
     return w[:-1], float(w[-1])
 
 
-def train(docs: DataFrame, toxic_ids: DataFrame, prior: float, max_positive: int = MAX_POSITIVE, max_unlabelled: int = MAX_UNLABELLED) -> Model:
-    """A model from the texts that ``toxic_ids`` (doc_id) confirms as toxic and from ``docs`` at large.
+def train(
+    docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFrame, prior: float, max_positive: int = MAX_POSITIVE, max_unlabelled: int = MAX_UNLABELLED
+) -> Model:
+    """A model from the texts that ``toxic_ids`` (doc_id) confirms as toxic and from those of ``unlabelled_ids``, a mixture.
 
-    Both samples are the documents whose hashed ids come first, so they don't depend on the order of
-    rows.  Without any confirmed text, every document scores the prior.
+    ``prior`` is the toxic share of the mixture.  Both samples are the documents whose hashed ids come first, so they don't
+    depend on the order of rows.  Without any confirmed text, every document scores the prior.  Only counts and the
+    chosen features of the sampled texts leave the executors, however long the texts are.
     """
     first = lambda ids, n: ids.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit(SEED)), "doc_id").limit(n)
-    chosen = first(toxic_ids, max_positive).withColumn("positive", F.lit(True)).union(first(docs, max_unlabelled).withColumn("positive", F.lit(False)))
+    chosen = first(toxic_ids, max_positive).withColumn("positive", F.lit(True)).union(first(unlabelled_ids, max_unlabelled).withColumn("positive", F.lit(False)))
+    # The chosen ids are bounded by the two sample sizes.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("positive", "text").transform(saved)
 
-    def unique_grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"positive": frame["positive"], "grams": [np.unique(grams(t)).astype(np.int32).tobytes() for t in frame["text"]]})
+            for kind, texts in frame.groupby("positive")["text"]:
+                n = sum(np.bincount(np.unique(grams(t)), minlength=1 << HASH_BITS) for t in texts)
+                yield pd.DataFrame({"positive": kind, "gram": np.flatnonzero(n), "n": n[n > 0]})
 
-    # The chosen ids are bounded by the two sample sizes.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("positive", "text").mapInPandas(unique_grams, "positive boolean, grams binary").collect()
-    kinds = [[np.frombuffer(r["grams"], dtype=np.int32) for r in sample if r["positive"] is kind] for kind in (True, False)]
-    if not all(kinds):
+    sizes = {r["positive"]: r["count"] for r in sample.groupBy("positive").count().collect()}
+    if len(sizes) < 2:
         return Model(np.empty(0, dtype=np.int64), np.empty(0), float(np.log(prior / (1 - prior))))
-    share = [np.bincount(np.concatenate(k), minlength=1 << HASH_BITS) / len(k) for k in kinds]
-    lift = (share[0] - share[1]) / np.sqrt((share[0] + share[1]) / 2 + 1 / len(kinds[0]))
-    features = np.argsort(-lift, kind="stable")[:MAX_FEATURES]
-    features = np.sort(features[lift[features] > 0])
-    chosen_grams = np.full(1 << HASH_BITS, -1)
-    chosen_grams[features] = np.arange(len(features))
-    matrices = [np.zeros((len(k), len(features)), dtype=np.float32) for k in kinds]
-    for matrix, texts in zip(matrices, kinds, strict=True):
-        for row, found in zip(matrix, texts, strict=True):
-            places = chosen_grams[found]
-            row[places[places >= 0]] = 1
+    share = lambda kind: F.sum(F.when(F.col("positive") == kind, F.col("n")).otherwise(0)) / sizes[kind]
+    shares = sample.mapInPandas(count_grams, "positive boolean, gram long, n long").groupBy("gram").agg(share(True).alias("toxic"), share(False).alias("others"))
+    lift = (F.col("toxic") - F.col("others")) / F.sqrt((F.col("toxic") + F.col("others")) / 2 + 1 / sizes[True])
+    best = shares.select("gram", lift.alias("lift")).where("lift > 0").orderBy(F.desc("lift"), "gram").limit(MAX_FEATURES).collect()
+    features = np.sort(np.array([r["gram"] for r in best], dtype=np.int64))
+
+    def features_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"positive": frame["positive"], "places": [np.flatnonzero(np.isin(features, grams(t))) for t in frame["text"]]})
+
+    rows = sample.mapInPandas(features_of, "positive boolean, places array<int>").collect()
+    matrices = []
+    for kind in (True, False):
+        texts = [r["places"] for r in rows if r["positive"] is kind]
+        matrix = np.zeros((len(texts), len(features)), dtype=np.float32)
+        for row, places in zip(matrix, texts, strict=True):
+            row[places] = 1
+        matrices.append(matrix)
     weights, bias = fit_non_negative(*matrices, prior)
     return Model(features, weights, bias)
 

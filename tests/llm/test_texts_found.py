@@ -89,11 +89,11 @@ def test_classifier_finds_held_out_toxic_texts(spark):
     draw = random.Random(3)
     texts = [" ".join(draw.choice("red green blue stone river hill tree".split()) + str(draw.randint(0, 50)) for _ in range(30)) + " gronkel" * (i % 5 == 0) for i in range(600)]
     docs = spark.createDataFrame(list(enumerate(texts)) + [(1000, None), (1001, "")], "doc_id long, text string")
-    model = toxicity.train(docs, docs.where("doc_id < 300 and doc_id % 5 = 0"), prior=0.2)
+    model = toxicity.train(docs, docs.where("doc_id < 300 and doc_id % 5 = 0"), docs.where("doc_id < 300"), prior=0.2)
     found = {r.doc_id: r.score for r in toxicity.with_scores(docs, model).collect()}
     assert np.mean([(found[i] >= 0.5) == (i % 5 == 0) for i in range(300, 600)]) > 0.95
     assert 0 <= found[1000] == found[1001] < 0.5
-    assert set(toxicity.with_scores(docs, toxicity.train(docs, docs.limit(0), 0.2)).toPandas().score.round(6)) == {0.2}
+    assert set(toxicity.with_scores(docs, toxicity.train(docs, docs.limit(0), docs, 0.2)).toPandas().score.round(6)) == {0.2}
 
 
 def test_only_the_text_with_the_item_goes(spark):
