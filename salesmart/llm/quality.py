@@ -20,6 +20,8 @@ from salesmart.session import run_folder
 # The commonest n-grams, at most this many, are looked up in place; all others are shuffled.  Which ones they are is
 # read off one text in so many.  Neither number changes the result.
 COMMON_SLOTS = 1 << 15
+# Tables of a number per document are sent to all executors up to so many rows, and joined by a shuffle beyond.
+BROADCAST_ROWS = 1_000_000
 ONE_TEXT_IN = 16
 # Log ratios are summed as whole billionths, so the sums don't depend on the order of rows.
 UNIT = 1_000_000_000
@@ -70,8 +72,12 @@ def _pairs(items: Column) -> Column:
 
 
 def _ngrams(pair: Column) -> tuple[Column, Column]:
-    """Hashes of a single word and of the pair it starts."""
-    return pair["word"], F.xxhash64(pair)
+    """Hashes of a single word and of the pair it starts, of 48 bits each: two bytes less to shuffle for every n-gram."""
+    return F.shiftrightunsigned(pair["word"], 16), F.shiftrightunsigned(F.xxhash64(pair), 16)
+
+
+def _shared_if_small(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
 
 
 def _exploded(docs: DataFrame, *columns: Column | str) -> DataFrame:
@@ -104,19 +110,19 @@ def judge_quality(
     ``trusted`` names the trusted documents by doc_id; ids it repeats or that no document has change nothing.
     ``common_slots`` changes the cost, not the result.
     """
-    spark, key = docs.sparkSession, lambda row: F.xxhash64(row["doc_id"], row["text"])
+    spark, key = docs.sparkSession, lambda row: F.xxhash64(row["doc_id"], row["text"]).bitwiseAND(F.lit(-2))
     judged = docs.select(F.struct("*").alias("doc"))
     for name, column in text_statistics(F.col("doc.text")).items():
         judged = judged.withColumn(name, column)
     judged = judged.select("doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", _pairs(F.col("hashes")).alias("pairs"))
     trusted_ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True))
-    marked = docs.select("doc_id", "text", key(docs).alias("key")).join(trusted_ids, "doc_id", "left")
+    marked = docs.select("doc_id", "text", key(docs).alias("key")).join(_shared_if_small(trusted_ids), "doc_id", "left")
 
     # One n-gram per slot, the commonest: a table of fixed size that answers for most words of a text.
     # An empty slot holds a hash that belongs to another one.  Written as text, each column folds into one array constant.
     slot = lambda ngram: F.pmod(ngram, F.lit(common_slots)).cast("int")
     constant = lambda slots, default: F.split(F.lit(",".join(str(slots.get(i, default(i))) for i in range(common_slots))), ",").cast("array<long>")
-    seen = _exploded(marked.where(F.pmod("key", F.lit(ONE_TEXT_IN)) == 0)).groupBy("ngram").count()
+    seen = _exploded(marked.where(F.pmod("key", F.lit(2 * ONE_TEXT_IN)) == 0)).groupBy("ngram").count()
     top = seen.groupBy(slot(F.col("ngram")).alias("slot")).agg(F.max(F.struct("count", "ngram")).alias("top")).select("slot", "top.ngram").toArrow()
     ngrams_at = constant(dict(zip(top["slot"].to_pylist(), top["ngram"].to_pylist(), strict=True)), lambda i: i + 1)
     is_common = lambda ngram: F.get(ngrams_at, slot(ngram)).eqNullSafe(ngram)
@@ -129,14 +135,16 @@ def judge_quality(
     weights_at = constant(dict(zip(common["slot"].to_pylist(), found.tolist(), strict=True)), lambda i: 0)
 
     same = Window.partitionBy("ngram")
-    rare = _exploded(marked, "key", "trusted").where(~is_common(F.col("ngram")))
-    rare = rare.select("key", F.count("*").over(same).alias("n_all"), F.count("trusted").over(same).alias("n_trusted"))
+    # The lowest bit of the key, otherwise 0, says whether the document is trusted.
+    flagged = marked.withColumn("key", F.col("key") + F.when(F.col("trusted"), 1).otherwise(0))
+    rare = _exploded(flagged, "key").where(~is_common(F.col("ngram")))
+    rare = rare.select(F.col("key").bitwiseAND(F.lit(-2)).alias("key"), F.count("*").over(same).alias("n_all"), F.sum(F.col("key").bitwiseAND(F.lit(1))).over(same).alias("n_trusted"))
     weight = F.round(_log_ratio(F.log, F.col("n_all"), F.col("n_trusted"), float(part), smoothing) * UNIT).cast("long")
     rare = rare.select("key", weight.alias("weight"))
-    # Repeated rows share a key; their mean is that of each.  Stored first, so that a small table needn't shuffle the texts.
+    # Repeated rows share a key; their mean is that of each.
     folder = run_folder(spark, "ngrams")
     rare.groupBy("key").agg((F.sum("weight") / F.count("*")).alias("rare_mean")).write.parquet(folder)
-    rare = spark.read.parquet(folder)
+    rare = _shared_if_small(spark.read.parquet(folder))
 
     none = F.struct(F.lit(0).cast("long").alias("sum"), F.lit(0).alias("n"))
     add = lambda acc, ngram: F.when(is_common(ngram), F.struct((acc["sum"] + F.get(weights_at, slot(ngram))).alias("sum"), (acc["n"] + 1).alias("n"))).otherwise(acc)
