@@ -22,6 +22,7 @@ from salesmart.operators import clustering as C
 from salesmart.operators import cleaning as K
 from salesmart.operators import quality as Q
 from salesmart.operators import reports as R
+from salesmart.operators import duplicates, recommendations, sequences
 from salesmart.operators.features import rfm_features as _rfm, standardize as _standardize
 from salesmart.operators.projection import axes_frame, fit_axes, project
 from salesmart.plans import export as E
@@ -713,3 +714,20 @@ def buyers_in_any_period(spark: SparkSession, source_dir: str, periods: list[tup
     path = run_folder(spark, "daily-buyers")
     behaviour.daily_buyer_sketches(_star(spark, source_dir).facts).write.parquet(path)
     return behaviour.buyers_in_periods(spark.read.parquet(path), periods)
+
+
+def duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of customers with nearly the same name and address, for review and merging."""
+    return duplicates.duplicate_customers(read_feed(spark, source_dir, "customer_feed"))
+
+
+def next_category_sequences(spark: SparkSession, source_dir: str, min_percentage: float = 25) -> DataFrame:
+    """Which category buyers turn to after one or two others."""
+    star = _star(spark, source_dir)
+    purchases = star.facts.join(star.dim_products, "product_id").select("customer_id", "category", "sale_date")
+    return sequences.next_category_sequences(purchases, min_percentage)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2025, 10, 2)) -> DataFrame:
+    """Ten products for every buyer that they haven't bought yet."""
+    return recommendations.recommend_products(_stored_facts(_star(spark, source_dir)), as_of)

@@ -40,7 +40,7 @@ PLAIN = [
     "monthly_segment_revenue", "cohort_activity", "top_products_per_category", "customer_lifetime_summary",
     "repriced_revenue_impact", "null_audit", "key_audit", "orphan_audit", "late_arrival_audit",
     "date_format_audit", "row_count_audit", "segment_coverage", "segment_migration", "pareto_share",
-    "revenue_restatement", "product_affinity", "time_to_second_purchase", "revenue_anomalies",
+    "revenue_restatement", "product_affinity", "time_to_second_purchase", "revenue_anomalies", "next_category_sequences",
 ]
 ALL = PLAIN + sorted(STATEMENT)
 ODD = PLAIN + ["load_star_schema", "stream_load_transactions", "export_csv_extracts"]
