@@ -4,10 +4,27 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.schema import FEATURES
+from salesmart.schema import FEATURES, PRICE
+
+
+def sales_totals(sales: DataFrame, *by: Column | str) -> DataFrame:
+    """Sales added up per customer and ``by``: their number (``orders``), units, price and last day.
+
+    Has the columns that customer reports and RFM scores read from the facts, so they give the same results from
+    far fewer rows.
+    """
+    return sales.groupBy("customer_id", *by).agg(
+        F.count("*").alias("orders"), F.sum("units_sold").alias("units_sold"),
+        F.sum("total_price").cast(PRICE).alias("total_price"), F.max("sale_date").alias("sale_date"),
+    )
+
+
+def order_count(sales: DataFrame) -> Column:
+    """Number of sales in a group of facts, or of facts added up by ``sales_totals``."""
+    return F.sum("orders") if "orders" in sales.columns else F.count("*")
 
 
 def rfm_features(facts: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
@@ -23,7 +40,7 @@ def rfm_features(facts: DataFrame, as_of: dt.date | str | None = None) -> DataFr
         sales = facts.where(F.col("sale_date") <= F.lit(as_of).cast("date"))
     per_buyer = sales.groupBy("customer_id").agg(
         F.max("sale_date").alias("last_sale"),
-        F.count(F.lit(1)).alias("frequency"),
+        order_count(sales).alias("frequency"),
         F.sum("total_price").alias("monetary"),
     )
     if as_of is None:

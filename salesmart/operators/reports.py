@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salesmart.functions.dates import month_text
+from salesmart.operators.features import order_count
 from salesmart.session import checkpoint_root
 
 # Type of summed money: a sum of decimal(18,4) prices, re-summed across levels.
@@ -52,7 +53,7 @@ def category_revenue_share(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 def _spend_per_customer(facts: DataFrame) -> DataFrame:
     return facts.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders"),
+        order_count(facts).alias("orders"),
         F.sum("units_sold").alias("units"),
         F.sum("total_price").alias("spent"),
     )
@@ -282,13 +283,12 @@ def segment_counts(labelled: DataFrame) -> DataFrame:
     )
 
 
-def segment_category_mix(facts: DataFrame, labelled: DataFrame, products: DataFrame) -> DataFrame:
+def segment_category_mix(sales: DataFrame, labelled: DataFrame) -> DataFrame:
     """Revenue, units and distinct buyers per persona and category, and each category's share of
-    its persona's revenue."""
+    its persona's revenue.  ``sales`` carry their category."""
     per_pair = (
-        facts.select("customer_id", "product_id", "units_sold", "total_price")
+        sales.select("customer_id", "category", "units_sold", "total_price")
         .join(labelled.select("customer_id", "segment"), "customer_id")
-        .join(products.select("product_id", "category"), "product_id")
         .groupBy("segment", "category")
         .agg(
             F.sum("total_price").alias("revenue"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart import schema as S
+from salesmart.functions.dates import month_text
 from salesmart.operators import approx as A
 from salesmart.operators import behaviour, restatement
 from salesmart.operators import clustering as C
@@ -23,7 +24,7 @@ from salesmart.operators import cleaning as K
 from salesmart.operators import quality as Q
 from salesmart.operators import reports as R
 from salesmart.operators import duplicates, recommendations, sequences
-from salesmart.operators.features import rfm_features as _rfm, standardize as _standardize
+from salesmart.operators.features import rfm_features as _rfm, sales_totals, standardize as _standardize
 from salesmart.operators.projection import axes_frame, fit_axes, project
 from salesmart.plans import export as E
 from salesmart.plans import returning_buyers
@@ -59,13 +60,19 @@ class _SavedModel:
 
     Built from the feeds, or from the tables of a loaded ``store`` when one is given.  Personas
     and map axes are computed on first use, so a report pays only for what it shows.  Reports that
-    read the sales themselves, not only the buyers' scores, ask for ``with_facts`` to share one copy.
+    read sales as well as scores name what they need per customer in ``sales_by`` (month, category or
+    nothing more); scores and report then share those sums.  ``with_facts`` shares a copy of every sale.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, store: StarStore | None = None, with_facts: bool = False):
+    def __init__(self, spark: SparkSession, source_dir: str, store: StarStore | None = None, with_facts: bool = False, sales_by: list[str] | None = None):
         if store is None:
             star = _star(spark, source_dir)
             self.facts = _stored_facts(star) if with_facts else star.facts
+            if sales_by is not None:
+                sales = star.facts.withColumn("month", month_text(F.col("sale_date")))
+                if "category" in sales_by:
+                    sales = sales.join(star.products.select("product_id", "category"), "product_id")
+                self.facts = saved(sales_totals(sales, *sales_by))
             self.dim_customers = star.customers
             self.products = star.products
             self.dim_products = star.dim_products
@@ -317,7 +324,7 @@ def score_with_saved_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers per (earlier persona, new persona) pair, and how many of them bought."""
-    model = _SavedModel(spark, source_dir, with_facts=True)
+    model = _SavedModel(spark, source_dir, sales_by=[])
     previous = model.dim_customers.select("customer_id", F.col("segment").alias("previous_segment"))
     new = model.customers().select("customer_id", F.col("segment").alias("new_segment"))
     buyers = model.facts.select("customer_id").distinct().withColumn("bought", F.lit(1))
@@ -381,7 +388,7 @@ def category_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_spending(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spending by persona."""
-    model = _SavedModel(spark, source_dir, with_facts=True)
+    model = _SavedModel(spark, source_dir, sales_by=[])
     return R.segment_spending(model.customers(), model.facts)
 
 
@@ -392,7 +399,7 @@ def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten highest-spending customers."""
-    model = _SavedModel(spark, source_dir, with_facts=True)
+    model = _SavedModel(spark, source_dir, sales_by=[])
     return R.top_customers(model.customers(), model.facts)
 
 
@@ -447,19 +454,19 @@ def segment_scatter(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pareto_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue share of the top fifth of customers, by persona."""
-    model = _SavedModel(spark, source_dir, with_facts=True)
+    model = _SavedModel(spark, source_dir, sales_by=[])
     return R.pareto_share(model.customers(), model.facts)
 
 
 def segment_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, units and buyers per persona and category."""
-    model = _SavedModel(spark, source_dir, with_facts=True)
-    return R.segment_category_mix(model.facts, model.labelled(), model.products)
+    model = _SavedModel(spark, source_dir, sales_by=["category"])
+    return R.segment_category_mix(model.facts, model.labelled())
 
 
 def monthly_segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue and buyers per persona."""
-    model = _SavedModel(spark, source_dir, with_facts=True)
+    model = _SavedModel(spark, source_dir, sales_by=["month"])
     return R.monthly_segment_revenue(model.facts, model.labelled())
 
 
@@ -514,7 +521,7 @@ def orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers, personas among them, and unlabelled buyers after write-back."""
-    model = _SavedModel(spark, source_dir, with_facts=True)
+    model = _SavedModel(spark, source_dir, sales_by=[])
     return Q.segment_coverage(model.customers(), model.facts)
 
 

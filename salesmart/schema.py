@@ -95,5 +95,8 @@ AT_RISK = "At Risk / Hibernating"
 PERSONAS = [VIP, LOYAL, NEW, AT_RISK]
 UNSEGMENTED = "Unsegmented"
 
+# Values of columns that a batch of rows may leave out.
+COLUMN_DEFAULTS = {"segment": UNSEGMENTED}
+
 # Feature order of the RFM model.
 FEATURES = ["recency", "frequency", "monetary"]

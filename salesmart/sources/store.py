@@ -128,12 +128,13 @@ class StarStore:
         """Append ``batch`` only if it is complete and adds no duplicate key (or duplicate unique
         value); otherwise reject it whole and leave the table unchanged.
 
-        Columns added to the table later are NULL in the new rows.  The keys that led to a
+        A batch without ``segment`` gets the default, ``Unsegmented``.  Columns added to the table later are NULL in the new rows.  The keys that led to a
         rejection are stored as the table ``<table>_repeated_<key>``.
         """
         keys = S.TABLE_KEYS[table]
         schema = S.STAR_TABLES[table]
-        batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        left_out = {c: F.lit(v) for c, v in S.COLUMN_DEFAULTS.items() if c not in batch.columns}
+        batch = batch.withColumns(left_out).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         check_complete({table: batch})
         if not self.exists(table):
             self.create_star_schema()

@@ -77,6 +77,12 @@ def test_append_keeps_added_columns_and_ignores_unfinished_ones(spark, loaded, s
     assert store.read("dim_customers").count() == 9
 
 
+def test_customers_without_a_segment_get_the_default(spark, loaded, scratch):
+    store = StarStore(spark, scratch)
+    store.append("dim_customers", loaded.read("dim_customers").limit(3).drop("segment"))
+    assert [r.segment for r in store.read("dim_customers").collect()] == ["Unsegmented"] * 3
+
+
 def test_rejected_append_keeps_every_repeated_key(spark, loaded, scratch):
     store = StarStore(spark, scratch)
     facts = loaded.read("fact_sales").orderBy("sale_id").limit(30).checkpoint()
