@@ -364,8 +364,9 @@ def customer_lifetime_summary(facts: DataFrame, customers: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("orders"),
         F.sum("units_sold").cast("bigint").alias("units"),
         F.sum("total_price").alias("spent"),
-        F.count_distinct("product_id").alias("distinct_products"),
-        F.count_distinct(month_text(F.col("sale_date"))).alias("active_months"),
+        # Sets no longer than the catalogue and the calendar; distinct counts would copy every sale twice.
+        F.size(F.collect_set("product_id")).cast("bigint").alias("distinct_products"),
+        F.size(F.collect_set(month_text(F.col("sale_date")))).cast("bigint").alias("active_months"),
     )
     return per_buyer.join(customers.select("customer_id", "joined_date"), "customer_id", "left").select(
         "customer_id", "first_sale", "last_sale", "orders", "units", "spent",
