@@ -1,17 +1,19 @@
 """The Parquet star-schema store.
 
-A table is a folder of snapshot folders ``<location>/<table>/<n>``; the current snapshot is the
-highest-numbered one that holds Spark's ``_SUCCESS`` marker, which the job commit writes last.
-Overwrites and keyed updates write snapshot ``n + 1`` (a plan may read snapshot ``n`` while it
-writes), so a stopped job never exposes a half-written table and a rerun simply commits again.
-An append is a folder of its own beside its snapshot, ``<n>-<k>``, and counts once it holds the
-marker too.  It has every column the table has by then, so the newest folder tells the schema, and
-adding a column takes no more than an empty append.  Paths go through the Hadoop file-system API,
-so the store works on any file system the cluster mounts.
+A table is a folder of snapshots ``<location>/<table>/<n>``, each a Parquet table partitioned by
+``batch``.  Overwrites and keyed updates write snapshot ``n + 1`` (a plan may read snapshot ``n``
+while it writes), which counts once the job's ``_SUCCESS`` marker is there, so a stopped job never
+exposes a half-written table and a rerun simply commits again.  A batch of further rows is one more
+partition of the current snapshot, which Spark's dynamic partition overwrite puts in place as a
+whole; the same batch written again replaces itself.  Columns are added through Parquet's schema
+merging.  Paths go through the Hadoop file-system API, so the store works on any file system the
+cluster mounts.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,10 @@ from salesmart import schema as S
 from salesmart.operators.quality import null_audit
 
 SNAPSHOT_DIGITS = 6
+# The partition that a snapshot starts with.
+FIRST_BATCH = "batch=first"
+# Only these tables gain columns: merging schemas reads every file's footer, which the facts are spared.
+DIMENSIONS = ("dim_customers", "dim_products")
 
 
 class StoreError(RuntimeError):
@@ -46,32 +52,20 @@ class StarStore:
     def _table_dir(self, table: str) -> str:
         return f"{self.location}/{table}"
 
-    def _folders(self, table: str) -> list[str]:
-        """Names of the table's folders in order, finished or not."""
+    def _snapshots(self, table: str) -> list[int]:
         path = self._Path(self._table_dir(table))
         if not self._fs.exists(path):
             return []
-        return sorted(s.getPath().getName() for s in self._fs.listStatus(path) if s.isDirectory())
-
-    def _snapshots(self, table: str) -> list[int]:
-        return [int(name) for name in self._folders(table) if name.isdigit()]
-
-    def _committed(self, path: str) -> bool:
-        return bool(self._fs.exists(self._Path(f"{path}/_SUCCESS")))
+        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(path) if s.isDirectory())
 
     def current_path(self, table: str) -> str | None:
         """Folder of the table's current committed snapshot, or None."""
         for number in reversed(self._snapshots(table)):
             path = f"{self._table_dir(table)}/{number:0{SNAPSHOT_DIGITS}d}"
-            if self._committed(path):
+            if self._fs.exists(self._Path(f"{path}/{FIRST_BATCH}/_SUCCESS")):
                 return path
         return None
 
-    def _appends(self, table: str, snapshot: str) -> list[str]:
-        """Folders appended to a snapshot, finished or not."""
-        start = snapshot.rsplit("/", 1)[-1] + "-"
-        return [f"{self._table_dir(table)}/{name}" for name in self._folders(table) if name.startswith(start)]
-
     def _next_path(self, table: str) -> str:
         numbers = self._snapshots(table)
         following = (numbers[-1] + 1) if numbers else 1
@@ -90,8 +84,7 @@ class StarStore:
         path = self.current_path(table)
         if path is None:
             raise StoreError(f"table {table} does not exist in the store at {self.location}")
-        parts = [path, *filter(self._committed, self._appends(table, path))]
-        df = self.spark.read.schema(self.spark.read.parquet(parts[-1]).schema).parquet(*parts)
+        df = self.spark.read.option("mergeSchema", table in DIMENSIONS).parquet(path).drop("batch")
         return df.select(*columns) if columns else df
 
     # ------------------------------------------------------------------ writes
@@ -104,32 +97,41 @@ class StarStore:
 
     def overwrite(self, table: str, df: DataFrame) -> str:
         """Commit ``df`` as the table's new snapshot; returns its folder."""
-        path = self._next_path(table)
+        path = f"{self._next_path(table)}/{FIRST_BATCH}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def write_batch(self, table: str, rows: DataFrame, batch: str) -> None:
+        """Add ``rows`` to a stored table as its partition ``batch``, replacing that partition if it exists."""
+        parts = rows.withColumn("batch", F.lit(batch)).write.mode("overwrite").partitionBy("batch")
+        parts.option("partitionOverwriteMode", "dynamic").parquet(self.current_path(table))
+
+    def last_batch(self, table: str) -> int | None:
+        """The highest number among the batches with rows, or None."""
+        if not self.exists(table):
+            return None
+        return self.spark.read.parquet(self.current_path(table)).agg(F.max(F.col("batch").try_cast("long"))).first()[0]
+
     def add_missing_columns(self, table: str, columns: dict[str, T.DataType]) -> DataFrame:
-        """Add each nullable column that the table lacks (checked one by one).  A newly added
+        """Add each nullable column that a dimension lacks (checked one by one).  A newly added
         column is NULL in every row; stored rows are not rewritten."""
+        if table not in DIMENSIONS:
+            raise StoreError(f"columns can be added to {DIMENSIONS} only, not to {table}")
         current = self.read(table)
-        missing = {c: t for c, t in columns.items() if c not in current.columns}
-        if missing:
-            added = [T.StructField(c, t) for c, t in missing.items()]
-            self._write_append(table, self.spark.createDataFrame([], T.StructType([*current.schema.fields, *added])))
+        added = [T.StructField(c, t) for c, t in columns.items() if c not in current.columns]
+        if added:
+            # A file without rows is enough to carry the wider schema.
+            wider = self.spark.createDataFrame([], T.StructType([*current.schema.fields, *added]))
+            wider.write.mode("append").parquet(f"{self.current_path(table)}/{FIRST_BATCH}")
         return self.read(table)
 
-    def _write_append(self, table: str, rows: DataFrame) -> None:
-        snapshot = self.current_path(table)
-        appends = self._appends(table, snapshot)
-        following = int(appends[-1].rsplit("-", 1)[-1]) + 1 if appends else 1
-        rows.write.mode("errorifexists").parquet(f"{snapshot}-{following:0{SNAPSHOT_DIGITS}d}")
-
     def append(self, table: str, batch: DataFrame) -> None:
         """Append ``batch`` only if it is complete and adds no duplicate key (or duplicate unique
         value); otherwise reject it whole and leave the table unchanged.
 
-        A batch without ``segment`` gets the default, ``Unsegmented``.  Columns added to the table later are NULL in the new rows.  The keys that led to a
-        rejection are stored as the table ``<table>_repeated_<key>``.
+        A batch without ``segment`` gets the default, ``Unsegmented``.  Columns added to the table
+        later are NULL in the new rows.  The keys that led to a rejection are stored as the table
+        ``<table>_repeated_<key>``.
         """
         keys = S.TABLE_KEYS[table]
         schema = S.STAR_TABLES[table]
@@ -150,8 +152,7 @@ class StarStore:
                 self.overwrite(rejected, clashes)
                 shown = ", ".join(str(tuple(r)) for r in examples)
                 raise RepeatedKeys(f"batch rejected: {table} would repeat {columns}, such as {shown}; all are in {rejected}")
-        added = [F.lit(None).cast(f.dataType).alias(f.name) for f in stored.schema.fields if f.name not in batch.columns]
-        self._write_append(table, batch.select("*", *added))
+        self.write_batch(table, batch, uuid.uuid4().hex)
 
 
 def check_complete(tables: dict[str, DataFrame]) -> None:

@@ -1,11 +1,7 @@
-"""Streaming sources over feed folders, and the append-only change log the stream jobs keep.
+"""Streaming sources over feed folders.
 
 A feed arrives as Parquet files named ``<feed>*.parquet`` in a folder; the file source reads new
-files in arrival order, a bounded number per micro-batch.  Each micro-batch is appended to a log
-under the store as its own folder named after the batch id and written with overwrite, so a
-batch replayed after a failure replaces its own folder: nothing is lost or applied twice.
-Current values are read from the log by keeping the latest version per key, which is what the
-batch operators already do, so every revision (late record or correction) is picked up.
+files in arrival order, a bounded number per micro-batch.
 """
 
 from __future__ import annotations
@@ -13,12 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from salesmart import schema as S
-from salesmart.sources.store import StarStore
-
-BATCH_DIGITS = 12
 
 
 def feed_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -31,47 +23,6 @@ def feed_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch
     )
 
 
-class ChangeLog:
-    """Append-only log of micro-batches under ``<store>/<name>_log/<batch id>``."""
-
-    def __init__(self, store: StarStore, name: str, schema: T.StructType):
-        self.store = store
-        self.root = f"{store.location}/{name}_log"
-        self.schema = schema
-
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch; a replay of the same batch id overwrites its own folder."""
-        batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/{batch_id:0{BATCH_DIGITS}d}"
-        )
-
-    def committed(self) -> list[str]:
-        """Folders of the batches whose write completed."""
-        fs, Path = self.store._fs, self.store._Path
-        root = Path(self.root)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            path = status.getPath()
-            if status.isDirectory() and path.getName().isdigit() and fs.exists(Path(path, "_SUCCESS")):
-                out.append(path.toString())
-        return sorted(out)
-
-    def last_batch(self) -> int | None:
-        """Id of the newest complete batch."""
-        paths = self.committed()
-        return int(paths[-1].rsplit("/", 1)[-1]) if paths else None
-
-    def read(self) -> DataFrame:
-        """Every logged row (empty when nothing is logged yet)."""
-        paths = self.committed()
-        spark = self.store.spark
-        if not paths:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(*paths)
-
-
 def run_stream(
     source: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -1,6 +1,7 @@
 """Stream jobs over the transaction and customer feeds.
 
-Transactions: every micro-batch is appended to the change log, and every ``refresh_every``
+Transactions: every micro-batch is stored as a partition of the change log, named after its id, so a
+batch replayed after a failure replaces itself: nothing is lost or applied twice.  Every ``refresh_every``
 batches (and when the stream catches up) the requested outputs are refreshed from the current
 versions in the log with the same operators as the batch load, so a
 late record or a correction revises facts, monthly totals, buyer scores and quarantine counts
@@ -24,9 +25,10 @@ from salesmart.plans.incremental import upsert_customers
 from salesmart.plans.load import materialised
 from salesmart.sources.feeds import read_feed
 from salesmart.sources.store import StarStore
-from salesmart.streaming.feeds import ChangeLog, feed_stream, run_stream
+from salesmart.streaming.feeds import feed_stream, run_stream
 
 OUTPUTS = ("facts", "monthly_revenue", "rfm", "quarantine_counts")
+LOG = "transactions_log"
 # The newest batch that the outputs include.
 REFRESHED = "stream_refreshed"
 
@@ -47,18 +49,19 @@ class TransactionStream:
         self.store = store
         self.outputs = tuple(outputs)
         self.refresh_every = max(1, int(refresh_every))
-        self.log = ChangeLog(store, "transactions", S.TRANSACTION_FEED)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch handler: log the batch, and refresh the outputs every ``refresh_every``
         batches (the log write is all a batch costs in between)."""
-        self.log.append(batch, batch_id)
+        if not self.store.exists(LOG):
+            self.store.overwrite(LOG, self.spark.createDataFrame([], S.TRANSACTION_FEED))
+        self.store.write_batch(LOG, batch.select(*S.TRANSACTION_FEED.fieldNames()), str(batch_id))
         if (batch_id + 1) % self.refresh_every == 0:
             self.refresh(batch_id)
 
     def star(self):
         return build_star_schema(
-            self.log.read(),
+            self.store.read(LOG),
             read_feed(self.spark, self.source_dir, "customer_feed"),
             read_feed(self.spark, self.source_dir, "product_feed"),
         )
@@ -107,8 +110,9 @@ class TransactionStream:
         batch; it may be one that an earlier run logged before it was stopped."""
         source = feed_stream(self.spark, self.source_dir, "transaction_feed", files_per_batch)
         query = run_stream(source, self.handle, checkpoint, available_now)
-        if available_now and self.log.last_batch() != self.refreshed():
-            self.refresh(self.log.last_batch())
+        logged, refreshed = self.store.last_batch(LOG), self.refreshed()
+        if available_now and logged is not None and (refreshed is None or logged > refreshed):
+            self.refresh(logged)
         return query
 
 

@@ -71,12 +71,20 @@ def test_append_keeps_added_columns_and_ignores_unfinished_ones(spark, loaded, s
     stored = store.read("dim_customers")
     assert stored.columns == [*first.columns, "pca_1", "pca_2"]
     assert stored.where("pca_1 = 1.5 and pca_2 is null").count() == 5 and stored.where("pca_1 is null").count() == 4
-    # A write that was stopped leaves files without the marker that ends a job.
-    unfinished = f"{store.current_path('dim_customers')}-000009"
-    stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(unfinished)
+    # Rows of a write that was stopped stay where Spark gathers them.
+    stored.write.parquet(f"{store.current_path('dim_customers')}/.spark-staging-1/batch=stopped")
     assert store.read("dim_customers").count() == 9
 
 
+def test_batch_written_again_replaces_itself(spark, scratch):
+    store = StarStore(spark, scratch)
+    assert store.last_batch("log") is None
+    store.overwrite("log", spark.createDataFrame([], "sale_id long"))
+    for batch, ids in (("0", [1, 2]), ("10", [3]), ("9", [4]), ("0", [1, 2])):
+        store.write_batch("log", spark.createDataFrame([(i,) for i in ids], "sale_id long"), batch)
+    assert _rows(store.read("log")) == [(1,), (2,), (3,), (4,)] and store.last_batch("log") == 10
+
+
 def test_customers_without_a_segment_get_the_default(spark, loaded, scratch):
     store = StarStore(spark, scratch)
     store.append("dim_customers", loaded.read("dim_customers").limit(3).drop("segment"))
