@@ -54,10 +54,10 @@ def centres_from_frame(centres: DataFrame) -> dict[int, Centre]:
 
 
 def assign_clusters(scaled: DataFrame, centres: dict[int, Centre]) -> DataFrame:
-    """Nearest centre of every buyer: ``customer_id``, ``cluster_id``, ``distance``."""
+    """Every buyer with the nearest centre: ``cluster_id`` and ``distance``."""
     near = nearest_centre(_z_cols(), centres)
     return scaled.select(
-        "customer_id",
+        "*",
         near.getField("cluster_id").alias("cluster_id"),
         F.sqrt(near.getField("d2")).alias("distance"),
     )
@@ -78,12 +78,10 @@ def variance_explained(scaled: DataFrame, centres: dict[int, Centre]) -> DataFra
     )
 
 
-def cluster_profile(assigned: DataFrame, rfm: DataFrame) -> DataFrame:
+def cluster_profile(assigned: DataFrame) -> DataFrame:
     """Size and plain means of the unscaled features of each cluster with buyers."""
     return (
-        assigned.select("customer_id", "cluster_id")
-        .join(rfm, "customer_id")
-        .groupBy("cluster_id")
+        assigned.groupBy("cluster_id")
         .agg(
             F.count(F.lit(1)).alias("customers"),
             F.avg(F.col("recency").cast("double")).alias("mean_recency"),
@@ -143,8 +141,8 @@ def persona_of(cluster_id: Column, personas: dict[int, str]) -> Column:
 
 
 def label_customers(assigned: DataFrame, personas: dict[int, str]) -> DataFrame:
-    """Every buyer with its cluster and persona."""
-    return assigned.select("customer_id", "cluster_id", persona_of(F.col("cluster_id"), personas).alias("segment"))
+    """Every buyer of a known cluster with its persona, ``segment``."""
+    return assigned.withColumn("segment", persona_of(F.col("cluster_id"), personas))
 
 
 # --------------------------------------------------------------------------- fitting

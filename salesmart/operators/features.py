@@ -65,7 +65,7 @@ def feature_moments(rfm: DataFrame) -> DataFrame:
 
 
 def standardize(rfm: DataFrame, moments: dict[str, float] | None = None) -> DataFrame:
-    """Z-score of each feature: (value - mean) / population deviation; 0 for a constant feature.
+    """``rfm`` with the z-score of each feature: (value - mean) / population deviation; 0 for a constant feature.
 
     ``moments`` (``<feature>_mean`` and ``<feature>_std``) may come from a saved model;
     otherwise they are computed over ``rfm`` as one scalar subquery (projected once as a
@@ -77,12 +77,12 @@ def standardize(rfm: DataFrame, moments: dict[str, float] | None = None) -> Data
         moment = {c: F.col("_moments").getField(c) for c in stats.columns}
     else:
         moment = {c: F.lit(float(v)) for c, v in moments.items()}
-    cols = ["customer_id"]
+    names, cols = rfm.drop("_moments").columns, []
     for name in FEATURES:
         mean, std = moment[f"{name}_mean"], moment[f"{name}_std"]
         z = F.when(std > 0, (F.col(name).cast("double") - mean) / std).otherwise(F.lit(0.0))
         cols.append(z.alias(f"{name}_z"))
-    return rfm.select(*cols)
+    return rfm.select(*names, *cols)
 
 
 Z_COLUMNS = [f"{name}_z" for name in FEATURES]

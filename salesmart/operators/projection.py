@@ -62,8 +62,8 @@ def fit_axes(scaled: DataFrame, components: int = 2) -> Axes:
 
 
 def project(scaled: DataFrame, axes: Axes) -> DataFrame:
-    """``pca_1``, ``pca_2``, ...: dot products of each buyer's z-vector with the axes."""
-    cols = ["customer_id"]
+    """Every buyer with ``pca_1``, ``pca_2``, ...: dot products of each buyer's z-vector with the axes."""
+    cols = ["*"]
     for n, vec in enumerate(axes.vectors, start=1):
         dot = None
         for c, w in zip(Z_COLUMNS, vec):

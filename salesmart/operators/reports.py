@@ -258,12 +258,10 @@ def segment_scatter(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", "customer_name", "segment", "pca_1", "pca_2")
 
 
-def persona_profile(labelled: DataFrame, rfm: DataFrame) -> DataFrame:
+def persona_profile(labelled: DataFrame) -> DataFrame:
     """Size and mean recency, frequency and spend of each persona."""
     return (
-        labelled.select("customer_id", "segment")
-        .join(rfm, "customer_id")
-        .groupBy("segment")
+        labelled.groupBy("segment")
         .agg(
             F.count(F.lit(1)).alias("customers"),
             F.avg(F.col("recency").cast("double")).alias("mean_recency"),

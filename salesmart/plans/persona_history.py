@@ -19,7 +19,7 @@ def store_personas(facts: DataFrame, as_of: dt.date, centres: dict[int, C.Centre
     """
     buyers = prepare_buyers(facts, as_of=as_of)
     assigned = C.assign_clusters(buyers.scaled, centres)
-    personas = C.label_customers(assigned, C.persona_map_from_profile(C.cluster_profile(assigned, buyers.rfm)))
+    personas = C.label_customers(assigned, C.persona_map_from_profile(C.cluster_profile(assigned)))
     dated = personas.select("customer_id", "segment", F.lit(as_of).cast("date").alias("as_of"))
     dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path)
     buyers.release()

@@ -24,7 +24,7 @@ from salesmart.operators import cleaning as K
 from salesmart.operators import quality as Q
 from salesmart.operators import reports as R
 from salesmart.operators import duplicates, recommendations, sequences
-from salesmart.operators.features import rfm_features as _rfm, sales_totals, standardize as _standardize
+from salesmart.operators.features import Z_COLUMNS, rfm_features as _rfm, sales_totals, standardize as _standardize
 from salesmart.operators.projection import axes_frame, fit_axes, project
 from salesmart.plans import export as E
 from salesmart.plans import returning_buyers
@@ -86,7 +86,7 @@ class _SavedModel:
     @cached_property
     def personas(self) -> dict[int, str]:
         try:
-            return C.persona_map_from_profile(C.cluster_profile(self.assigned(), self.buyers.rfm))
+            return C.persona_map_from_profile(C.cluster_profile(self.assigned()))
         except C.PersonaError as err:
             raise G.SegmentationError(str(err)) from err
 
@@ -203,12 +203,12 @@ def rfm_features_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def standardize_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Z-scores of the buyers' features."""
-    return _standardize(_rfm(_star(spark, source_dir).facts))
+    return _standardize(_rfm(_star(spark, source_dir).facts)).select("customer_id", *Z_COLUMNS)
 
 
 def assign_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nearest saved centre of every buyer."""
-    return _SavedModel(spark, source_dir).assigned()
+    return _SavedModel(spark, source_dir).assigned().select("customer_id", "cluster_id", "distance")
 
 
 def variance_explained(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,8 +219,7 @@ def variance_explained(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cluster_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size and unscaled means of each saved cluster."""
-    model = _SavedModel(spark, source_dir)
-    return C.cluster_profile(model.assigned(), model.buyers.rfm)
+    return C.cluster_profile(_SavedModel(spark, source_dir).assigned())
 
 
 def persona_map(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -231,7 +230,7 @@ def persona_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def label_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cluster and persona of every buyer."""
-    return _SavedModel(spark, source_dir).labelled()
+    return _SavedModel(spark, source_dir).labelled().select("customer_id", "cluster_id", "segment")
 
 
 def segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -241,8 +240,7 @@ def segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def persona_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size and mean features of each persona."""
-    model = _SavedModel(spark, source_dir)
-    return R.persona_profile(model.labelled(), model.buyers.rfm)
+    return R.persona_profile(_SavedModel(spark, source_dir).labelled())
 
 
 def kmeans_fit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -255,7 +253,7 @@ def kmeans_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 def pca_project(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers on the first two principal axes."""
     buyers = G.prepare_buyers(_star(spark, source_dir).facts)
-    return project(buyers.scaled, fit_axes(buyers.scaled))
+    return project(buyers.scaled, fit_axes(buyers.scaled)).select("customer_id", "pca_1", "pca_2")
 
 
 def pca_components(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -319,7 +317,7 @@ def score_with_saved_model(spark: SparkSession, source_dir: str) -> DataFrame:
     save_model(spark, model.bundle, path)
     bundle = load_model(spark, path)
     scaled = _standardize(model.buyers.rfm, bundle.moments())
-    return C.label_customers(C.assign_clusters(scaled, bundle.centres), bundle.personas)
+    return C.label_customers(C.assign_clusters(scaled, bundle.centres), bundle.personas).select("customer_id", "cluster_id", "segment")
 
 
 def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:

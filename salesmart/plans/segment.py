@@ -59,7 +59,7 @@ def model_from_centres(buyers: Buyers, centres: dict[int, C.Centre]) -> ModelBun
     """A bundle around given centres: personas from the clusters they induce, and map axes."""
     assigned = C.assign_clusters(buyers.scaled, centres)
     try:
-        personas = C.persona_map_from_profile(C.cluster_profile(assigned, buyers.rfm))
+        personas = C.persona_map_from_profile(C.cluster_profile(assigned))
     except C.PersonaError as err:
         raise SegmentationError(str(err)) from err
     axes = fit_axes(buyers.scaled)
@@ -78,10 +78,9 @@ def bundle_of(moments: dict[str, float], centres, axes: Axes, personas) -> Model
 
 
 def score(scaled: DataFrame, bundle: ModelBundle) -> DataFrame:
-    """Cluster, persona and map coordinates of every buyer under a bundle."""
+    """Every buyer with cluster, persona and map coordinates under a bundle."""
     labelled = C.label_customers(C.assign_clusters(scaled, bundle.centres), bundle.personas)
-    mapped = project(scaled, Axes(bundle.axes, bundle.explained))
-    return labelled.join(mapped, "customer_id")
+    return project(labelled, Axes(bundle.axes, bundle.explained))
 
 
 def fit_model(buyers: Buyers, k: int = 4, restarts: int = 10, seed: int = 42) -> tuple[ModelBundle, C.Fit]:
@@ -145,7 +144,7 @@ def segment_customers(
         raise StoreError("fact_sales is empty")
     buyers = prepare_buyers(facts)
     bundle, fit = fit_model(buyers, k, restarts, seed)
-    scored = score(buyers.scaled, bundle).join(buyers.rfm, "customer_id").select(
+    scored = score(buyers.scaled, bundle).select(
         "customer_id", "cluster_id", "segment", "recency", "frequency", "monetary", "pca_1", "pca_2"
     ).checkpoint()
     buyers.release()

@@ -11,17 +11,18 @@ from salesmart.plans import queries as Q
 from salesmart.plans import segment as G
 
 # Persona profiles as published for the original four segments: (mean recency, mean monetary).
-PUBLISHED = {
-    "VIP Champions": (3.985, 71759.55),
-    "Loyal Customers": (20.727855, 4813.462647),
-    "New Customers": (77.767857, 4260.455357),
-    "At Risk / Hibernating": (175.075472, 3550.386792),
+# Made-up mean recency and spend of each persona.
+PROFILES = {
+    "VIP Champions": (10.0, 9000.0),
+    "Loyal Customers": (30.0, 800.0),
+    "New Customers": (60.0, 500.0),
+    "At Risk / Hibernating": (200.0, 600.0),
 }
 
 
-@pytest.mark.parametrize("order", list(itertools.permutations(PUBLISHED)))
+@pytest.mark.parametrize("order", list(itertools.permutations(PROFILES)))
 def test_personas_do_not_depend_on_numbering(order):
-    profile = {cid: PUBLISHED[name] for cid, name in enumerate(order)}
+    profile = {cid: PROFILES[name] for cid, name in enumerate(order)}
     assert C.name_personas(profile) == dict(enumerate(order))
 
 
@@ -104,7 +105,7 @@ def test_kmeans_recovers_planted_clusters(spark):
             rows.append((len(rows), *map(float, p), label))
     df = spark.createDataFrame(rows, "customer_id long, recency_z double, frequency_z double, monetary_z double, label int")
     fit = C.fit_kmeans(df, [4], restarts=4, seed=1)[4]
-    labels = C.assign_clusters(df, fit.centres).join(df.select("customer_id", "label"), "customer_id")
+    labels = C.assign_clusters(df, fit.centres)
     pairs = labels.groupBy("cluster_id").agg(F.count_distinct("label").alias("n")).collect()
     assert len(pairs) == 4 and all(r["n"] == 1 for r in pairs)
 
