@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from salesmart import schema as S
 from salesmart.operators.cleaning import StarSchema, build_star_schema, check_sales, valid_customers
-from salesmart.operators.quality import row_count_audit
 from salesmart.session import run_folder
 from salesmart.sources.feeds import read_feeds
-from salesmart.sources.store import StarStore, StoreError, check_complete, check_unique
+from salesmart.sources.store import StarStore, check_complete, check_unique
 
 # Write order of a load: dimensions, facts, then the quarantined records.
 LOAD_TABLES = ["dim_customers", "dim_products", "fact_sales", "quarantine_sales", "quarantine_customers"]
@@ -51,11 +50,8 @@ def star_tables(star: StarSchema) -> dict[str, DataFrame]:
 def validate_star(tables: dict[str, DataFrame]) -> None:
     """Every check that must pass before anything is written."""
     stored = {t: tables[t] for t in ("dim_customers", "dim_products", "fact_sales")}
-    check_complete(stored)
+    check_complete(stored, allow_empty=False)
     check_unique(stored)
-    counts = row_count_audit(stored).where(~F.col("ok")).collect()
-    if counts:
-        raise StoreError(f"load too small: {[(r['table_name'], r['rows']) for r in counts]}")
 
 
 def keep_given_personas(store: StarStore, customers: DataFrame) -> DataFrame:

@@ -155,12 +155,16 @@ class StarStore:
         self.write_batch(table, batch, uuid.uuid4().hex)
 
 
-def check_complete(tables: dict[str, DataFrame]) -> None:
-    """Fail when a stored column of any table would hold NULL (or NaN)."""
-    report = null_audit(tables).where(F.col("missing") > 0).collect()
-    if report:
-        shown = ", ".join(f"{r['table_name']}.{r['column_name']}={r['missing']}" for r in report)
-        raise StoreError(f"missing values would be stored: {shown}")
+def check_complete(tables: dict[str, DataFrame], allow_empty: bool = True) -> None:
+    """Fail when a stored column of any table would hold NULL (or NaN), or, unless allowed, when a
+    table has no rows.  Each table is read once."""
+    report = null_audit(tables).collect()  # a row per column
+    missing = [f"{r['table_name']}.{r['column_name']}={r['missing']}" for r in report if r["missing"]]
+    if missing:
+        raise StoreError(f"missing values would be stored: {', '.join(missing)}")
+    empty = sorted({r["table_name"] for r in report if not r["rows"]})
+    if empty and not allow_empty:
+        raise StoreError(f"load too small: no rows for {', '.join(empty)}")
 
 
 def check_unique(tables: dict[str, DataFrame]) -> None:

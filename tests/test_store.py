@@ -11,7 +11,7 @@ from salesmart.plans.export import export_csv_extracts
 from salesmart.plans.load import LOAD_TABLES, LoadInterrupted, load_star_schema
 from salesmart.plans.segment import SegmentationError, write_back
 from salesmart.sources.models import ModelBundle, load_model, save_model
-from salesmart.sources.store import RepeatedKeys, StarStore, StoreError
+from salesmart.sources.store import RepeatedKeys, StarStore, StoreError, check_complete
 
 
 def _rows(df):
@@ -76,6 +76,15 @@ def test_append_keeps_added_columns_and_ignores_unfinished_ones(spark, loaded, s
     assert store.read("dim_customers").count() == 9
 
 
+def test_checks_name_missing_values_and_empty_tables(spark):
+    tables = {"full": spark.createDataFrame([(1,)], "a int"), "empty": spark.createDataFrame([], "a int")}
+    check_complete(tables)
+    with pytest.raises(StoreError, match="no rows for empty"):
+        check_complete(tables, allow_empty=False)
+    with pytest.raises(StoreError, match="gaps.a=1"):
+        check_complete({"gaps": spark.createDataFrame([(None,), (2,)], "a int")})
+
+
 def test_batch_written_again_replaces_itself(spark, scratch):
     store = StarStore(spark, scratch)
     assert store.last_batch("log") is None
