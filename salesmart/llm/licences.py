@@ -58,11 +58,12 @@ KNOWN_LICENCES = _read_known()
 
 
 # Lines that may stand above the text of a short licence or be missing: owners, reserved rights, the licence's title.
+# Title words are matched without a way back, which would take stack space for every word of a long line.
 MARKS = r"[^\p{L}\p{N}\r\n]"
 TITLE_WORDS = "the|mit|expat|isc|zlib|0bsd|bsd|new|or|revised|modified|simplified|zero|[0-4]|clause"
 HEADINGS = (
     r"(?m)^(?:[ \t]*(?:copyright[ \t]+(?:\(c\)|©|[0-9\[<{])|\(c\)|©)[^\n]*"
-    rf"|{MARKS}*+(?:all rights reserved|(?:(?:{TITLE_WORDS}){MARKS}++)+licen[cs]e(?:{MARKS}++(?:mit|expat|isc|0bsd|bsd(?:-[0-4]-clause)?))?){MARKS}*+)$"
+    rf"|{MARKS}*+(?:all rights reserved|(?:(?:{TITLE_WORDS}){MARKS}++)++licen[cs]e(?:{MARKS}++(?:mit|expat|isc|0bsd|bsd(?:-[0-4]-clause)?))?){MARKS}*+)$"
 )
 
 

@@ -102,3 +102,10 @@ def test_only_the_text_with_the_item_goes(spark):
     docs = spark.createDataFrame([(1, f"before {item} after"), (1, clean), (None, item), (2, None)], "doc_id long, text string")
     kept = drop_leaked_documents(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
     assert {tuple(r) for r in kept.collect()} == {(1, clean), (None, item), (2, None)}
+
+
+def test_long_lines_of_title_words(spark):
+    # Made up: a table of small numbers in one line, and a line that repeats the words of a licence title.
+    rows = [(1, "0 1 2 3 4 " * 20_000 + "\nLicensed under CC BY-SA 4.0."), (2, "the new or revised " * 20_000)]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(KNOWN_LICENCES, "licence string, text string")).collect()
+    assert [(r.doc_id, r.line, r.licence) for r in found] == [(1, 1, "CC-BY-SA-4.0")]
