@@ -33,7 +33,8 @@ def similar_emails(emails: DataFrame, max_edits: int = MAX_EDITS, window: int =
     name = F.right(F.concat(F.lit(" " * window), F.substring_index("email", "@", 1)), F.lit(window))
     variants = emails.select("email", name.alias("name"), F.explode(cuts).alias("places"))
     # Runs of one letter leave the same rest several times.
-    met = variants.select(F.xxhash64(_without(F.col("name"), F.col("places"), max_edits)).alias("rest"), "email")
+    # An address has dozens of rests, which size estimates miss: they are joined where they are, never sent whole to every task.
+    met = variants.select(F.xxhash64(_without(F.col("name"), F.col("places"), max_edits)).alias("rest"), "email").hint("merge")
     others = met.withColumnRenamed("email", "other_email")
     distance = F.levenshtein("email", "other_email", max_edits).alias("email_distance")  # -1 beyond the limit
     different = met.join(others, "rest").where("email < other_email").select("email", "other_email", distance).where("email_distance >= 0").distinct()

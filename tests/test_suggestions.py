@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from salesmart.operators.duplicates import duplicate_customers
+from salesmart.operators.duplicates import duplicate_customers, similar_emails
 from salesmart.operators.recommendations import recommend_products
 from salesmart.operators.sequences import next_category_sequences
 from salesmart.plans import queries as Q
@@ -52,6 +52,12 @@ def test_misspelt_customers_are_found(spark):
     assert duplicate_customers(B.customers(spark, [])).count() == 0
 
 
+def test_rests_of_addresses_are_not_broadcast(spark, small, capsys):
+    similar_emails(spark.read.parquet(f"{small}/customer_feed.parquet").select("email").distinct()).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_sequences_equal_brute_force(spark):
     draw = random.Random(5)
     rows = [(draw.randint(1, 30), draw.choice("ABCD"), draw.randint(0, 12)) for _ in range(250)]
