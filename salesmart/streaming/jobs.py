@@ -104,7 +104,7 @@ class TransactionStream:
         )
         self.store.overwrite("monthly_revenue", current)
 
-    def run(self, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
+    def run(self, checkpoint: str, files_per_batch: int | None = None, available_now: bool = True):
         """Stream the transaction feed files of ``source_dir``.  With ``available_now`` the
         outputs are refreshed once more when the stream has caught up, if they lack a logged
         batch; it may be one that an earlier run logged before it was stopped."""
@@ -127,6 +127,6 @@ class CustomerStream:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         upsert_customers(self.store, batch)
 
-    def run(self, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
+    def run(self, checkpoint: str, files_per_batch: int | None = None, available_now: bool = True):
         source = feed_stream(self.spark, self.source_dir, "customer_feed", files_per_batch)
         return run_stream(source, self.handle, checkpoint, available_now)

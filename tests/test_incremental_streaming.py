@@ -143,3 +143,11 @@ def test_transaction_stream_refreshing_every_few_batches(spark, small, expected,
     TransactionStream(spark, source, store, outputs=outputs, refresh_every=3).run(progress)
     assert _rows(store.read("fact_sales")) == expected["facts"]
     assert _rows(store.read("quarantine_counts")) == expected["quarantine"]
+
+
+def test_backlog_takes_few_batches(spark, small, tmp_path):
+    source = str(tmp_path / "incoming")
+    read_feed(spark, small, "customer_feed").repartition(10).write.parquet(f"{source}/customer_feed.parquet")
+    sizes = []
+    run_stream(feed_stream(spark, source, "customer_feed"), lambda batch, _: sizes.append(batch.count()), str(tmp_path / "progress"))
+    assert 2 <= len(sizes) <= 4 and sum(sizes) == read_feed(spark, small, "customer_feed").count()
