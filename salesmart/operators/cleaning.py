@@ -48,7 +48,7 @@ def latest_version(df: DataFrame, key: str, order: str, columns: list[str]) -> D
     struct led by ``order`` is a partial (map-side) aggregate, so a key with millions of versions
     never arrives whole in one task.
     """
-    picked = F.max(F.struct(F.col(order).alias("_order"), *[F.col(c) for c in columns + [order]])).alias("v")
+    picked = F.max(F.struct(order, *columns)).alias("v")
     return df.groupBy(key).agg(picked).select(key, *[F.col(f"v.{c}").alias(c) for c in columns + [order]])
 
 
@@ -62,7 +62,7 @@ def dedupe_transactions(feed: DataFrame, with_versions: bool = True) -> DataFram
     arrival times of the sale.
     """
     columns = ["customer_id", "product_id", "units_sold", "total_price", "sale_date"]
-    picked = F.max(F.struct(F.col("ingested_at").alias("_order"), *columns, "ingested_at")).alias("v")
+    picked = F.max(F.struct("ingested_at", *columns)).alias("v")
     aggs = [picked]
     if with_versions:
         aggs.append(F.count_distinct("ingested_at").alias("versions"))
@@ -360,12 +360,12 @@ class StarSchema:
     median: DataFrame
 
     def filled_from_checked(self) -> "StarSchema":
-        """The same load with the median fill taken from ``checked`` (one row per current sale,
-        so the same values).  Used when ``checked`` is persisted, so the fill needs no second
-        pass over the feed."""
+        """The same load with the median fill and the rejected sales taken from ``checked`` (one row
+        per current sale, so the same values).  Used when ``checked`` is persisted, so neither needs
+        a second pass over the feed."""
         median = impute_median_units(self.checked)
         sales = accepted_sales(self.checked, median.select("fill_units").scalar())
-        return replace(self, sales=sales, median=median)
+        return replace(self, sales=sales, median=median, quarantine=quarantine_transactions(self.checked))
 
     @property
     def facts(self) -> DataFrame:

@@ -123,7 +123,8 @@ def materialised(star: StarSchema):
         conformed = spark.read.parquet(f"{folder}/conformed_customers")
         products = spark.read.parquet(f"{folder}/products")
         customers = valid_customers(conformed)
-        check_sales(star.current, customers, products).write.parquet(f"{folder}/checked")
+        # No table keeps the arrival time, which hardly compresses.
+        check_sales(star.current, customers, products).drop("ingested_at").write.parquet(f"{folder}/checked")
         checked = spark.read.parquet(f"{folder}/checked")
         staged = replace(
             star, conformed_customers=conformed, customers=customers, products=products, checked=checked

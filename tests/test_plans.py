@@ -9,7 +9,10 @@ import io
 
 import pytest
 
+from salesmart.operators.cleaning import build_star_schema
 from salesmart.plans import queries as Q
+from salesmart.plans.load import materialised, star_tables
+from salesmart.sources.feeds import read_feeds
 
 LAZY = [
     "dedupe_transactions", "parse_sale_dates", "conform_customers", "conform_products", "clamp_to_join_date",
@@ -65,3 +68,10 @@ def test_latest_versions_combine_on_the_map_side(spark, small):
 def test_window_check_sees_partitioned_windows(spark, small):
     windows = _windows(_plan(Q.top_products_per_category(spark, small)))
     assert windows and all("], [], [" not in w for w in windows)
+
+
+def test_staged_load_does_not_read_the_feeds_again(spark, small):
+    feeds = read_feeds(spark, small)
+    with materialised(build_star_schema(feeds.transactions, feeds.customers, feeds.products)) as staged:
+        for table in star_tables(staged).values():
+            assert table.inputFiles() and not [f for f in table.inputFiles() if small in f]
