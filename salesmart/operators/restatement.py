@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.cleaning import StarSchema, accepted_sales, check_sales, nan_to_null
+from salesmart.operators.cleaning import StarSchema, accepted_sales, check_sales, impute_median_units, nan_to_null
 
 
 def sale_versions(transactions: DataFrame, star: StarSchema) -> DataFrame:
@@ -17,7 +17,9 @@ def sale_versions(transactions: DataFrame, star: StarSchema) -> DataFrame:
     following = F.lead("ingested_at").over(Window.partitionBy("sale_id").orderBy("ingested_at"))
     versions = transactions.withColumn("units_sold", nan_to_null(F.col("units_sold"))).withColumn("replaced_at", following)
     checked = check_sales(versions, star.customers, star.products)
-    return accepted_sales(checked, star.median.select("fill_units").scalar(), keep=("ingested_at", "replaced_at"))
+    # The current sales are among the versions, so they need not be looked for in the feed again.
+    median = impute_median_units(versions.where("replaced_at is null"))
+    return accepted_sales(checked, median.select("fill_units").scalar(), keep=("ingested_at", "replaced_at"))
 
 
 def revenue_restatement(versions: DataFrame) -> DataFrame:

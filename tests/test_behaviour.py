@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,14 @@ def test_months_are_reported_as_known_at_their_close(spark):
     assert rows[0].revision_percentage == pytest.approx(-300 / 7)
 
 
+def test_versions_need_no_second_pass_for_missing_units(spark):
+    transactions, customers, products = B.golden(spark)
+    star = build_star_schema(transactions, customers, products)
+    versions = sale_versions(transactions, replace(star, current=None, median=None))
+    # The current sales have 4, 3, 5, 2, 1, 1, 1, 1 and 1 units and one without.
+    assert [r.units_sold for r in versions.where("sale_id = 5").collect()] == [1]
+
+
 def test_affinity_ignores_repeat_purchases(spark):
     once = [(1, 1, 0, 5), (1, 2, 3, 5), (2, 1, 0, 5), (2, 2, 9, 5), (3, 2, 1, 5), (3, 3, 1, 5), (4, 3, 1, 5)]
     found = behaviour.product_affinity(facts(spark, once)).collect()
