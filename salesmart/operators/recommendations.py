@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from salesmart.session import run_folder
 
 # Shares are whole numbers of this unit, so that their sums don't depend on the order of adding.
 SHARE_UNITS = 1_000_000_000
+# Scores of buyers and products that one task ranks in memory.
+SCORES_PER_TASK = 1_000_000
 
 
 def also_bought(facts: DataFrame) -> DataFrame:
@@ -29,13 +32,16 @@ def recommend_products(facts: DataFrame, as_of: dt.date, per_buyer: int = 10) ->
     tastes count, and without any the best-sellers lead.  Best-sellers also fill up what has no buyer in common.
     Later facts play no part.
     """
-    known = facts.where(F.col("sale_date") <= F.lit(as_of))
+    known = facts.where(F.col("sale_date") <= F.lit(as_of)).select("customer_id", "product_id")
     # Read back from files, so that Spark knows its size and shares it with all tasks only if it is small.
     path = run_folder(facts.sparkSession, "also-bought")
     also_bought(known).write.parquet(path)
     shares = facts.sparkSession.read.parquet(path)
     # Sales move once, to their buyers; all that follows happens there.  No list is longer than the catalogue.
-    owned = known.groupBy("customer_id").agg(F.collect_set("product_id").alias("owned"))
+    # Every buyer has a score for nearly every product: with so many tasks, these fit in memory and needn't be spilled.
+    size = known.agg(F.approx_count_distinct("customer_id").alias("buyers"), F.approx_count_distinct("product_id").alias("products")).first()
+    tasks = max(1, math.ceil(size["buyers"] * size["products"] / SCORES_PER_TASK))
+    owned = known.repartition(tasks, "customer_id").groupBy("customer_id").agg(F.collect_set("product_id").alias("owned"))
     scores = owned.select("customer_id", F.explode("owned").alias("product_id")).join(shares, "product_id").groupBy("customer_id", "candidate").agg(F.sum("share").alias("score"))
     best_first = lambda score, product: F.sort_array(F.collect_list(F.struct((-F.col(score)).alias("order"), F.col(product).alias("product_id"))))["product_id"]
     liked = scores.groupBy("customer_id").agg(best_first("score", "candidate").alias("liked"))

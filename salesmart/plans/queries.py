@@ -735,4 +735,4 @@ def next_category_sequences(spark: SparkSession, source_dir: str, min_percentage
 
 def product_recommendations(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2025, 10, 2)) -> DataFrame:
     """Ten products for every buyer that they haven't bought yet."""
-    return recommendations.recommend_products(_stored_facts(_star(spark, source_dir)), as_of)
+    return recommendations.recommend_products(saved(_star(spark, source_dir).facts.select("customer_id", "product_id", "sale_date")), as_of)

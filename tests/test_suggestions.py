@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from salesmart.operators import recommendations
 from salesmart.operators.duplicates import duplicate_customers, similar_emails
 from salesmart.operators.recommendations import recommend_products
 from salesmart.operators.sequences import next_category_sequences
@@ -98,6 +99,15 @@ def test_tastes_without_common_products_stay_apart(spark):
     assert sum(own) >= 0.95 * len(own)
 
 
+def test_offers_are_the_same_from_many_tasks(spark, monkeypatch):
+    draw = random.Random(7)
+    sales = _sales(spark, [(draw.randrange(60), draw.randrange(25), 0) for _ in range(400)])
+    at_once = sorted(recommend_products(sales, START).collect())
+    monkeypatch.setattr(recommendations, "SCORES_PER_TASK", 50)
+    offers = recommend_products(sales, START)
+    assert sorted(offers.collect()) == at_once and offers.rdd.getNumPartitions() > 20
+
+
 def test_small_catalogues_give_fewer_offers(spark):
     found = recommend_products(_sales(spark, [(1, 1, 0), (1, 2, 0), (2, 2, 0), (2, 3, 0), (3, 4, 5)]), START).collect()
     assert sorted(map(tuple, found)) == [(1, 1, 3), (2, 1, 1)]
