@@ -177,13 +177,14 @@ def _round_partials(plan: list[tuple[int, list[int], list, list | None]]):
         prepared.append((run, np.asarray(ids), np.asarray(centres, dtype=float), prev))
 
     def nearest(points, centres):
-        d2 = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        return d2.argmin(axis=1), d2
+        # One axis at a time over whole columns, which is several times faster than one product of all.
+        d2 = sum((points[:, axis][None, :] - centres[:, axis][:, None]) ** 2 for axis in range(3))
+        return d2.argmin(axis=0), d2
 
     def partials(batches):
         acc = {run: np.zeros((len(ids), 6)) for run, ids, _, _ in prepared}
         for batch in batches:
-            points = batch.to_numpy(dtype=float)
+            points = np.asfortranarray(batch.to_numpy(dtype=float))
             if len(points) == 0:
                 continue
             for run, ids, centres, prev in prepared:
@@ -193,7 +194,7 @@ def _round_partials(plan: list[tuple[int, list[int], list, list | None]]):
                 table[:, 0] += np.bincount(slot, minlength=k)
                 for axis in range(3):
                     table[:, 1 + axis] += np.bincount(slot, weights=points[:, axis], minlength=k)
-                table[:, 4] += np.bincount(slot, weights=d2[np.arange(len(points)), slot], minlength=k)
+                table[:, 4] += np.bincount(slot, weights=d2[slot, np.arange(len(points))], minlength=k)
                 table[:, 5] += np.bincount(slot, weights=changed.astype(float), minlength=k)
         frames = []
         for run, ids, _, _ in prepared:
