@@ -11,29 +11,30 @@ from pyspark.sql import functions as F
 
 # White space as Python's str.strip() understands it, written as a Java regex class.
 WHITE_SPACE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-_EDGE_SPACE = rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+_SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 # A day written with dashes or slashes, then an optional clock time.
 _DAY_DASH = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DAY_SLASH = r"[0-9]{4}/[0-9]{2}/[0-9]{2}"
 _YEAR_NOT_ZERO = r"(?!0000)"
 _CLOCK = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_DATE_TEXT = rf"^{_YEAR_NOT_ZERO}({_DAY_DASH}|{_DAY_SLASH})(?:{_CLOCK})?$"
+_DATE_TEXT = rf"^{WHITE_SPACE}*{_YEAR_NOT_ZERO}({_DAY_DASH}|{_DAY_SLASH})(?:{_CLOCK})?{WHITE_SPACE}*$"
 
 
 def strip_edges(text: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks, no-break spaces)."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    return F.btrim(text, F.lit(_SPACES))
 
 
 def parse_date_text(text: Column) -> Column:
     """Calendar date of a free-text day, or NULL when it cannot be read.
 
-    The pattern picks the day part (year 0000 excluded); ``try_to_date`` then rejects days
-    that are not on the calendar, such as 2024-02-30.
+    The pattern picks the day part (year 0000 excluded); the cast then rejects days that are
+    not on the calendar, such as 2024-02-30.  Every sale passes here, so the text is matched once
+    and the day is cast without a format, which would take a date formatter per row.
     """
-    day = F.regexp_extract(strip_edges(text), _DATE_TEXT, 1)
-    return F.try_to_date(F.translate(day, "/", "-"), "yyyy-MM-dd")
+    day = F.regexp_extract(text, _DATE_TEXT, 1)
+    return F.replace(day, F.lit("/"), F.lit("-")).try_cast("date")
 
 
 def date_text_shape(text: Column) -> Column:
