@@ -382,15 +382,18 @@ def build_star_schema(
     product_feed: DataFrame,
     domain: str = DEFAULT_EMAIL_DOMAIN,
 ) -> StarSchema:
-    """Plan the whole load: de-duplicate, conform, check, impute, clamp and price.
+    """Plan the whole load: de-duplicate, conform, check, impute, clamp and price."""
+    return star_schema_of(transactions, conform_customers(customer_feed, domain), conform_products(product_feed))
+
+
+def star_schema_of(transactions: DataFrame, conformed: DataFrame, products: DataFrame) -> StarSchema:
+    """Plan the load of sales for conformed customers and products.
 
     The median fill is a scalar subquery over the current sales (before rejection), so the plan
     has no cross join and the value is computed once per execution.
     """
     current = dedupe_transactions(transactions, with_versions=False)
-    conformed = conform_customers(customer_feed, domain)
     customers = valid_customers(conformed)
-    products = conform_products(product_feed)
     checked = check_sales(current, customers, products)
     median = impute_median_units(current)
     fill = median.select("fill_units").scalar()

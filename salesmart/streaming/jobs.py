@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schema as S
-from salesmart.operators.cleaning import build_star_schema
+from salesmart.operators.cleaning import conform_customers, conform_products, star_schema_of
 from salesmart.operators.features import rfm_features
 from salesmart.operators.reports import monthly_trend
 from salesmart.plans.incremental import upsert_customers
 from salesmart.plans.load import materialised
+from salesmart.session import saved
 from salesmart.sources.feeds import read_feed
 from salesmart.sources.store import StarStore
 from salesmart.streaming.feeds import feed_stream, run_stream
@@ -36,7 +37,8 @@ REFRESHED = "stream_refreshed"
 class TransactionStream:
     """Keeps star-schema outputs current while the transaction feed streams in.
 
-    ``customer_feed`` and ``product_feed`` are static tables read from ``source_dir``.
+    ``customer_feed`` and ``product_feed`` are static tables read from ``source_dir``: once while a
+    backlog is worked off, at every refresh of a stream without end.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, store: StarStore, outputs=OUTPUTS,
@@ -49,6 +51,8 @@ class TransactionStream:
         self.store = store
         self.outputs = tuple(outputs)
         self.refresh_every = max(1, int(refresh_every))
+        self.backlog = False
+        self.kept_dimensions = None
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch handler: log the batch, and refresh the outputs every ``refresh_every``
@@ -59,17 +63,23 @@ class TransactionStream:
         if (batch_id + 1) % self.refresh_every == 0:
             self.refresh(batch_id)
 
+    def dimensions(self) -> tuple[DataFrame, DataFrame]:
+        """Conformed customers and products."""
+        if self.kept_dimensions:
+            return self.kept_dimensions
+        customers = conform_customers(read_feed(self.spark, self.source_dir, "customer_feed"))
+        products = conform_products(read_feed(self.spark, self.source_dir, "product_feed"))
+        if self.backlog:
+            self.kept_dimensions = saved(customers), saved(products)
+        return self.kept_dimensions or (customers, products)
+
     def star(self):
-        return build_star_schema(
-            self.store.read(LOG),
-            read_feed(self.spark, self.source_dir, "customer_feed"),
-            read_feed(self.spark, self.source_dir, "product_feed"),
-        )
+        return star_schema_of(self.store.read(LOG), *self.dimensions())
 
     def refresh(self, batch_id: int) -> None:
         """Recompute the outputs from the current versions in the log, sharing one pass."""
         with materialised(self.star()) as star:
-            facts = star.facts.checkpoint()
+            facts = star.facts
             if "facts" in self.outputs:
                 self.store.overwrite("fact_sales", facts)
                 self.store.overwrite("quarantine_sales", star.quarantine)
@@ -109,6 +119,7 @@ class TransactionStream:
         outputs are refreshed once more when the stream has caught up, if they lack a logged
         batch; it may be one that an earlier run logged before it was stopped."""
         source = feed_stream(self.spark, self.source_dir, "transaction_feed", files_per_batch)
+        self.backlog, self.kept_dimensions = available_now, None
         query = run_stream(source, self.handle, checkpoint, available_now)
         logged, refreshed = self.store.last_batch(LOG), self.refreshed()
         if available_now and logged is not None and (refreshed is None or logged > refreshed):

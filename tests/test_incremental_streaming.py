@@ -10,6 +10,7 @@ from salesmart.operators.reports import monthly_trend
 from salesmart.plans.incremental import incremental_load, upsert_customers
 from salesmart.sources.feeds import read_feed, read_feeds
 from salesmart.sources.store import StarStore
+from salesmart.streaming import jobs
 from salesmart.streaming.feeds import feed_stream, run_stream
 from salesmart.streaming.jobs import CustomerStream, TransactionStream
 
@@ -151,3 +152,24 @@ def test_backlog_takes_few_batches(spark, small, tmp_path):
     sizes = []
     run_stream(feed_stream(spark, source, "customer_feed"), lambda batch, _: sizes.append(batch.count()), str(tmp_path / "progress"))
     assert 2 <= len(sizes) <= 4 and sum(sizes) == read_feed(spark, small, "customer_feed").count()
+
+
+def test_backlog_conforms_customers_once(spark, small, tmp_path, monkeypatch):
+    source, conformed = str(tmp_path / "incoming"), []
+    for name in ("customer_feed", "product_feed"):
+        read_feed(spark, small, name).write.parquet(f"{source}/{name}.parquet")
+    read_feed(spark, small, "transaction_feed").repartition(3).write.parquet(f"{source}/transaction_feed.parquet")
+    conform = jobs.conform_customers
+    monkeypatch.setattr(jobs, "conform_customers", lambda feed: conformed.append(feed) or conform(feed))
+    store = StarStore(spark, str(tmp_path / "store"))
+    TransactionStream(spark, source, store, outputs=("quarantine_counts",)).run(str(tmp_path / "progress"))
+    assert store.last_batch(jobs.LOG) == 2 and len(conformed) == 1
+
+
+def test_upsert_conforms_customers_once(spark, small, scratch, monkeypatch):
+    store, plans = StarStore(spark, scratch), {}
+    overwrite = store.overwrite
+    monkeypatch.setattr(store, "overwrite", lambda table, df: plans.update({table: df._jdf.queryExecution().toString()}) or overwrite(table, df))
+    upsert_customers(store, read_feed(spark, small, "customer_feed"))
+    assert "Aggregate" in plans["customer_versions"]
+    assert "Aggregate" not in plans["dim_customers"] + plans["quarantine_customers"]
