@@ -29,8 +29,9 @@ def tidy_name(name: Column) -> Column:
 
 def tidy_email(email: Column) -> Column:
     """Supplied address in NFC form, trimmed and lower-cased; NULL when absent or blank."""
-    cleaned = F.lower(strip_edges(nfc(email)))
-    return F.when(cleaned != "", cleaned)
+    # Spark would compose the text again for every mention of it.
+    cleaned = F.array(F.lower(strip_edges(nfc(email))))
+    return F.get(F.filter(cleaned, lambda text: text != ""), F.lit(0))
 
 
 def email_from_name(name: Column, domain: str = DEFAULT_EMAIL_DOMAIN) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from salesmart import schema as S
 from salesmart.operators.cleaning import build_star_schema, conform_customers, latest_version
 from salesmart.plans.load import keep_given_personas, materialised, star_tables, validate_star, write_star
+from salesmart.session import saved
 from salesmart.sources.feeds import read_feed
 from salesmart.sources.store import StarStore
 
@@ -55,7 +56,7 @@ def upsert_customers(store: StarStore, batch: DataFrame) -> DataFrame:
     stored dimension.
     """
     state = merge_state(store, CUSTOMER_STATE, batch.select(*_CUSTOMER_COLUMNS), "customer_id", "updated_at")
-    conformed = conform_customers(state)
+    conformed = saved(conform_customers(state))
     valid = conformed.where(F.col("problem").isNull()).drop("problem")
     store.overwrite("dim_customers", keep_given_personas(store, valid))
     store.overwrite("quarantine_customers", conformed.where(F.col("problem").isNotNull()))
