@@ -191,11 +191,12 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             runs = pc.ascii_split_whitespace(texts.fill_null(""))
+            starts = np.append(0, np.cumsum(pc.list_value_length(runs).to_numpy(zero_copy_only=False)))
             distinct = runs.flatten().dictionary_encode()
+            del texts, runs  # the words of a batch take more memory than its ids
             parts = [distinct.dictionary[i : i + RUNS_AT_ONCE].to_pylist() for i in range(0, len(distinct.dictionary), RUNS_AT_ONCE)]
             tokens = pa.concat_arrays([encoder.value.encoded(part) for part in parts or [[]]]).take(distinct.indices)
             ends = np.append(0, np.cumsum(pc.list_value_length(tokens).to_numpy(zero_copy_only=False)))
-            starts = np.append(0, np.cumsum(pc.list_value_length(runs).to_numpy(zero_copy_only=False)))
             yield pa.ListArray.from_arrays(pa.array(ends[starts].astype(np.int32)), tokens.flatten())
 
     return ids(text)
