@@ -60,10 +60,13 @@ def dedupe_transactions(feed: DataFrame, with_versions: bool = True) -> DataFram
     Re-deliveries (verbatim copies) collapse and later corrections win.  ``units_sold`` NaN
     becomes NULL and ``sale_date`` stays the raw text.  ``versions`` counts the distinct
     arrival times of the sale.
+
+    ``total_price`` is picked by an aggregate of its own: few readers use it, and Spark leaves it out of
+    the sort and the shuffle of all others.
     """
-    columns = ["customer_id", "product_id", "units_sold", "total_price", "sale_date"]
+    columns = ["customer_id", "product_id", "units_sold", "sale_date"]
     picked = F.max(F.struct("ingested_at", *columns)).alias("v")
-    aggs = [picked]
+    aggs = [picked, F.max(F.struct("ingested_at", "total_price")).alias("priced")]
     if with_versions:
         aggs.append(F.count_distinct("ingested_at").alias("versions"))
     current = feed.groupBy("sale_id").agg(*aggs)
@@ -72,7 +75,7 @@ def dedupe_transactions(feed: DataFrame, with_versions: bool = True) -> DataFram
         F.col("v.customer_id").alias("customer_id"),
         F.col("v.product_id").alias("product_id"),
         nan_to_null(F.col("v.units_sold")).alias("units_sold"),
-        F.col("v.total_price").alias("total_price"),
+        F.col("priced.total_price").alias("total_price"),
         F.col("v.sale_date").alias("sale_date"),
         F.col("v.ingested_at").alias("ingested_at"),
     ]
@@ -318,8 +321,10 @@ def accepted_sales(checked: DataFrame, fill_units: Column, keep: tuple[str, ...]
     reference to a scalar subquery is planned as its own execution.
 
     Keeps the columns needed to explain each fact: ``original_date``, ``joined_date``,
-    ``unit_price``, ``stale_total``, ``units_imputed`` and ``price_imputed``.
+    ``unit_price``, ``units_imputed``, ``price_imputed`` and, if ``checked`` has the feed's ``total_price``,
+    ``stale_total``.
     """
+    stale_total = [F.col("total_price").alias("stale_total")] if "total_price" in checked.columns else []
     units = F.coalesce(F.col("units_sold"), F.col("_fill_units")).cast("int")
     ok = checked.where(F.col("reason").isNull()).withColumn("_fill_units", fill_units)
     return ok.select(
@@ -332,7 +337,7 @@ def accepted_sales(checked: DataFrame, fill_units: Column, keep: tuple[str, ...]
         F.col("parsed_date").alias("original_date"),
         "joined_date",
         F.col("price").alias("unit_price"),
-        F.col("total_price").alias("stale_total"),
+        *stale_total,
         F.col("units_sold").isNull().alias("units_imputed"),
         "price_imputed",
         *keep,

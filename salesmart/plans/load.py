@@ -18,7 +18,7 @@ from salesmart import schema as S
 from salesmart.operators.cleaning import StarSchema, build_star_schema, check_sales, valid_customers
 from salesmart.session import run_folder
 from salesmart.sources.feeds import read_feeds
-from salesmart.sources.store import StarStore, check_complete, check_unique
+from salesmart.sources.store import COMPRESSION, StarStore, check_complete, check_unique
 
 # Write order of a load: dimensions, facts, then the quarantined records.
 LOAD_TABLES = ["dim_customers", "dim_products", "fact_sales", "quarantine_sales", "quarantine_customers"]
@@ -123,8 +123,10 @@ def materialised(star: StarSchema):
         conformed = spark.read.parquet(f"{folder}/conformed_customers")
         products = spark.read.parquet(f"{folder}/products")
         customers = valid_customers(conformed)
-        # No table keeps the arrival time, which hardly compresses.
-        check_sales(star.current, customers, products).drop("ingested_at").write.parquet(f"{folder}/checked")
+        # No table keeps the arrival time or the feed's total, which hardly compress, and only the quarantine shows date texts.
+        needed = check_sales(star.current, customers, products).drop("ingested_at", "total_price")
+        rejected_text = F.when(F.col("reason").isNotNull(), F.col("sale_date"))
+        needed.withColumn("sale_date", rejected_text).write.option("compression", COMPRESSION).parquet(f"{folder}/checked")
         checked = spark.read.parquet(f"{folder}/checked")
         staged = replace(
             star, conformed_customers=conformed, customers=customers, products=products, checked=checked

@@ -24,6 +24,8 @@ from salesmart.operators.quality import null_audit
 SNAPSHOT_DIGITS = 6
 # The partition that a snapshot starts with.
 FIRST_BATCH = "batch=first"
+# Packs tables tighter than Spark's default, snappy.
+COMPRESSION = "zstd"
 # Only these tables gain columns: merging schemas reads every file's footer, which the facts are spared.
 DIMENSIONS = ("dim_customers", "dim_products")
 
@@ -98,13 +100,13 @@ class StarStore:
     def overwrite(self, table: str, df: DataFrame) -> str:
         """Commit ``df`` as the table's new snapshot; returns its folder."""
         path = f"{self._next_path(table)}/{FIRST_BATCH}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
         return path
 
     def write_batch(self, table: str, rows: DataFrame, batch: str) -> None:
         """Add ``rows`` to a stored table as its partition ``batch``, replacing that partition if it exists."""
         parts = rows.withColumn("batch", F.lit(batch)).write.mode("overwrite").partitionBy("batch")
-        parts.option("partitionOverwriteMode", "dynamic").parquet(self.current_path(table))
+        parts.option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION).parquet(self.current_path(table))
 
     def last_batch(self, table: str) -> int | None:
         """The highest number among the batches with rows, or None."""

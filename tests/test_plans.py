@@ -13,6 +13,7 @@ from salesmart.operators.cleaning import build_star_schema
 from salesmart.plans import queries as Q
 from salesmart.plans.load import materialised, star_tables
 from salesmart.sources.feeds import read_feeds
+from tests.builders import golden
 
 LAZY = [
     "dedupe_transactions", "parse_sale_dates", "conform_customers", "conform_products", "clamp_to_join_date",
@@ -65,6 +66,16 @@ def test_latest_versions_combine_on_the_map_side(spark, small):
     assert "partial_max" in plan
 
 
+def test_facts_are_built_without_the_feeds_own_totals(spark, small):
+    assert "total_price" in _sales_scans(Q.price_transactions(spark, small))
+    assert "total_price" not in _sales_scans(Q.rfm_features(spark, small))
+
+
+def _sales_scans(df):
+    """The columns that the plan reads from the transaction feed."""
+    return " ".join(line for line in _plan(df).splitlines() if "ReadSchema" in line and "sale_id" in line)
+
+
 def test_window_check_sees_partitioned_windows(spark, small):
     windows = _windows(_plan(Q.top_products_per_category(spark, small)))
     assert windows and all("], [], [" not in w for w in windows)
@@ -75,3 +86,12 @@ def test_staged_load_does_not_read_the_feeds_again(spark, small):
     with materialised(build_star_schema(feeds.transactions, feeds.customers, feeds.products)) as staged:
         for table in star_tables(staged).values():
             assert table.inputFiles() and not [f for f in table.inputFiles() if small in f]
+
+
+def test_staged_load_keeps_only_what_its_tables_need(spark):
+    sales, customers, products = golden(spark)
+    with materialised(build_star_schema(sales, customers, products)) as staged:
+        assert not {"total_price", "ingested_at"} & set(staged.checked.columns)
+        texts = {r["sale_id"]: r["sale_date"] for r in staged.checked.collect()}
+        assert texts[1] is None and texts[10] == "31-12-2024"
+        assert {r["sale_id"]: r["sale_date_text"] for r in staged.quarantine.collect()} == {8: "2025-01-04", 9: "2025-01-04", 10: "31-12-2024"}
