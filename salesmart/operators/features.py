@@ -27,6 +27,18 @@ def order_count(sales: DataFrame) -> Column:
     return F.sum("orders") if "orders" in sales.columns else F.count("*")
 
 
+def buyer_sales(facts: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Last sale day, number of sales and spend of every buyer, up to the day ``as_of`` if given."""
+    sales = facts
+    if as_of is not None:
+        sales = facts.where(F.col("sale_date") <= F.lit(as_of).cast("date"))
+    return sales.groupBy("customer_id").agg(
+        F.max("sale_date").alias("last_sale"),
+        order_count(sales).alias("frequency"),
+        F.sum("total_price").alias("monetary"),
+    )
+
+
 def rfm_features(facts: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """One row per buyer: ``recency``, ``frequency`` and ``monetary``.
 
@@ -35,14 +47,14 @@ def rfm_features(facts: DataFrame, as_of: dt.date | str | None = None) -> DataFr
     default, the latest sale day of all facts, so the score comes from the data, not the clock.
     Frequency counts fact rows; monetary sums ``total_price`` exactly.
     """
-    sales = facts
-    if as_of is not None:
-        sales = facts.where(F.col("sale_date") <= F.lit(as_of).cast("date"))
-    per_buyer = sales.groupBy("customer_id").agg(
-        F.max("sale_date").alias("last_sale"),
-        order_count(sales).alias("frequency"),
-        F.sum("total_price").alias("monetary"),
-    )
+    return rfm_of_buyers(buyer_sales(facts, as_of), as_of)
+
+
+def rfm_of_buyers(per_buyer: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """The features of :func:`rfm_features` from the rows of :func:`buyer_sales`.
+
+    The latest sale day takes a pass of its own over ``per_buyer``, so store it first if it is costly.
+    """
     if as_of is None:
         reference = per_buyer.agg(F.max("last_sale")).scalar()
     else:

@@ -18,10 +18,10 @@ from pyspark.sql import types as T
 
 from salesmart import schema as S
 from salesmart.operators import clustering as C
-from salesmart.operators.features import feature_moments, rfm_features, standardize
+from salesmart.operators.features import buyer_sales, feature_moments, rfm_of_buyers, standardize
 from salesmart.operators.projection import Axes, fit_axes, project
 from salesmart.operators.quality import segment_coverage
-from salesmart.session import checkpoint_root
+from salesmart.session import saved
 from salesmart.sources.models import ModelBundle, model_frame
 from salesmart.sources.store import StarStore, StoreError
 
@@ -45,9 +45,11 @@ class Buyers:
 
 
 def prepare_buyers(facts: DataFrame, moments: dict[str, float] | None = None, as_of: dt.date | str | None = None) -> Buyers:
-    """Checkpoint the buyers' RFM features (as they stood on a past day, if given) and persist their z-scores."""
-    checkpoint_root(facts.sparkSession)
-    rfm = rfm_features(facts, as_of).checkpoint()
+    """Checkpoint the buyers' sales (up to a past day, if given) and persist their z-scores.
+
+    The facts, often a plan over the whole feed, are read once.
+    """
+    rfm = rfm_of_buyers(saved(buyer_sales(facts, as_of)), as_of)
     if moments is None:
         row = feature_moments(rfm).first()
         moments = {k: (0.0 if v is None else float(v)) for k, v in row.asDict().items()}

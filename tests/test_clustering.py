@@ -120,3 +120,19 @@ def test_label_customers_needs_a_persona_for_every_cluster(spark):
     df = spark.createDataFrame([(1, 0, 0.0)], "customer_id long, cluster_id int, distance double")
     with pytest.raises(Exception, match="no persona for cluster 0"):
         C.label_customers(df, {1: S.VIP}).collect()
+
+
+def test_facts_are_read_once_for_the_buyers_features(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    facts = spark.range(60).selectExpr(
+        "id % 7 as customer_id", "date_add(date'2025-01-01', int(id)) as sale_date", "cast(id as decimal(18,4)) as total_price"
+    )
+    buyers = G.prepare_buyers(facts.mapInPandas(counted, facts.schema))
+    assert buyers.scaled.count() == 7 and min(r["recency"] for r in buyers.rfm.collect()) == 1
+    assert read.value == 60
