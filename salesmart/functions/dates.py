@@ -37,6 +37,16 @@ def parse_date_text(text: Column) -> Column:
     return F.replace(day, F.lit("/"), F.lit("-")).try_cast("date")
 
 
+def text_beside_date(text: Column, day: Column) -> Column:
+    """``text`` unless it is just ``yyyy-MM-dd`` of the ``day`` read from it; then NULL, as :func:`whole_date_text` can restore it."""
+    return F.when(day.isNull() | (F.length(text) != 10) | F.contains(text, F.lit("/")), text)
+
+
+def whole_date_text(rest: Column, day: Column) -> Column:
+    """The text that :func:`text_beside_date` shortened."""
+    return F.coalesce(rest, day.cast("string"))
+
+
 def date_text_shape(text: Column) -> Column:
     """Shape of a raw date text: null, date, date_time, slash_date or other (pattern only)."""
     stripped = strip_edges(text)

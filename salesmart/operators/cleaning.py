@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart import schema as S
-from salesmart.functions.dates import parse_date_text, strip_edges
+from salesmart.functions.dates import parse_date_text, strip_edges, text_beside_date, whole_date_text
 from salesmart.functions.money import ratio_half_up_decimal
 from salesmart.functions.text import (
     DEFAULT_EMAIL_DOMAIN,
@@ -24,6 +24,7 @@ from salesmart.functions.text import (
     tidy_email,
     tidy_name,
 )
+from salesmart.session import saved
 
 # Reasons a current sale is kept out of the fact table, in the order they are tested.
 BAD_DATE = "bad_date"
@@ -62,9 +63,10 @@ def dedupe_transactions(feed: DataFrame, with_versions: bool = True) -> DataFram
     arrival times of the sale.
 
     ``total_price`` is picked by an aggregate of its own: few readers use it, and Spark leaves it out of
-    the sort and the shuffle of all others.
+    the sort and the shuffle of all others.  A feed from :func:`split_sale_dates` keeps its ``parsed_date``.
     """
-    columns = ["customer_id", "product_id", "units_sold", "sale_date"]
+    dates = [c for c in ("parsed_date", "sale_date") if c in feed.columns]
+    columns = ["customer_id", "product_id", "units_sold", *dates]
     picked = F.max(F.struct("ingested_at", *columns)).alias("v")
     aggs = [picked, F.max(F.struct("ingested_at", "total_price")).alias("priced")]
     if with_versions:
@@ -76,7 +78,7 @@ def dedupe_transactions(feed: DataFrame, with_versions: bool = True) -> DataFram
         F.col("v.product_id").alias("product_id"),
         nan_to_null(F.col("v.units_sold")).alias("units_sold"),
         F.col("priced.total_price").alias("total_price"),
-        F.col("v.sale_date").alias("sale_date"),
+        *[F.col(f"v.{c}").alias(c) for c in dates],
         F.col("v.ingested_at").alias("ingested_at"),
     ]
     if with_versions:
@@ -84,6 +86,17 @@ def dedupe_transactions(feed: DataFrame, with_versions: bool = True) -> DataFram
     return current.select(*out)
 
 
+def split_sale_dates(feed: DataFrame) -> DataFrame:
+    """Sales with ``parsed_date``, and ``sale_date`` only where the text says more than that date.
+
+    Most texts are plain dates, so sales are sorted, shuffled and joined without them.
+    """
+    if "parsed_date" in feed.columns:
+        return feed
+    dated = feed.withColumn("parsed_date", parse_date_text(F.col("sale_date")))
+    return dated.withColumn("sale_date", text_beside_date(F.col("sale_date"), F.col("parsed_date")))
+
+
 def parse_sale_dates(feed: DataFrame) -> DataFrame:
     """Calendar date of every delivered sale record: one row per (sale_id, ingested_at).
 
@@ -284,8 +297,9 @@ def check_sales(current: DataFrame, customers: DataFrame, products: DataFrame) -
     catalogue = products.select(
         "product_id", "price", "price_imputed", F.lit(True).alias("known_product")
     )
-    parsed = current.withColumn("parsed_date", parse_date_text(F.col("sale_date")))
+    parsed = split_sale_dates(current)
     joined = parsed.join(buyers, "customer_id", "left").join(catalogue, "product_id", "left")
+    joined = joined.withColumn("sale_date", whole_date_text(F.col("sale_date"), F.col("parsed_date")))
     reason = (
         F.when(F.col("parsed_date").isNull(), F.lit(BAD_DATE))
         .when(F.col("known_customer").isNull(), F.lit(UNKNOWN_CUSTOMER))
@@ -352,7 +366,7 @@ class StarSchema:
     """Lazily planned outputs of one load.
 
     ``sales`` carries the fact columns plus the explanatory columns of :func:`accepted_sales`;
-    ``facts`` is the fact table proper.
+    ``facts`` is the fact table proper.  ``current`` has its dates as :func:`split_sale_dates` gives them.
     """
 
     current: DataFrame
@@ -367,8 +381,8 @@ class StarSchema:
     def filled_from_checked(self) -> "StarSchema":
         """The same load with the median fill and the rejected sales taken from ``checked`` (one row
         per current sale, so the same values).  Used when ``checked`` is persisted, so neither needs
-        a second pass over the feed."""
-        median = impute_median_units(self.checked)
+        a second pass over the feed.  The median is found once, not by every reader of the sales."""
+        median = saved(impute_median_units(self.checked))
         sales = accepted_sales(self.checked, median.select("fill_units").scalar())
         return replace(self, sales=sales, median=median, quarantine=quarantine_transactions(self.checked))
 
@@ -397,7 +411,7 @@ def star_schema_of(transactions: DataFrame, conformed: DataFrame, products: Data
     The median fill is a scalar subquery over the current sales (before rejection), so the plan
     has no cross join and the value is computed once per execution.
     """
-    current = dedupe_transactions(transactions, with_versions=False)
+    current = dedupe_transactions(split_sale_dates(transactions), with_versions=False)
     customers = valid_customers(conformed)
     checked = check_sales(current, customers, products)
     median = impute_median_units(current)

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schema as S
-from salesmart.operators.cleaning import conform_customers, conform_products, star_schema_of
-from salesmart.operators.features import rfm_features
+from salesmart.operators.cleaning import conform_customers, conform_products, split_sale_dates, star_schema_of
+from salesmart.operators.features import buyer_sales, rfm_of_buyers
 from salesmart.operators.reports import monthly_trend
 from salesmart.plans.incremental import upsert_customers
 from salesmart.plans.load import materialised
@@ -30,6 +30,7 @@ from salesmart.streaming.feeds import feed_stream, run_stream
 
 OUTPUTS = ("facts", "monthly_revenue", "rfm", "quarantine_counts")
 LOG = "transactions_log"
+BUYERS = "buyer_sales"
 # The newest batch that the outputs include.
 REFRESHED = "stream_refreshed"
 
@@ -57,9 +58,12 @@ class TransactionStream:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch handler: log the batch, and refresh the outputs every ``refresh_every``
         batches (the log write is all a batch costs in between)."""
+        rows = batch.select(*S.TRANSACTION_FEED.fieldNames())
+        dated = split_sale_dates(rows)  # once here, not at every refresh
         if not self.store.exists(LOG):
-            self.store.overwrite(LOG, self.spark.createDataFrame([], S.TRANSACTION_FEED))
-        self.store.write_batch(LOG, batch.select(*S.TRANSACTION_FEED.fieldNames()), str(batch_id))
+            self.store.overwrite(LOG, self.spark.createDataFrame([], dated.schema))
+        # A log begun without parsed dates goes on without them.
+        self.store.write_batch(LOG, dated if "parsed_date" in self.store.read(LOG).columns else rows, str(batch_id))
         if (batch_id + 1) % self.refresh_every == 0:
             self.refresh(batch_id)
 
@@ -86,7 +90,9 @@ class TransactionStream:
             if "monthly_revenue" in self.outputs:
                 self._emit_months(monthly_trend(facts), batch_id)
             if "rfm" in self.outputs:
-                self.store.overwrite("rfm_state", rfm_features(facts))
+                # The latest sale day of all is read off the buyers, so the sales are added up once.
+                self.store.overwrite(BUYERS, buyer_sales(facts))
+                self.store.overwrite("rfm_state", rfm_of_buyers(self.store.read(BUYERS)))
             if "quarantine_counts" in self.outputs:
                 counts = star.quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("sales"))
                 self.store.overwrite("quarantine_counts", counts)

@@ -147,3 +147,12 @@ def test_normalize_dates(spark):
     rows = K.normalize_dates(df, ["a", "b"]).collect()
     assert (rows[0]["a"], rows[0]["b"]) == (dt.date(2024, 1, 2), dt.date(2024, 1, 3))
     assert (rows[1]["a"], rows[1]["b"]) == (None, None)
+
+
+def test_plain_date_texts_travel_as_dates_and_come_back_whole(spark):
+    texts = ["2025-01-04", " 2025-01-04", "2025/01/04", "2025-01-04 10:00:00", "2025-02-30", "", None]
+    sales = transactions(spark, [(i, 1, 1, 1.0, None, text, ts("2025-01-04")) for i, text in enumerate(texts)])
+    _, cust, prod = golden(spark)
+    star = K.build_star_schema(sales, cust, prod)
+    assert [r["sale_date"] for r in star.current.orderBy("sale_id").collect()] == [None, *texts[1:]]
+    assert [r["sale_date"] for r in star.checked.orderBy("sale_id").collect()] == texts

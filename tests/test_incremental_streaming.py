@@ -173,3 +173,13 @@ def test_upsert_conforms_customers_once(spark, small, scratch, monkeypatch):
     upsert_customers(store, read_feed(spark, small, "customer_feed"))
     assert "Aggregate" in plans["customer_versions"]
     assert "Aggregate" not in plans["dim_customers"] + plans["quarantine_customers"]
+
+
+def test_streamed_scores_add_up_the_sales_once(spark, small, tmp_path, monkeypatch):
+    store, plans = StarStore(spark, str(tmp_path / "store")), {}
+    overwrite = store.overwrite
+    monkeypatch.setattr(store, "overwrite", lambda table, df: plans.update({table: df._jdf.queryExecution().toString()}) or overwrite(table, df))
+    TransactionStream(spark, small, store, outputs=("rfm",)).run(str(tmp_path / "progress"))
+    assert "total_price" in plans["buyer_sales"] and "total_price" not in plans["rfm_state"]
+    log = store.read(jobs.LOG)
+    assert log.where("parsed_date is not null and sale_date = cast(parsed_date as string)").isEmpty()
