@@ -209,23 +209,30 @@ def _round_partials(plan: list[tuple[int, list[int], list, list | None]]):
     return partials
 
 
-def _round_rows(scaled: DataFrame, runs: list[Run]) -> list:
-    """One Lloyd round for every unconverged run: per (run, cluster) the members, coordinate sums,
-    summed squared distance and changed assignments (against the run's previous centres).
+def _round_rows(scaled: DataFrame, runs: list[Run], which: list[int], compare: bool = False) -> dict[int, list]:
+    """One Lloyd round for the runs numbered in ``which``: for each run, a row per cluster with its members,
+    coordinate sums, summed squared distance and, with ``compare``, changed assignments against the run's
+    previous centres (without, every assignment counts as changed).
 
     Each partition computes its partial sums with numpy; a small aggregation adds them up.
     """
     plan = []
-    for idx, run in enumerate(runs):
-        if run.converged:
-            continue
+    for idx in which:
+        run = runs[idx]
         ids = sorted(run.centres)
-        previous = None if run.previous is None else [run.previous[c] for c in ids]
+        previous = [run.previous[c] for c in ids] if compare else None
         plan.append((idx, ids, [run.centres[c] for c in ids], previous))
     points = scaled.select(*Z_COLUMNS)
     partial = points.mapInPandas(_round_partials(plan), PARTIAL_SCHEMA)
     names = ("members", "s0", "s1", "s2", "d2", "changed")
-    return partial.groupBy("run", "cluster_id").agg(*[F.sum(c).alias(c) for c in names]).collect()
+    grouped: dict[int, list] = {idx: [] for idx in which}
+    for row in partial.groupBy("run", "cluster_id").agg(*[F.sum(c).alias(c) for c in names]).collect():
+        grouped[row["run"]].append(row)
+    return grouped
+
+
+def _sizes(rows: list) -> dict[int, int]:
+    return {r["cluster_id"]: int(round(r["members"])) for r in rows}
 
 
 def lloyd(scaled: DataFrame, runs: list[Run], max_rounds: int | None = None) -> list[Run]:
@@ -241,13 +248,16 @@ def lloyd(scaled: DataFrame, runs: list[Run], max_rounds: int | None = None) ->
     while not all(r.converged for r in runs):
         if max_rounds is not None and max(r.rounds for r in runs) >= max_rounds:
             raise RuntimeError(f"clusters still change after {max_rounds} rounds")
-        grouped: dict[int, list] = {}
-        for row in _round_rows(scaled, runs):
-            grouped.setdefault(row["run"], []).append(row)
+        active = [idx for idx, run in enumerate(runs) if not run.converged]
+        grouped = _round_rows(scaled, runs, active)
+        # A cluster of another size has other members, so buyers are compared one by one only when all sizes stayed.
+        unsure = [idx for idx in active if runs[idx].previous is not None and _sizes(grouped[idx]) == runs[idx].members]
+        if unsure:
+            grouped |= _round_rows(scaled, runs, unsure, compare=True)
         for idx, run in enumerate(runs):
             if run.converged:
                 continue
-            mine = grouped.get(idx, [])
+            mine = grouped[idx]
             run.rounds += 1
             changed = sum(r["changed"] for r in mine)
             run.cost = float(sum(r["d2"] for r in mine))

@@ -136,3 +136,10 @@ def test_facts_are_read_once_for_the_buyers_features(spark):
     buyers = G.prepare_buyers(facts.mapInPandas(counted, facts.schema))
     assert buyers.scaled.count() == 7 and min(r["recency"] for r in buyers.rfm.collect()) == 1
     assert read.value == 60
+
+
+def test_rounds_compare_old_centres_only_when_cluster_sizes_stay(spark, medium, buyers, monkeypatch):
+    compared, partials = [], C._round_partials
+    monkeypatch.setattr(C, "_round_partials", lambda plan: compared.append(plan[0][3] is not None) or partials(plan))
+    run = C.refine_centres(buyers.scaled, Q._saved_centres(spark, medium))
+    assert compared[-1] and compared.count(False) == run.rounds and compared.count(True) < run.rounds
