@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import reports as R
+from salesmart.session import saved
 from salesmart.sources.store import StarStore, StoreError
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd", "nullValue": ""}
@@ -41,8 +42,8 @@ def export_csv_extracts(spark: SparkSession, tables: dict[str, DataFrame], direc
 
 
 def dashboard_datasets(customers: DataFrame, products: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
-    """The dashboard's five datasets over a star schema."""
-    trend = R.monthly_trend(facts)
+    """The dashboard's five datasets over a star schema.  Two of them share the months, which are added up once."""
+    trend = saved(R.monthly_trend(facts))
     return {
         "kpi_summary": R.kpi_summary(facts, customers),
         "segment_scatter": R.segment_scatter(customers),

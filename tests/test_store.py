@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.plans import queries as Q
-from salesmart.plans.export import export_csv_extracts
+from salesmart.plans.export import dashboard_datasets, export_csv_extracts
 from salesmart.plans.load import LOAD_TABLES, LoadInterrupted, load_star_schema
 from salesmart.plans.segment import SegmentationError, write_back
 from salesmart.sources.models import ModelBundle, load_model, save_model
@@ -211,3 +211,21 @@ def test_segmentation_needs_a_store_with_facts(spark, loaded, scratch):
     store.overwrite("fact_sales", loaded.read("fact_sales").limit(0))
     with pytest.raises(StoreError, match="fact_sales is empty"):
         segment_customers(spark, store)
+
+
+def test_dashboard_adds_up_the_months_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    facts = spark.range(60).selectExpr(
+        "id % 7 as customer_id", "id as product_id", "date_add(date'2025-01-01', int(id)) as sale_date", "1 as units_sold", "cast(id as decimal(18,4)) as total_price"
+    )
+    products = spark.range(60).selectExpr("id as product_id", "'Books' as category")
+    customers = spark.range(7).selectExpr("id as customer_id", "'' as customer_name", "'' as segment", "0D as pca_1", "0D as pca_2")
+    found = dashboard_datasets(customers, products, facts.mapInPandas(counted, facts.schema))
+    assert found["monthly_trend"].count() == 3 and found["peak_and_latest_month"].count() == 2
+    assert read.value == 60
